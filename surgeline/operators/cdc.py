@@ -164,10 +164,11 @@ def _differs(left: str, right: str, col: str) -> Column:
 
 
 def table_diff(new: DataFrame, old: DataFrame, key: str = "order_id",
-               columns: list[str] = schemas.ORDER_VALUE_COLUMNS) -> DataFrame:
-    """Full outer comparison by key: side flags plus the differing columns."""
+               columns: list[str] = schemas.ORDER_VALUE_COLUMNS, carry_old: tuple[str, ...] = ()) -> DataFrame:
+    """Full outer comparison by key: side flags plus the differing columns.
+    ``carry_old`` names extra columns of ``old`` kept as ``old_<name>``."""
     n = new.select(key, *columns).alias("n")
-    o = old.select(key, *columns).alias("o")
+    o = old.select(key, *columns, *carry_old).alias("o")
     joined = n.join(o, F.col(f"n.{key}") == F.col(f"o.{key}"), "full")
     mismatched = F.filter(F.array(*[F.when(_differs("n", "o", c), F.lit(c)) for c in columns]),
                           lambda x: x.isNotNull())
@@ -177,7 +178,7 @@ def table_diff(new: DataFrame, old: DataFrame, key: str = "order_id",
         F.col(f"o.{key}").isNotNull().alias("_in_old"),
         mismatched.alias("mismatched"),
         *[F.col(f"n.{c}").alias(f"new_{c}") for c in columns],
-        *[F.col(f"o.{c}").alias(f"old_{c}") for c in columns],
+        *[F.col(f"o.{c}").alias(f"old_{c}") for c in list(columns) + list(carry_old)],
     )
 
 

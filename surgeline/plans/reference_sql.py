@@ -25,6 +25,14 @@ def text(name: str) -> str:
 def statement(name: str) -> str:
     """The full statement for ``name``, with the shared decoded-topic view inlined."""
     body = text(name)
-    if "decoded_changes" in body and name != "decoded_changes":
-        body = f"WITH decoded_changes AS ({text('decoded_changes')})\n{body}"
-    return body
+    if "decoded_changes" not in body or name == "decoded_changes":
+        return body
+    lines = body.splitlines()
+    comments = [ln for ln in lines if ln.startswith("--")]
+    rest = "\n".join(ln for ln in lines if not ln.startswith("--")).lstrip()
+    shared = f"decoded_changes AS ({text('decoded_changes')})"
+    if rest.upper().startswith("WITH "):
+        rest = f"WITH {shared},\n{rest[5:]}"
+    else:
+        rest = f"WITH {shared}\n{rest}"
+    return "\n".join(comments + [rest])
