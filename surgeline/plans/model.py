@@ -150,3 +150,11 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_summary(tables.read_table(spark, tables_dir, "model_runs"),
                             tables.read_table(spark, tables_dir, "run_params"),
                             tables.read_table(spark, tables_dir, "run_metrics"))
+
+
+def high_demand_windows_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and UTC day: statistics windows, high-demand windows and their share."""
+    labeled = demand_labels(spark, tables_dir)
+    return (labeled.groupBy("product_id", F.to_date("window_start").alias("window_date"))
+            .agg(F.count(F.lit(1)).alias("n_windows"), F.sum("high_demand").cast("bigint").alias("n_high"))
+            .withColumn("high_share", F.col("n_high") / F.col("n_windows")))

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline import session
-from surgeline.operators import staging
+from surgeline.operators import staging, windows
+from surgeline.plans import changes
 from surgeline.sources import jdbc, sinks, tables
 
 AS_OF = dt.datetime(2024, 5, 15, tzinfo=dt.timezone.utc)
+BACKFILL_FROM = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+BACKFILL_TO = dt.datetime(2024, 5, 29, tzinfo=dt.timezone.utc)
 
 
 def read_orders(spark: SparkSession, tables_dir: str | None = None, url: str | None = None,
@@ -61,3 +64,19 @@ def snapshot_vs_table_reconciliation(spark: SparkSession, tables_dir: str) -> Da
 def order_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.constraint_violations(tables.read_table(spark, tables_dir, "shop_orders"),
                                          tables.read_table(spark, tables_dir, "products"))
+
+
+def product_window_stats_backfill(spark: SparkSession, tables_dir: str, start: dt.datetime = BACKFILL_FROM,
+                                  end: dt.datetime = BACKFILL_TO, stats_path: str | None = None) -> DataFrame:
+    """Statistics from the current orders table by order time for [start, end),
+    upserted into the keyed statistics table.  Only current order states
+    exist here: updated orders count with their final quantity, deleted
+    orders not at all."""
+    orders = (tables.read_table(spark, tables_dir, "shop_orders")
+              .where(F.col("order_timestamp").isNotNull()
+                     & (F.col("order_timestamp") >= F.lit(start).cast("timestamp"))
+                     & (F.col("order_timestamp") < F.lit(end).cast("timestamp"))))
+    stats = windows.product_stats(orders, "order_timestamp", "10 seconds")
+    table = changes.stats_table(spark, stats_path or session.scratch_path(spark, "product_stats_backfill"))
+    table.merge(changes.with_window_date(stats))
+    return table.read().select(*changes.STATS_COLUMNS)

@@ -23,6 +23,8 @@ def normalize(df: pd.DataFrame) -> pd.DataFrame:
             sample = s.dropna()
             if len(sample) and isinstance(sample.iloc[0], decimal.Decimal):
                 out[c] = s.map(lambda v: None if v is None or pd.isna(v) else float(v)).astype(float)
+            elif len(sample) and isinstance(sample.iloc[0], (bytes, bytearray, memoryview)):
+                out[c] = s.map(lambda v: bytes(v) if isinstance(v, (bytes, bytearray, memoryview)) else None)
             elif len(sample) and isinstance(sample.iloc[0], (list, np.ndarray)):
                 out[c] = s.map(lambda v: None if v is None else tuple(v))
             elif len(sample) and hasattr(sample.iloc[0], "isoformat") and not isinstance(sample.iloc[0], str):
