@@ -56,6 +56,7 @@ def train_and_log(spark: SparkSession, labeled: DataFrame, store: runs.RunStore,
     """Split, fit, evaluate and record one run.  Returns None, training
     nothing, when there are no labeled rows.  The run turns FINISHED only
     after its model is saved."""
+    labeled = labeled.checkpoint()
     if labeled.isEmpty():
         return None
     flagged = m.split_flags(labeled, STATS_KEY, test_fraction, seed).checkpoint()

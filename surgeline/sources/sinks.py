@@ -57,56 +57,64 @@ class KeyedTable:
         with its key.  With it, an incoming row replaces the stored one only
         when its ``newer_than`` columns are strictly greater.  Rows with other
         keys stay.  Applying the same batch twice leaves the same table.
+
+        The batch is computed once into a staging folder; the key check, the
+        merge and a retried write all read that copy.
         """
-        if check_unique:
-            self.check_unique(updates)
-        last_error = None
-        for attempt in range(max(1, retries)):
-            try:
-                self._merge_once(updates, newer_than)
-                return
-            except DuplicateKeyError:
-                raise
-            except Exception as exc:
-                last_error = exc
-                time.sleep(min(2 ** attempt, 10))
-        raise last_error
-
-    def _merge_once(self, updates: DataFrame, newer_than: list[str] | None) -> None:
+        spark = self.spark
+        staging = session.scratch_path(spark, "staging")
+        updates.write.mode("overwrite").parquet(f"{staging}/batch")
+        batch = spark.read.parquet(f"{staging}/batch")
+        try:
+            if check_unique:
+                self.check_unique(batch)
+            last_error = None
+            for attempt in range(max(1, retries)):
+                try:
+                    self._merge_once(batch, newer_than, f"{staging}/merged-{attempt}")
+                    return
+                except Exception as exc:
+                    last_error = exc
+                    time.sleep(min(2 ** attempt, 10))
+            raise last_error
+        finally:
+            fs.delete_own(spark, staging)
+
+    def _writer(self, df: DataFrame):
+        if self.partition_by:
+            return df.hint("rebalance", *self.partition_by).write.mode("overwrite").partitionBy(*self.partition_by)
+        return df.write.mode("overwrite")
+
+    def _merge_once(self, batch: DataFrame, newer_than: list[str] | None, staging: str) -> None:
         spark = self.spark
         old = self.read()
         if old is None:
-            merged = updates
+            self._writer(batch).parquet(self.path)
+            fs.write_text(spark, self.path + "/_KEYED_TABLE", ",".join(self.keys))
+            return
+        if self.partition_by:
+            touched = [r.asDict() for r in batch.select(*self.partition_by).distinct().collect()]
+            cond = F.lit(False)
+            for values in touched:
+                one = F.lit(True)
+                for col, value in values.items():
+                    one = one & (F.col(col).eqNullSafe(F.lit(value)))
+                cond = cond | one
+            old = old.where(cond)
+        batch = batch.select(*old.columns)
+        if newer_than:
+            cols = old.columns
+            both = (old.withColumn("_keep_old", F.lit(1))
+                    .unionByName(batch.withColumn("_keep_old", F.lit(0))))
+            order = F.struct(*[F.col(c) for c in newer_than], F.col("_keep_old"))
+            merged = (both.groupBy(*self.keys)
+                      .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
+                      .select("_row.*"))
         else:
-            if self.partition_by:
-                touched = [r.asDict() for r in updates.select(*self.partition_by).distinct().collect()]
-                cond = F.lit(False)
-                for values in touched:
-                    one = F.lit(True)
-                    for col, value in values.items():
-                        one = one & (F.col(col).eqNullSafe(F.lit(value)))
-                    cond = cond | one
-                old = old.where(cond)
-            updates = updates.select(*old.columns)
-            if newer_than:
-                cols = old.columns
-                both = (old.withColumn("_keep_old", F.lit(1))
-                        .unionByName(updates.withColumn("_keep_old", F.lit(0))))
-                order = F.struct(*[F.col(c) for c in newer_than], F.col("_keep_old"))
-                merged = (both.groupBy(*self.keys)
-                          .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
-                          .select("_row.*"))
-            else:
-                merged = old.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        staging = session.scratch_path(spark, "staging")
+            merged = old.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
-        writer = staged.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self.path)
+        self._writer(spark.read.parquet(staging)).parquet(self.path)
         fs.write_text(spark, self.path + "/_KEYED_TABLE", ",".join(self.keys))
-        fs.delete_own(spark, staging)
 
 
 def materialize(df: DataFrame, path: str, view: str | None = None) -> DataFrame:

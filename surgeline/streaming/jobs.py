@@ -125,7 +125,8 @@ def run_order_state(spark: SparkSession, source: topic.ChangeSource, table_path:
                     checkpoint: str | None = None, trigger: dict | None = None,
                     max_files_per_trigger: int | None = None, id_range: int = 1_000_000) -> StreamRun:
     """Apply snapshot reads, inserts, updates and deletes to a keyed orders
-    table.  Each micro-batch is reduced to its deciding change per order and
+    table.  Each micro-batch drops repeated topic positions, is reduced to
+    its deciding change per order and
     merged keeping the greatest log position, with deletes kept as markers,
     so merges are idempotent and order-independent and a restart from the
     checkpoint applies every message once.  Orders are partitioned by id
@@ -134,7 +135,7 @@ def run_order_state(spark: SparkSession, source: topic.ChangeSource, table_path:
     raw = topic.read_changes(spark, source, "earliest", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        states = cdc.latest_states(cdc.decode_envelope(batch))
+        states = cdc.latest_states(cdc.decode_envelope(cdc.distinct_positions(batch)))
         states = states.withColumn("id_range", F.floor(F.col("order_id") / F.lit(id_range)))
         table.merge(states, newer_than=["lsn", "offset"], check_unique=False)
 
