@@ -246,4 +246,5 @@ def histograms(baseline: DataFrame, current: DataFrame, column: str, bins: int =
         F.col("baseline_count").cast("bigint").alias("baseline_count"),
         F.col("current_count").cast("bigint").alias("current_count"),
         (F.col("baseline_count") / F.lit(nb) if nb else F.lit(None)).cast("double").alias("baseline_share"),
-        (F.col("current_count") / F.lit(nc) if nc else F.lit(None)).cast("double").alias("current_share"))
+        (F.col("current_count") / F.lit(nc) if nc else F.lit(None)).cast("double").alias("current_share")
+    ).orderBy("bin")

@@ -25,8 +25,10 @@ class DuplicateKeyError(ValueError):
 class KeyedTable:
     """A Parquet table with a declared key.
 
-    ``partition_by`` names columns derived from the rows (for example the
-    window date) that bound how much of the table one merge rewrites.
+    ``partition_by`` names columns derived from the key (for example the
+    window date of a window start) that bound how much of the table one
+    merge rewrites; they must be functions of the key, so that a key always
+    lands in the same partition.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str],
