@@ -102,13 +102,16 @@ def message_label(decoded: DataFrame) -> Column:
 def redeliveries(raw: DataFrame) -> DataFrame:
     """Messages delivered more than once at different positions.
 
-    Copies have equal key bytes and value bytes.  Groups are formed on the
-    key and a SHA-256 digest plus the length of the value, so the shuffle
-    carries 40 bytes per message instead of the whole envelope.
+    Copies have equal key bytes and value bytes.  Each message is reduced on
+    the map side to its key, a SHA-256 digest and the length of its value, so
+    neither the position de-duplication nor the grouping shuffles the
+    envelope text.  Rows landed twice at one position count once.
     """
-    live = raw.where(F.col("value").isNotNull())
-    return (live.groupBy("key", F.sha2(F.col("value"), 256).alias("_digest"),
-                         F.length("value").alias("_len"))
+    live = (raw.where(F.col("value").isNotNull())
+            .select("partition", "offset", "key", F.sha2(F.col("value"), 256).alias("_digest"),
+                    F.length("value").alias("_len")))
+    return (distinct_positions(live)
+            .groupBy("key", "_digest", "_len")
             .agg(F.min(F.struct("partition", "offset")).alias("_first"),
                  F.count(F.lit(1)).alias("n_copies"))
             .where(F.col("n_copies") >= 2)
@@ -122,18 +125,22 @@ def late_messages(raw: DataFrame, slack_us: int = 10_000_000, block: int = 1 <<
     and a timestamp more than ``slack_us`` later.
 
     A running maximum per Kafka partition would put a whole partition in
-    one task.  Offsets are cut into blocks of ``block``: the maximum of each
-    block is a small table whose prefix maximum is cheap, and the running
-    maximum inside a block is a window over at most ``block`` rows.
+    one task.  Offsets are cut into blocks of ``block``; one shuffle places
+    each (partition, block) in one task, where a window drops repeated
+    positions and keeps the running maximum inside the block.  The block
+    maxima form a small table whose prefix maximum per partition is joined
+    back.  Rows landed twice at one position count once.
     """
-    ts_us = F.unix_micros(F.col("timestamp"))
-    msgs = raw.select("partition", "offset", "timestamp", ts_us.alias("_ts"),
+    msgs = raw.select("partition", "offset", "timestamp", F.unix_micros(F.col("timestamp")).alias("_ts"),
                       F.floor(F.col("offset") / F.lit(block)).alias("_block"))
-    per_block = msgs.groupBy("partition", "_block").agg(F.max("_ts").alias("_block_max"))
+    placed = msgs.repartition("partition", "_block")
+    copy = Window.partitionBy("partition", "_block", "offset").orderBy("_ts")
+    unique = placed.withColumn("_copy", F.row_number().over(copy)).where(F.col("_copy") == 1)
+    inside = Window.partitionBy("partition", "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = unique.withColumn("_in_block", F.max("_ts").over(inside))
+    per_block = scanned.groupBy("partition", "_block").agg(F.max("_ts").alias("_block_max"))
     earlier = Window.partitionBy("partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_block.select("partition", "_block", F.max("_block_max").over(earlier).alias("_before_block"))
-    inside = Window.partitionBy("partition", "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = msgs.withColumn("_in_block", F.max("_ts").over(inside))
     joined = scanned.join(prefix, ["partition", "_block"], "left")
     prior_max = F.greatest(F.col("_in_block"), F.col("_before_block"))
     return (joined.where(prior_max - F.col("_ts") > F.lit(slack_us))

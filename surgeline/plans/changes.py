@@ -20,13 +20,37 @@ STATS_KEYS = ["product_id", "window_start"]
 STATS_COLUMNS = ["product_id", "window_start", "window_end", "avg_quantity"]
 
 
+def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole topic, earliest to latest offset, as landed (copies included).
+
+    When the scan yields fewer tasks than the session has cores (a small
+    topic in few files), the records are spread round-robin first so the
+    JSON decoding that follows runs on every core.
+    """
+    raw = topic.replay_changes(spark, topic.landed_topic(tables_dir))
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        raw = raw.repartition(cores)
+    return raw
+
+
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole topic, earliest to latest offset, one row per position."""
-    return cdc.distinct_positions(topic.replay_changes(spark, topic.landed_topic(tables_dir)))
+    """One row per topic position, raw columns."""
+    return cdc.distinct_positions(topic_records(spark, tables_dir))
 
 
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cdc.decode_envelope(topic_messages(spark, tables_dir))
+    """Every topic position decoded.  Copies at one position are identical, so
+    decoding comes first and only the narrow decoded rows cross the
+    de-duplication shuffle, never the JSON text."""
+    return cdc.distinct_positions(cdc.decode_envelope(topic_records(spark, tables_dir)))
+
+
+def insert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed inserted orders, one per topic position; the filter runs before
+    the de-duplication shuffle."""
+    inserts = cdc.order_fields(cdc.filter_ops(cdc.decode_envelope(topic_records(spark, tables_dir)), ("c",)))
+    return cdc.distinct_positions(inserts)
 
 
 def change_envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,13 +60,13 @@ def change_envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_insert_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed inserted orders with the message clock."""
-    return cdc.order_fields(cdc.filter_ops(decoded_messages(spark, tables_dir), ("c",)))
+    return insert_messages(spark, tables_dir)
 
 
 def change_topic_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-message status, op, order id and quantity; bad messages are reported,
     never fatal.  The replay reads from the earliest offset and commits nothing."""
-    return cdc.inspect_changes(topic_messages(spark, tables_dir))
+    return cdc.distinct_positions(cdc.inspect_changes(topic_records(spark, tables_dir)))
 
 
 def report_message_count(inspected: DataFrame) -> int:
@@ -57,18 +81,17 @@ def change_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cdc.redeliveries(topic_messages(spark, tables_dir))
+    return cdc.redeliveries(topic_records(spark, tables_dir))
 
 
 def late_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cdc.late_messages(topic_messages(spark, tables_dir))
+    return cdc.late_messages(topic_records(spark, tables_dir))
 
 
 def window_stats(spark: SparkSession, tables_dir: str, integer_avg: bool = True) -> DataFrame:
     """Per-product 10-second statistics over inserted orders of the whole topic,
     windowed on the message timestamp."""
-    inserts = cdc.order_fields(cdc.filter_ops(decoded_messages(spark, tables_dir), ("c",)))
-    return windows.product_stats(inserts, "proc_time", "10 seconds", integer_avg)
+    return windows.product_stats(insert_messages(spark, tables_dir), "proc_time", "10 seconds", integer_avg)
 
 
 def stats_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -94,13 +117,11 @@ def product_window_stats_exact_avg(spark: SparkSession, tables_dir: str) -> Data
 
 
 def flash_sale_windows(spark: SparkSession, tables_dir: str, min_orders: int = 20) -> DataFrame:
-    inserts = cdc.order_fields(cdc.filter_ops(decoded_messages(spark, tables_dir), ("c",)))
-    return windows.flash_sale_windows(inserts, min_orders)
+    return windows.flash_sale_windows(insert_messages(spark, tables_dir), min_orders)
 
 
 def heavy_hitter_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    inserts = cdc.order_fields(cdc.filter_ops(decoded_messages(spark, tables_dir), ("c",)))
-    return windows.heavy_hitters(inserts, k)
+    return windows.heavy_hitters(insert_messages(spark, tables_dir), k)
 
 
 def order_state_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
