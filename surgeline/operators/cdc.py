@@ -93,6 +93,13 @@ def status_counts(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("status", "op").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
+def count_records(df: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Record counts, overall or per group (bad messages included)."""
+    if by:
+        return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_records"))
+    return df.agg(F.count(F.lit(1)).alias("n_records"))
+
+
 def message_label(decoded: DataFrame) -> Column:
     """payload.op when present, else 'tombstone', 'corrupt' or 'missing_op'."""
     return (F.when(F.col("status") == env.OK, F.coalesce(F.col("op"), F.lit("missing_op")))

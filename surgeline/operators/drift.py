@@ -25,6 +25,14 @@ DISTANCE_THRESHOLD = 0.1
 SMALL_BASELINE = 1000
 
 
+def drift_baseline(spark, rows_or_df, columns: tuple[str, ...] = COLUMNS) -> DataFrame:
+    """A baseline sample from a DataFrame, or from literal rows of the model
+    inputs (a few reference rows written by hand)."""
+    if isinstance(rows_or_df, DataFrame):
+        return rows_or_df
+    return spark.createDataFrame(list(rows_or_df), ", ".join(f"{c} double" for c in columns))
+
+
 def clean_values(sample: DataFrame, column: str) -> DataFrame:
     """The column as DOUBLE ``value`` with NULL, NaN and infinite values dropped."""
     v = F.col(column).cast("double")
@@ -187,22 +195,34 @@ class ColumnDrift:
     drifted: bool
 
 
-def column_drift(baseline: DataFrame, current: DataFrame, column: str) -> ColumnDrift:
-    """Pick the test from the number of distinct values over both samples and
-    the baseline size, then run it."""
-    vc = value_counts(baseline, current, column).checkpoint()
-    t = totals(vc)
+def choose_method(t: Totals) -> str:
+    """The test for a column: by distinct values over both samples and
+    whether the baseline keeps at most 1,000 values."""
     small = t.n_b <= SMALL_BASELINE
     if t.k > 5:
-        if small:
-            r = ks_test(vc, t)
-            return ColumnDrift(column, "ks", r.p_value, KS_THRESHOLD, r.drifted)
+        return "ks" if small else "wasserstein"
+    if t.k >= 3:
+        return "chisquare" if small else "jensenshannon"
+    return "z" if small else "jensenshannon"
+
+
+def column_drift(baseline: DataFrame, current: DataFrame, column: str, method: str = "auto") -> ColumnDrift:
+    """Run one drift test on a column: the one ``choose_method`` picks, or
+    ``method`` when given ('ks', 'wasserstein', 'chisquare', 'z',
+    'jensenshannon')."""
+    vc = value_counts(baseline, current, column).checkpoint()
+    t = totals(vc)
+    method = choose_method(t) if method == "auto" else method
+    if method == "ks":
+        r = ks_test(vc, t)
+        return ColumnDrift(column, "ks", r.p_value, KS_THRESHOLD, r.drifted)
+    if method == "wasserstein":
         _, norm = wasserstein(vc, baseline_std(baseline, column), t)
         return ColumnDrift(column, "wasserstein", norm, DISTANCE_THRESHOLD, bool(norm >= DISTANCE_THRESHOLD))
-    if t.k >= 3 and small:
+    if method == "chisquare":
         _, _, p = chi_square(vc, t)
         return ColumnDrift(column, "chisquare", p, KS_THRESHOLD, bool(p < KS_THRESHOLD))
-    if t.k <= 2 and small:
+    if method == "z":
         top = vc.agg(F.max("value")).first()[0]
         r = z_test(*binary_counts(baseline, current, column, F.col("value") == F.lit(top)))
         return ColumnDrift(column, "z", r.p_value, KS_THRESHOLD, bool(r.p_value < KS_THRESHOLD))

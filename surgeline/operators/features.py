@@ -33,6 +33,18 @@ class FeatureView:
         return F.expr(f"INTERVAL {self.ttl}")
 
 
+@dataclass(frozen=True)
+class FeatureSource:
+    """Parquet feature rows with named event-time and created-time columns."""
+
+    path: str
+    timestamp_field: str
+    created_field: str
+
+    def read(self, spark) -> DataFrame:
+        return spark.read.parquet(self.path)
+
+
 ORDER_FEATURES = FeatureView(
     name="order_features", entity="order_id", event_time="order_timestamp", created_time="_loaded_at",
     features={"product_id": "int", "quantity": "int", "total_amount": "float"}, ttl="1 day")

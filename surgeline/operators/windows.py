@@ -20,6 +20,13 @@ def tumble(time_col: str | Column, size: str = "10 seconds") -> Column:
     return F.window(time_col, size)
 
 
+def with_proc_time(df: DataFrame, clock: str | Column | None = None, name: str = "proc_time") -> DataFrame:
+    """Stamp rows with a processing time: the given clock column, or the
+    query's current time (one value per micro-batch in a stream)."""
+    value = F.current_timestamp() if clock is None else (F.col(clock) if isinstance(clock, str) else clock)
+    return df.withColumn(name, value)
+
+
 def window_partials(orders: DataFrame, time_col: str = "proc_time", size: str = "10 seconds") -> DataFrame:
     """Sum and count of non-NULL quantity per product and window.
 

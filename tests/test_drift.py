@@ -89,3 +89,27 @@ def test_histograms_cover_both_samples(spark):
 def test_asymptotic_tail_is_continuous_at_switch():
     assert st.kolmogorov_sf(1.1799) == pytest.approx(st.kolmogorov_sf(1.1801), abs=1e-3)
     assert math.isclose(st.ks_pvalue(20000, 20000, 0.0), 1.0)
+
+
+@pytest.mark.parametrize("n_b,k,method", [(1000, 6, "ks"), (1001, 6, "wasserstein"), (10, 5, "chisquare"),
+                                          (10, 3, "chisquare"), (2000, 4, "jensenshannon"), (10, 2, "z"),
+                                          (5000, 2, "jensenshannon"), (10, 1, "z")])
+def test_method_choice(n_b, k, method):
+    assert drift.choose_method(drift.Totals(n_b, 10, k)) == method
+
+
+def test_large_baseline_uses_distances(spark):
+    base = _df(spark, [float(i % 40) for i in range(1500)])
+    cur = _df(spark, [float(i % 40) + 0.5 for i in range(300)])
+    r = drift.column_drift(base, cur, "avg_quantity")
+    a = np.array([float(i % 40) for i in range(1500)])
+    b = np.array([float(i % 40) + 0.5 for i in range(300)])
+    grid = np.union1d(a, b)
+    gap = np.abs(np.searchsorted(np.sort(a), grid, side="right") / len(a)
+                 - np.searchsorted(np.sort(b), grid, side="right") / len(b))
+    expected = np.sum(gap[:-1] * np.diff(grid)) / max(np.std(a), 0.001)
+    assert r.method == "wasserstein" and r.score == pytest.approx(expected, rel=1e-9)
+    binary = drift.column_drift(_df(spark, [1.0, 2.0] * 800), _df(spark, [1.0] * 10), "avg_quantity")
+    assert binary.method == "jensenshannon" and binary.drifted
+    z = drift.column_drift(_df(spark, [1.0, 2.0] * 5), _df(spark, [2.0] * 10), "avg_quantity")
+    assert z.method == "z"
