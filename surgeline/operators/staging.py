@@ -111,8 +111,12 @@ def constraint_violations(orders: DataFrame, products: DataFrame) -> DataFrame:
         _rule(orders, o, "order_id", F.col("quantity").isNull(), "not_null:quantity"),
         _rule(orders, o, "order_id", F.col("total_amount").isNull(), "not_null:total_amount"),
     ]
-    orphans = (orders.where(F.col("product_id").isNotNull())
-               .join(products.select("product_id"), "product_id", "left_anti"))
+    # Reduce orders to their distinct product ids before the anti-join, so a
+    # product holding a large share of orders never lands in one join task;
+    # only orders of the (few) unknown products are then picked out.
+    used = orders.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+    unknown = used.join(products.select("product_id"), "product_id", "left_anti")
+    orphans = orders.join(unknown, "product_id", "left_semi")
     parts.append(_rule(orphans, o, "order_id", F.lit(True), "foreign_key:product_id"))
     out = parts[0]
     for part in parts[1:]:
