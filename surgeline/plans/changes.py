@@ -65,8 +65,11 @@ def order_insert_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_topic_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-message status, op, order id and quantity; bad messages are reported,
-    never fatal.  The replay reads from the earliest offset and commits nothing."""
-    return cdc.distinct_positions(cdc.inspect_changes(topic_records(spark, tables_dir)))
+    never fatal.  The replay reads from the earliest offset and commits
+    nothing; the total message count is logged."""
+    inspected = cdc.distinct_positions(cdc.inspect_changes(topic_records(spark, tables_dir)))
+    report_message_count(inspected)
+    return inspected
 
 
 def report_message_count(inspected: DataFrame) -> int:

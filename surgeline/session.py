@@ -20,13 +20,17 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str = "surgeline", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with the settings the jobs rely on (UTC clock,
-    AQE with skew handling, dynamic partition overwrite)."""
+    AQE with skew handling, dynamic partition overwrite) and RocksDB state
+    for streams, whose state can outgrow executor memory."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

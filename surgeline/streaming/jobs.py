@@ -35,6 +35,20 @@ class StreamRun:
     quality: dict[str, int] | None = None
 
 
+def distinct_stream_positions(raw: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop repeated topic positions from a stream.
+
+    Without ``horizon`` every position seen is remembered, which is exact for
+    any arrival order.  With a horizon such as ``'1 day'`` positions are
+    remembered for that long after the newest message time, which bounds
+    the state; a copy landing later than that, and any message older than
+    the horizon, is dropped.
+    """
+    if horizon is None:
+        return cdc.distinct_positions(raw)
+    return raw.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(cdc.POSITION)
+
+
 def _quality(decoded: DataFrame) -> DataFrame:
     """Attach per-batch counts of messages the statistics cannot use."""
     return decoded.observe(
@@ -50,8 +64,9 @@ def stats_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def _stats_partials(spark: SparkSession, source: topic.ChangeSource, clock: str, watermark: str | None,
-                    max_files_per_trigger: int | None) -> DataFrame:
-    raw = cdc.distinct_positions(topic.read_changes(spark, source, "earliest", max_files_per_trigger))
+                    max_files_per_trigger: int | None, dedup_horizon: str | None = None) -> DataFrame:
+    raw = distinct_stream_positions(topic.read_changes(spark, source, "earliest", max_files_per_trigger),
+                                    dedup_horizon)
     decoded = _quality(cdc.decode_envelope(raw))
     inserts = cdc.order_fields(cdc.filter_ops(decoded, ("c",)))
     if clock == "processing":
@@ -64,7 +79,7 @@ def _stats_partials(spark: SparkSession, source: topic.ChangeSource, clock: str,
 def run_product_stats(spark: SparkSession, source: topic.ChangeSource, stats_path: str,
                       checkpoint: str | None = None, trigger: dict | None = None, clock: str = "message",
                       watermark: str | None = None, integer_avg: bool = True,
-                      max_files_per_trigger: int | None = None) -> StreamRun:
+                      max_files_per_trigger: int | None = None, dedup_horizon: str | None = None) -> StreamRun:
     """Maintain per-product 10-second statistics from the change stream.
 
     ``clock='message'`` windows on the message timestamp; ``'processing'``
@@ -72,9 +87,11 @@ def run_product_stats(spark: SparkSession, source: topic.ChangeSource, stats_pat
     ``watermark`` (a delay such as ``'10 minutes'``) state of finished
     windows is dropped and messages behind the watermark are ignored;
     without it every late message still updates its window.
+    ``dedup_horizon`` bounds the position de-duplication state (see
+    ``distinct_stream_positions``).
     """
     table = stats_table(spark, stats_path)
-    partials = _stats_partials(spark, source, clock, watermark, max_files_per_trigger)
+    partials = _stats_partials(spark, source, clock, watermark, max_files_per_trigger, dedup_horizon)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         stats = windows.finish_stats(batch, integer_avg).withColumn("window_date", F.to_date("window_start"))
@@ -87,11 +104,11 @@ def run_product_stats(spark: SparkSession, source: topic.ChangeSource, stats_pat
 
 def run_change_dedup(spark: SparkSession, source: topic.ChangeSource, out_path: str,
                      checkpoint: str | None = None, trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None) -> StreamRun:
+                     max_files_per_trigger: int | None = None, horizon: str | None = None) -> StreamRun:
     """Append each topic position once to a Parquet table; the file sink's
     commit log and the de-duplication state live in the checkpoint."""
     raw = topic.read_changes(spark, source, "earliest", max_files_per_trigger)
-    writer = cdc.distinct_positions(raw).writeStream.outputMode("append").format("parquet").option("path", out_path)
+    writer = distinct_stream_positions(raw, horizon).writeStream.outputMode("append").format("parquet").option("path", out_path)
     query = runner.start(writer, runner.checkpoint_for(spark, "change_dedup", checkpoint), trigger)
     return StreamRun(query, path=out_path)
 

@@ -79,3 +79,14 @@ def test_watermark_drops_messages_behind_it(spark):
     run = jobs.run_product_stats(spark, source, path, checkpoint, watermark="1 minute", max_files_per_trigger=1)
     got = {(r.window_start, r.avg_quantity) for r in run.table.read().collect()}
     assert (T0.replace(tzinfo=None), 4.0) in got
+
+
+def test_dedup_with_horizon_keeps_in_order_positions(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/order_changes.parquet")
+    landing = session.scratch_path(spark, "test_landing")
+    _land(spark, raw, landing, 2)
+    out = session.scratch_path(spark, "test_dedup")
+    jobs.run_change_dedup(spark, ChangeSource(kind="files", path=landing), out, max_files_per_trigger=1,
+                          horizon="30 days")
+    got = spark.read.parquet(out)
+    assert got.count() == raw.dropDuplicates(["partition", "offset"]).count()
