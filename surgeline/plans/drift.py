@@ -101,15 +101,15 @@ def drift_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return histogram_frame(*_samples(spark, tables_dir))
 
 
-def drift_monitoring_report(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame | None:
+def drift_monitoring_report(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """Compare the live statistics with the baseline per column and for the
     dataset, and save per-column results and histograms as report tables.
-    Stops without a report when there are no statistics."""
+    Stops without a report, returning no rows, when there are no statistics."""
     baseline = tables.read_table(spark, tables_dir, "drift_baseline")
     current = model.demand_features(spark, tables_dir).select("avg_quantity", "hour_of_day").checkpoint()
     if current.isEmpty():
         log.warning("no statistics rows yet; no drift report written")
-        return None
+        return spark.createDataFrame([], COLUMN_SCHEMA + ", dataset_drift boolean")
     results = column_results(baseline, current)
     _, _, _, verdict = drift.dataset_drift(results)
     report = _column_frame(spark, results).withColumn("dataset_drift", F.lit(verdict))

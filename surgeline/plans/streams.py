@@ -20,9 +20,13 @@ STATS_COLUMNS = jobs.STATS_COLUMNS
 
 def product_window_stats_stream(spark: SparkSession, tables_dir: str, stats_path: str | None = None,
                                 checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Continuous statistics job run over the landed topic until it is drained.
+    Creates without a product go to a set-aside table; corrupt messages and
+    tombstones are counted in the query's observed metrics."""
     run = jobs.run_product_stats(spark, topic.landed_topic(tables_dir),
                                  stats_path or session.scratch_path(spark, "product_stats"), checkpoint,
-                                 max_files_per_trigger=max_files_per_trigger)
+                                 max_files_per_trigger=max_files_per_trigger,
+                                 set_aside_path=session.scratch_path(spark, "creates_without_product"))
     return run.table.read().select(*STATS_COLUMNS)
 
 

@@ -33,6 +33,7 @@ class StreamRun:
     table: KeyedTable | None = None
     path: str | None = None
     quality: dict[str, int] | None = None
+    set_aside: StreamingQuery | None = None
 
 
 def distinct_stream_positions(raw: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -79,7 +80,8 @@ def _stats_partials(spark: SparkSession, source: topic.ChangeSource, clock: str,
 def run_product_stats(spark: SparkSession, source: topic.ChangeSource, stats_path: str,
                       checkpoint: str | None = None, trigger: dict | None = None, clock: str = "message",
                       watermark: str | None = None, integer_avg: bool = True,
-                      max_files_per_trigger: int | None = None, dedup_horizon: str | None = None) -> StreamRun:
+                      max_files_per_trigger: int | None = None, dedup_horizon: str | None = None,
+                      set_aside_path: str | None = None) -> StreamRun:
     """Maintain per-product 10-second statistics from the change stream.
 
     ``clock='message'`` windows on the message timestamp; ``'processing'``
@@ -88,18 +90,28 @@ def run_product_stats(spark: SparkSession, source: topic.ChangeSource, stats_pat
     windows is dropped and messages behind the watermark are ignored;
     without it every late message still updates its window.
     ``dedup_horizon`` bounds the position de-duplication state (see
-    ``distinct_stream_positions``).
+    ``distinct_stream_positions``).  With ``set_aside_path`` a second query
+    appends creates without a product to that table, with its own
+    checkpoint next to the main one.
     """
     table = stats_table(spark, stats_path)
     partials = _stats_partials(spark, source, clock, watermark, max_files_per_trigger, dedup_horizon)
+    checkpoint = runner.checkpoint_for(spark, "product_stats", checkpoint)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         stats = windows.finish_stats(batch, integer_avg).withColumn("window_date", F.to_date("window_start"))
         table.merge(stats)
 
+    set_aside = None
+    if set_aside_path:
+        raw = distinct_stream_positions(topic.read_changes(spark, source, "earliest", max_files_per_trigger),
+                                        dedup_horizon)
+        orphans = windows.creates_without_product(cdc.decode_envelope(raw)).select(*cdc.DECODED_COLUMNS)
+        set_aside = runner.start(orphans.writeStream.outputMode("append").format("parquet")
+                                 .option("path", set_aside_path), checkpoint + "-set-aside", trigger)
     writer = partials.writeStream.outputMode("update").foreachBatch(upsert)
-    query = runner.start(writer, runner.checkpoint_for(spark, "product_stats", checkpoint), trigger)
-    return StreamRun(query, table, quality=runner.observed(query, "message_quality"))
+    query = runner.start(writer, checkpoint, trigger)
+    return StreamRun(query, table, quality=runner.observed(query, "message_quality"), set_aside=set_aside)
 
 
 def run_change_dedup(spark: SparkSession, source: topic.ChangeSource, out_path: str,

@@ -90,3 +90,14 @@ def test_dedup_with_horizon_keeps_in_order_positions(spark, sf0001):
                           horizon="30 days")
     got = spark.read.parquet(out)
     assert got.count() == raw.dropDuplicates(["partition", "offset"]).count()
+
+
+def test_stats_stream_sets_aside_and_counts_bad_messages(spark):
+    from tests.messages import edge_case_topic, frame
+    landing = session.scratch_path(spark, "test_landing")
+    frame(spark, edge_case_topic()).coalesce(1).write.parquet(landing)
+    aside = session.scratch_path(spark, "test_aside")
+    run = jobs.run_product_stats(spark, ChangeSource(kind="files", path=landing),
+                                 session.scratch_path(spark, "test_stats"), set_aside_path=aside)
+    assert run.quality == {"corrupt": 2, "tombstones": 1, "creates_without_product": 1}
+    assert [r.order_id for r in spark.read.parquet(aside).collect()] == [8]
