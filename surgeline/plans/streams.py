@@ -6,7 +6,6 @@ paths are given."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from surgeline import session
 from surgeline.plans import features as feature_jobs
