@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from surgeline import session
 from surgeline.operators import cdc, windows
+from surgeline.session import job
 from surgeline.sources import changes as topic
 from surgeline.sources import tables
 from surgeline.sources.sinks import KeyedTable
@@ -20,6 +21,7 @@ STATS_KEYS = ["product_id", "window_start"]
 STATS_COLUMNS = ["product_id", "window_start", "window_end", "avg_quantity"]
 
 
+@job
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole topic, earliest to latest offset, as landed (copies included).
 
@@ -34,11 +36,13 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw
 
 
+@job
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per topic position, raw columns."""
     return cdc.distinct_positions(topic_records(spark, tables_dir))
 
 
+@job
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic position decoded.  Copies at one position are identical, so
     decoding comes first and only the narrow decoded rows cross the
@@ -46,6 +50,7 @@ def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.distinct_positions(cdc.decode_envelope(topic_records(spark, tables_dir)))
 
 
+@job
 def insert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed inserted orders, one per topic position; the filter runs before
     the de-duplication shuffle."""
@@ -53,16 +58,19 @@ def insert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.distinct_positions(inserts)
 
 
+@job
 def change_envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message decoded into status, op, source time and typed fields."""
     return decoded_messages(spark, tables_dir).select(*cdc.DECODED_COLUMNS)
 
 
+@job
 def order_insert_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed inserted orders with the message clock."""
     return insert_messages(spark, tables_dir)
 
 
+@job
 def change_topic_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-message status, op, order id and quantity; bad messages are reported,
     never fatal.  The replay reads from the earliest offset and commits
@@ -79,18 +87,22 @@ def report_message_count(inspected: DataFrame) -> int:
     return total
 
 
+@job
 def change_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.status_counts(decoded_messages(spark, tables_dir))
 
 
+@job
 def change_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.redeliveries(topic_records(spark, tables_dir))
 
 
+@job
 def late_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.late_messages(topic_records(spark, tables_dir))
 
 
+@job
 def window_stats(spark: SparkSession, tables_dir: str, integer_avg: bool = True) -> DataFrame:
     """Per-product 10-second statistics over inserted orders of the whole topic,
     windowed on the message timestamp."""
@@ -107,6 +119,7 @@ def with_window_date(stats: DataFrame) -> DataFrame:
     return stats.withColumn("window_date", F.to_date("window_start"))
 
 
+@job
 def product_window_stats_replay(spark: SparkSession, tables_dir: str, stats_path: str | None = None) -> DataFrame:
     """Bounded replay: compute the statistics of the whole topic in one batch,
     upsert them into the keyed statistics table and return the table."""
@@ -115,23 +128,28 @@ def product_window_stats_replay(spark: SparkSession, tables_dir: str, stats_path
     return table.read().select(*STATS_COLUMNS)
 
 
+@job
 def product_window_stats_exact_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_stats(spark, tables_dir, integer_avg=False)
 
 
+@job
 def flash_sale_windows(spark: SparkSession, tables_dir: str, min_orders: int = 20) -> DataFrame:
     return windows.flash_sale_windows(insert_messages(spark, tables_dir), min_orders)
 
 
+@job
 def heavy_hitter_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return windows.heavy_hitters(insert_messages(spark, tables_dir), k)
 
 
+@job
 def order_state_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders table rebuilt from the log in one batch."""
     return cdc.current_orders(cdc.latest_states(decoded_messages(spark, tables_dir)))
 
 
+@job
 def change_table_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders where the state rebuilt from the log and the current table disagree."""
     rebuilt = order_state_batch(spark, tables_dir)
@@ -147,6 +165,7 @@ def change_table_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
                     .alias("mismatched")))
 
 
+@job
 def initial_snapshot_events(spark: SparkSession, tables_dir: str, sink_path: str | None = None) -> DataFrame:
     """Snapshot-read events for every order, written as message key and value."""
     events = cdc.snapshot_read_events(tables.read_table(spark, tables_dir, "shop_orders"))
@@ -156,6 +175,7 @@ def initial_snapshot_events(spark: SparkSession, tables_dir: str, sink_path: str
     return events.select("order_id", "value")
 
 
+@job
 def snapshot_change_events(spark: SparkSession, tables_dir: str, sink_path: str | None = None) -> DataFrame:
     """Change events from diffing the first full extract with the current table;
     the events are also written as JSON envelopes."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from surgeline import session
 from surgeline.operators import drift
 from surgeline.plans import model
+from surgeline.session import job
 from surgeline.sources import tables
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,7 @@ def _samples(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
             tables.read_table(spark, tables_dir, "demand_requests"))
 
 
+@job
 def drift_ks(spark: SparkSession, tables_dir: str) -> DataFrame:
     baseline, current = _samples(spark, tables_dir)
     rows = []
@@ -33,6 +35,7 @@ def drift_ks(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "statistic double, p_value double, drifted boolean")
 
 
+@job
 def drift_wasserstein(spark: SparkSession, tables_dir: str) -> DataFrame:
     baseline, current = _samples(spark, tables_dir)
     rows = []
@@ -43,6 +46,7 @@ def drift_wasserstein(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, distance double, normalized double, drifted boolean")
 
 
+@job
 def drift_chi_square(spark: SparkSession, tables_dir: str, column: str = "hour_of_day") -> DataFrame:
     baseline, current = _samples(spark, tables_dir)
     k, stat, p = drift.chi_square(drift.value_counts(baseline, current, column))
@@ -51,6 +55,7 @@ def drift_chi_square(spark: SparkSession, tables_dir: str, column: str = "hour_o
                                  "drifted boolean")
 
 
+@job
 def drift_z_test(spark: SparkSession, tables_dir: str, column: str = "avg_quantity",
                  threshold: float = 10.0) -> DataFrame:
     baseline, current = _samples(spark, tables_dir)
@@ -61,6 +66,7 @@ def drift_z_test(spark: SparkSession, tables_dir: str, column: str = "avg_quanti
                                  "p_value double, drifted boolean")
 
 
+@job
 def drift_jensen_shannon(spark: SparkSession, tables_dir: str) -> DataFrame:
     baseline, current = _samples(spark, tables_dir)
     rows = []
@@ -82,10 +88,12 @@ def _column_frame(spark: SparkSession, results: list[drift.ColumnDrift]) -> Data
                                  COLUMN_SCHEMA)
 
 
+@job
 def column_drift_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _column_frame(spark, column_results(*_samples(spark, tables_dir)))
 
 
+@job
 def dataset_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     n, drifted, share, verdict = drift.dataset_drift(column_results(*_samples(spark, tables_dir)))
     return spark.createDataFrame([(n, drifted, share, verdict)],
@@ -97,10 +105,12 @@ def histogram_frame(baseline: DataFrame, current: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+@job
 def drift_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return histogram_frame(*_samples(spark, tables_dir))
 
 
+@job
 def drift_monitoring_report(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """Compare the live statistics with the baseline per column and for the
     dataset, and save per-column results and histograms as report tables.
@@ -119,6 +129,7 @@ def drift_monitoring_report(spark: SparkSession, tables_dir: str, report_path: s
     return spark.read.parquet(f"{path}/columns")
 
 
+@job
 def drift_by_period(spark: SparkSession, tables_dir: str,
                     baseline_range: tuple[dt.datetime, dt.datetime] = (dt.datetime(2024, 5, 1, tzinfo=UTC),
                                                                       dt.datetime(2024, 5, 15, tzinfo=UTC)),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surgeline import session
 from surgeline.operators import features
+from surgeline.session import job
 from surgeline.sources import tables
 from surgeline.sources.sinks import KeyedTable
 
@@ -17,15 +18,18 @@ ONLINE_END = dt.datetime(2024, 5, 29, tzinfo=dt.timezone.utc)
 ONLINE_COLUMNS = ["order_id", "event_timestamp", "created_timestamp", "product_id", "quantity", "total_amount"]
 
 
+@job
 def order_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.feature_rows(VIEW, tables.read_table(spark, tables_dir, "order_snapshots"))
 
 
+@job
 def order_feature_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed order feature view (time-to-live kept in column metadata)."""
     return order_feature_rows(spark, tables_dir)
 
 
+@job
 def historical_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = tables.read_table(spark, tables_dir, "feature_requests")
     return features.historical_features(VIEW, requests, order_feature_rows(spark, tables_dir))
@@ -35,6 +39,7 @@ def online_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["order_id"])
 
 
+@job
 def materialize_online(spark: SparkSession, tables_dir: str, path: str,
                        start: dt.datetime = ONLINE_START, end: dt.datetime = ONLINE_END) -> KeyedTable:
     """Merge the newest features per order within [start, end) into the online
@@ -45,6 +50,7 @@ def materialize_online(spark: SparkSession, tables_dir: str, path: str,
     return table
 
 
+@job
 def online_feature_materialization(spark: SparkSession, tables_dir: str, path: str | None = None,
                                    start: dt.datetime = ONLINE_START, end: dt.datetime = ONLINE_END) -> DataFrame:
     table = materialize_online(spark, tables_dir, path or session.scratch_path(spark, "online_features"),
@@ -52,6 +58,7 @@ def online_feature_materialization(spark: SparkSession, tables_dir: str, path: s
     return table.read().select(*ONLINE_COLUMNS)
 
 
+@job
 def online_feature_lookup(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     table = materialize_online(spark, tables_dir, path or session.scratch_path(spark, "online_features"))
     requests = tables.read_table(spark, tables_dir, "feature_requests")

@@ -18,25 +18,30 @@ from surgeline import session
 from surgeline.operators import model as m
 from surgeline.operators import runs
 from surgeline.plans import changes
+from surgeline.session import job
 from surgeline.sources import tables
 
 EXPERIMENT = "demand_pricing_model"
 STATS_KEY = ["product_id", "window_start"]
 
 
+@job
 def demand_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.demand_features(changes.window_stats(spark, tables_dir))
 
 
+@job
 def demand_labels(spark: SparkSession, tables_dir: str, threshold: float = 10.0) -> DataFrame:
     return m.label_high_demand(demand_features(spark, tables_dir), threshold)
 
 
+@job
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labeled statistics; rows with NULL average are set aside."""
     return demand_labels(spark, tables_dir).where(F.col("avg_quantity").isNotNull())
 
 
+@job
 def demand_split(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     flagged = m.split_flags(training_frame(spark, tables_dir), STATS_KEY, test_fraction, seed)
     return flagged.select(*STATS_KEY, "is_test")
@@ -78,6 +83,7 @@ def run_store(spark: SparkSession, store_path: str | None) -> runs.RunStore:
     return runs.RunStore(spark, store_path or session.scratch_path(spark, "run_store"))
 
 
+@job
 def demand_model_training(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Train on the labeled statistics and return the run's record as one row
     (no row when there was nothing to train on)."""
@@ -90,6 +96,7 @@ def demand_model_training(spark: SparkSession, tables_dir: str, store_path: str
         [(EXPERIMENT, result.run_id, result.n_train, result.n_test, result.accuracy, 10, 3)], schema)
 
 
+@job
 def serving_model(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> PipelineModel:
     """The model of the latest finished run, training one first when the store
     holds none."""
@@ -103,6 +110,7 @@ def serving_model(spark: SparkSession, tables_dir: str, store_path: str | None =
     return store.load_model(chosen["run_id"])
 
 
+@job
 def demand_model_scoring(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Every statistics row with an average, scored by the serving model."""
     model = serving_model(spark, tables_dir, store_path)
@@ -110,6 +118,7 @@ def demand_model_scoring(spark: SparkSession, tables_dir: str, store_path: str |
     return m.predict_demand(model, rows)
 
 
+@job
 def price_recommendation_batch(spark: SparkSession, tables_dir: str, store_path: str | None = None,
                                rejects_path: str | None = None) -> DataFrame:
     """Score one row per distinct request id and turn predictions into price
@@ -122,6 +131,7 @@ def price_recommendation_batch(spark: SparkSession, tables_dir: str, store_path:
     return m.recommend_price(m.predict_demand(model, valid))
 
 
+@job
 def recommended_product_prices(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Per product, its latest window with an average, scored, and the base
     price times the multiplier rounded half up to cents."""
@@ -137,22 +147,26 @@ def recommended_product_prices(spark: SparkSession, tables_dir: str, store_path:
                          price.alias("recommended_price"))
 
 
+@job
 def latest_run(spark: SparkSession, tables_dir: str, experiment: str = EXPERIMENT) -> DataFrame:
     chosen = runs.latest_run(tables.read_table(spark, tables_dir, "model_runs"), experiment)
     return chosen.select("run_id", "status", "start_time", "model_path")
 
 
+@job
 def latest_finished_run(spark: SparkSession, tables_dir: str, experiment: str = EXPERIMENT) -> DataFrame:
     chosen = runs.latest_run(tables.read_table(spark, tables_dir, "model_runs"), experiment, finished_only=True)
     return chosen.select("run_id", "start_time", "model_path")
 
 
+@job
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_summary(tables.read_table(spark, tables_dir, "model_runs"),
                             tables.read_table(spark, tables_dir, "run_params"),
                             tables.read_table(spark, tables_dir, "run_metrics"))
 
 
+@job
 def high_demand_windows_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product and UTC day: statistics windows, high-demand windows and their share."""
     labeled = demand_labels(spark, tables_dir)

@@ -13,11 +13,13 @@ from surgeline import session
 from surgeline.operators import drift, model as m, runs
 from surgeline.plans import changes, model as model_jobs, snapshots
 from surgeline.plans import drift as drift_jobs
+from surgeline.session import job
 from surgeline.sources import tables
 
 log = logging.getLogger(__name__)
 
 
+@job
 def end_to_end_pricing_run(spark: SparkSession, tables_dir: str, work_path: str | None = None) -> DataFrame:
     """Run every stage and return one row per stage: what it wrote and a short
     result.  Outputs live below ``work_path`` (by default a new folder below

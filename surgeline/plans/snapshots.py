@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from surgeline import session
 from surgeline.operators import staging, windows
 from surgeline.plans import changes
+from surgeline.session import job
 from surgeline.sources import jdbc, sinks, tables
 
 AS_OF = dt.datetime(2024, 5, 15, tzinfo=dt.timezone.utc)
@@ -17,6 +18,7 @@ BACKFILL_FROM = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 BACKFILL_TO = dt.datetime(2024, 5, 29, tzinfo=dt.timezone.utc)
 
 
+@job
 def read_orders(spark: SparkSession, tables_dir: str | None = None, url: str | None = None,
                 user: str | None = None, password: str | None = None,
                 num_partitions: int = 64) -> DataFrame:
@@ -28,6 +30,7 @@ def read_orders(spark: SparkSession, tables_dir: str | None = None, url: str | N
     return tables.read_table(spark, tables_dir, "shop_orders")
 
 
+@job
 def bronze_order_snapshot(spark: SparkSession, tables_dir: str, snapshot_path: str | None = None,
                           view: str = "bronze_orders", url: str | None = None, user: str | None = None,
                           password: str | None = None) -> DataFrame:
@@ -39,6 +42,7 @@ def bronze_order_snapshot(spark: SparkSession, tables_dir: str, snapshot_path: s
     return sinks.materialize(staged, path, view)
 
 
+@job
 def order_snapshot_dedup(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Extracts without exact repeats, written partitioned by load date."""
     clean = staging.dedup_extracts(tables.read_table(spark, tables_dir, "order_snapshots"))
@@ -48,24 +52,29 @@ def order_snapshot_dedup(spark: SparkSession, tables_dir: str, out_path: str | N
     return spark.read.parquet(path).drop("load_date")
 
 
+@job
 def snapshot_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.snapshot_load_summary(tables.read_table(spark, tables_dir, "order_snapshots"))
 
 
+@job
 def order_state_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     return staging.order_state_as_of(tables.read_table(spark, tables_dir, "order_snapshots"), as_of)
 
 
+@job
 def snapshot_vs_table_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.snapshot_vs_table(tables.read_table(spark, tables_dir, "order_snapshots"),
                                      tables.read_table(spark, tables_dir, "shop_orders"))
 
 
+@job
 def order_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.constraint_violations(tables.read_table(spark, tables_dir, "shop_orders"),
                                          tables.read_table(spark, tables_dir, "products"))
 
 
+@job
 def product_window_stats_backfill(spark: SparkSession, tables_dir: str, start: dt.datetime = BACKFILL_FROM,
                                   end: dt.datetime = BACKFILL_TO, stats_path: str | None = None) -> DataFrame:
     """Statistics from the current orders table by order time for [start, end),

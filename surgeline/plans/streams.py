@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surgeline import session
 from surgeline.plans import features as feature_jobs
 from surgeline.plans import model as model_jobs
+from surgeline.session import job
 from surgeline.sources import changes as topic
 from surgeline.sources import tables
 from surgeline.streaming import jobs
@@ -17,6 +18,7 @@ from surgeline.streaming import jobs
 STATS_COLUMNS = jobs.STATS_COLUMNS
 
 
+@job
 def product_window_stats_stream(spark: SparkSession, tables_dir: str, stats_path: str | None = None,
                                 checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuous statistics job run over the landed topic until it is drained.
@@ -29,6 +31,7 @@ def product_window_stats_stream(spark: SparkSession, tables_dir: str, stats_path
     return run.table.read().select(*STATS_COLUMNS)
 
 
+@job
 def product_window_stats_proctime(spark: SparkSession, tables_dir: str, stats_path: str | None = None) -> DataFrame:
     """The statistics windowed on arrival time, as the original job ran."""
     run = jobs.run_product_stats(spark, topic.landed_topic(tables_dir),
@@ -37,6 +40,7 @@ def product_window_stats_proctime(spark: SparkSession, tables_dir: str, stats_pa
     return run.table.read().select(*STATS_COLUMNS)
 
 
+@job
 def product_window_stats_watermarked(spark: SparkSession, tables_dir: str, delay: str = "1 minute",
                                      stats_path: str | None = None,
                                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,24 +52,28 @@ def product_window_stats_watermarked(spark: SparkSession, tables_dir: str, delay
     return run.table.read().select(*STATS_COLUMNS)
 
 
+@job
 def change_dedup_stream(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     path = out_path or session.scratch_path(spark, "changes_dedup")
     jobs.run_change_dedup(spark, topic.landed_topic(tables_dir), path)
     return spark.read.parquet(path).select("partition", "offset", "timestamp", "key", "value")
 
 
+@job
 def change_counts_per_minute_stream(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     run = jobs.run_change_counts_per_minute(spark, topic.landed_topic(tables_dir),
                                             table_path or session.scratch_path(spark, "change_counts"))
     return run.table.read().select("window_start", "label", "n_messages")
 
 
+@job
 def order_state_from_changes(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     run = jobs.run_order_state(spark, topic.landed_topic(tables_dir),
                                table_path or session.scratch_path(spark, "orders_from_changes"))
     return jobs.read_order_state(run.table)
 
 
+@job
 def live_price_signals_stream(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     model = model_jobs.serving_model(spark, tables_dir, store_path)
     run = jobs.run_live_price_signals(spark, topic.landed_topic(tables_dir), model,
@@ -75,6 +83,7 @@ def live_price_signals_stream(spark: SparkSession, tables_dir: str, store_path:
                                    "confidence", "recommended_price_multiplier")
 
 
+@job
 def price_recommendation_stream(spark: SparkSession, tables_dir: str, store_path: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     model = model_jobs.serving_model(spark, tables_dir, store_path)
@@ -85,6 +94,7 @@ def price_recommendation_stream(spark: SparkSession, tables_dir: str, store_path
                                           "recommended_price_multiplier")
 
 
+@job
 def online_feature_lookup_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     online = feature_jobs.materialize_online(spark, tables_dir, session.scratch_path(spark, "online_features")).read()
     requests = tables.stream_table(spark, tables_dir, "feature_requests", max_files_per_trigger)

@@ -8,6 +8,7 @@ folder, which is what tests and single-machine runs need.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -77,3 +78,15 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder path below the checkpoint root for one run."""
     name = "/".join(p.strip("/") for p in parts if p)
     return f"{checkpoint_root(spark)}/surgeline/{name}/{uuid.uuid4().hex}"
+
+
+def job(fn):
+    """Mark a function of (spark, tables_dir, ...) as a job: it runs with the
+    session clock in UTC, which its dates and hours are defined in."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        prepare_session(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run

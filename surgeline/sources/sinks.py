@@ -84,7 +84,8 @@ class KeyedTable:
 
     def _writer(self, df: DataFrame):
         if self.partition_by:
-            return df.hint("rebalance", *self.partition_by).write.mode("overwrite").partitionBy(*self.partition_by)
+            return (df.hint("rebalance", *self.partition_by).write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by))
         return df.write.mode("overwrite")
 
     def _merge_once(self, batch: DataFrame, newer_than: list[str] | None, staging: str) -> None:
