@@ -31,7 +31,8 @@ def decode_envelope(raw: DataFrame) -> DataFrame:
     fields come from ``payload.after``, or from ``payload.before`` when
     ``after`` is NULL (deletes).  For tombstones and corrupt rows only
     ``order_id`` is filled, from the key JSON.  ``lsn`` is the log position
-    of the change in the source database.
+    of the change in the source database and ``commit_ms`` its commit time
+    there, in epoch milliseconds.
     """
     parsed = raw.withColumn("_env", env.parsed_envelope(F.col("value")))
     payload = F.col("_env.payload")
@@ -44,6 +45,7 @@ def decode_envelope(raw: DataFrame) -> DataFrame:
         F.when(ok, payload["op"]).alias("op"),
         F.when(ok, payload["ts_ms"].try_cast("bigint")).alias("source_ts_ms"),
         F.when(ok, payload["source"]["lsn"].try_cast("bigint")).alias("lsn"),
+        F.when(ok, payload["source"]["ts_ms"].try_cast("bigint")).alias("commit_ms"),
         F.when(ok, fields["order_id"]).otherwise(env.key_order_id(F.col("key"))).alias("order_id"),
         F.when(ok, fields["product_id"]).alias("product_id"),
         F.when(ok, fields["quantity"]).alias("quantity"),
@@ -100,6 +102,20 @@ def count_records(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def capture_latency(decoded: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per hour of message time: readable messages with a source commit time,
+    and the median, 99th percentile and maximum of the delay from the
+    database commit to the topic record, in milliseconds.  Percentiles come
+    from mergeable sketches, so an hour of any size is combined map-side."""
+    delay = F.unix_millis(F.col("timestamp")) - F.col("commit_ms")
+    q = F.percentile_approx(delay, [0.5, 0.99], accuracy)
+    return (decoded.where((F.col("status") == "ok") & F.col("commit_ms").isNotNull())
+            .groupBy(F.date_trunc("hour", F.col("timestamp")).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("n_messages"), q.alias("_q"), F.max(delay).alias("max_ms"))
+            .select("hour_start", "n_messages", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p99_ms"),
+                    "max_ms"))
+
+
 def message_label(decoded: DataFrame) -> Column:
     """payload.op when present, else 'tombstone', 'corrupt' or 'missing_op'."""
     return (F.when(F.col("status") == env.OK, F.coalesce(F.col("op"), F.lit("missing_op")))

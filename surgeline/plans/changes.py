@@ -97,6 +97,12 @@ def change_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.redeliveries(topic_records(spark, tables_dir))
 
 
+@job
+def capture_latency_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly delay from the database commit of a change to its topic record."""
+    return cdc.capture_latency(decoded_messages(spark, tables_dir))
+
+
 @job
 def late_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.late_messages(topic_records(spark, tables_dir))

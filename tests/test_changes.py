@@ -81,3 +81,23 @@ def test_change_events_from_diff(spark):
     assert got == [("c", 4, 1), ("d", 3, 1), ("u", 2, 4)]
     envelopes = cdc.change_event_envelopes(cdc.to_change_events(new, old)).collect()
     assert all('"op"' in r.value and '"after"' in r.value for r in envelopes)
+
+
+def test_capture_latency_matches_brute_force(spark, sf001):
+    import numpy as np
+
+    from surgeline.plans import changes
+    got = {r.hour_start: r for r in changes.capture_latency_hourly(spark, sf001).collect()}
+    decoded = changes.decoded_messages(spark, sf001).where("status = 'ok' AND commit_ms IS NOT NULL")
+    rows = decoded.select(F.date_trunc("hour", "timestamp").alias("h"),
+                          (F.unix_millis("timestamp") - F.col("commit_ms")).alias("d")).toPandas()
+    assert set(got) == set(rows.h.dt.to_pydatetime())
+    for hour, group in rows.groupby("h"):
+        r = got[hour.to_pydatetime()]
+        values = np.sort(group.d.to_numpy())
+        n = len(values)
+        assert r.n_messages == n and r.max_ms == values[-1]
+        for q, v in ((0.5, r.p50_ms), (0.99, r.p99_ms)):
+            lo, hi = np.searchsorted(values, v, "left") + 1, np.searchsorted(values, v, "right")
+            target = int(np.ceil(q * n))
+            assert lo - max(1, 0.01 * n) <= target <= hi + max(1, 0.01 * n)
