@@ -24,6 +24,23 @@ def distinct_positions(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(POSITION)
 
 
+def per_position(raw: DataFrame, transform) -> DataFrame:
+    """Apply a row-wise ``transform`` that keeps ``partition`` and ``offset`` and
+    keep one row per topic position.
+
+    Copies at one position are identical, so the order does not change the
+    result, only the cost.  A batch read in many splits is transformed
+    first, so the de-duplication shuffle carries narrow decoded rows instead
+    of the JSON text.  A batch read in fewer splits than the session has
+    cores is de-duplicated first: that shuffle is then also what spreads
+    the decoding over every core.
+    """
+    spark = raw.sparkSession
+    if raw.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return transform(distinct_positions(raw))
+    return distinct_positions(transform(raw))
+
+
 def decode_envelope(raw: DataFrame) -> DataFrame:
     """Decode every message into status, op, source times and typed order fields.
 
@@ -122,19 +139,23 @@ def message_label(decoded: DataFrame) -> Column:
             .otherwise(F.col("status")))
 
 
-def redeliveries(raw: DataFrame) -> DataFrame:
+def message_digests(raw: DataFrame) -> DataFrame:
+    """Per non-tombstone message: position, key, and a SHA-256 digest and the
+    length of the value, which stand in for the value's bytes."""
+    return (raw.where(F.col("value").isNotNull())
+            .select("partition", "offset", "key", F.sha2(F.col("value"), 256).alias("_digest"),
+                    F.length("value").alias("_len")))
+
+
+def redeliveries(digests: DataFrame) -> DataFrame:
     """Messages delivered more than once at different positions.
 
-    Copies have equal key bytes and value bytes.  Each message is reduced on
-    the map side to its key, a SHA-256 digest and the length of its value, so
-    neither the position de-duplication nor the grouping shuffles the
-    envelope text.  Rows landed twice at one position count once.
+    Copies have equal key bytes and value bytes.  Messages are grouped on
+    their key and value digest, so the grouping shuffle carries 40 bytes per
+    message instead of the envelope text.  ``digests`` comes from
+    ``message_digests`` with one row per topic position.
     """
-    live = (raw.where(F.col("value").isNotNull())
-            .select("partition", "offset", "key", F.sha2(F.col("value"), 256).alias("_digest"),
-                    F.length("value").alias("_len")))
-    return (distinct_positions(live)
-            .groupBy("key", "_digest", "_len")
+    return (digests.groupBy("key", "_digest", "_len")
             .agg(F.min(F.struct("partition", "offset")).alias("_first"),
                  F.count(F.lit(1)).alias("n_copies"))
             .where(F.col("n_copies") >= 2)

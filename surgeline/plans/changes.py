@@ -23,39 +23,24 @@ STATS_COLUMNS = ["product_id", "window_start", "window_end", "avg_quantity"]
 
 @job
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole topic, earliest to latest offset, as landed (copies included).
+    """The whole topic, earliest to latest offset, as landed (copies included)."""
+    return topic.replay_changes(spark, topic.landed_topic(tables_dir))
 
-    When the scan yields fewer tasks than the session has cores (a small
-    topic in few files), the records are spread round-robin first so the
-    JSON decoding that follows runs on every core.
-    """
-    raw = topic.replay_changes(spark, topic.landed_topic(tables_dir))
-    cores = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        raw = raw.repartition(cores)
-    return raw
 
-
-@job
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per topic position, raw columns."""
     return cdc.distinct_positions(topic_records(spark, tables_dir))
 
 
-@job
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every topic position decoded.  Copies at one position are identical, so
-    decoding comes first and only the narrow decoded rows cross the
-    de-duplication shuffle, never the JSON text."""
-    return cdc.distinct_positions(cdc.decode_envelope(topic_records(spark, tables_dir)))
+    """Every topic position decoded."""
+    return cdc.per_position(topic_records(spark, tables_dir), cdc.decode_envelope)
 
 
-@job
 def insert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed inserted orders, one per topic position; the filter runs before
-    the de-duplication shuffle."""
-    inserts = cdc.order_fields(cdc.filter_ops(cdc.decode_envelope(topic_records(spark, tables_dir)), ("c",)))
-    return cdc.distinct_positions(inserts)
+    """Typed inserted orders, one per topic position."""
+    return cdc.per_position(topic_records(spark, tables_dir),
+                        lambda raw: cdc.order_fields(cdc.filter_ops(cdc.decode_envelope(raw), ("c",))))
 
 
 @job
@@ -75,7 +60,7 @@ def change_topic_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-message status, op, order id and quantity; bad messages are reported,
     never fatal.  The replay reads from the earliest offset and commits
     nothing; the total message count is logged."""
-    inspected = cdc.distinct_positions(cdc.inspect_changes(topic_records(spark, tables_dir)))
+    inspected = cdc.per_position(topic_records(spark, tables_dir), cdc.inspect_changes)
     report_message_count(inspected)
     return inspected
 
@@ -94,7 +79,7 @@ def change_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def change_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cdc.redeliveries(topic_records(spark, tables_dir))
+    return cdc.redeliveries(cdc.per_position(topic_records(spark, tables_dir), cdc.message_digests))
 
 
 @job

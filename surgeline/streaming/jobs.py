@@ -91,8 +91,8 @@ def run_product_stats(spark: SparkSession, source: topic.ChangeSource, stats_pat
     without it every late message still updates its window.
     ``dedup_horizon`` bounds the position de-duplication state (see
     ``distinct_stream_positions``).  With ``set_aside_path`` a second query
-    appends creates without a product to that table, with its own
-    checkpoint next to the main one.
+    upserts creates without a product into that table, keyed by topic
+    position, with its own checkpoint next to the main one.
     """
     table = stats_table(spark, stats_path)
     partials = _stats_partials(spark, source, clock, watermark, max_files_per_trigger, dedup_horizon)
@@ -102,15 +102,22 @@ def run_product_stats(spark: SparkSession, source: topic.ChangeSource, stats_pat
         stats = windows.finish_stats(batch, integer_avg).withColumn("window_date", F.to_date("window_start"))
         table.merge(stats)
 
+    aside = KeyedTable(spark, set_aside_path, cdc.POSITION) if set_aside_path else None
     set_aside = None
-    if set_aside_path:
-        raw = distinct_stream_positions(topic.read_changes(spark, source, "earliest", max_files_per_trigger),
-                                        dedup_horizon)
-        orphans = windows.creates_without_product(cdc.decode_envelope(raw)).select(*cdc.DECODED_COLUMNS)
-        set_aside = runner.start(orphans.writeStream.outputMode("append").format("parquet")
-                                 .option("path", set_aside_path), checkpoint + "-set-aside", trigger)
+    if aside is not None:
+        def put_aside(batch: DataFrame, batch_id: int) -> None:
+            rows = cdc.per_position(batch, lambda raw: windows.creates_without_product(
+                cdc.decode_envelope(raw)).select(*cdc.DECODED_COLUMNS))
+            if not rows.isEmpty():
+                aside.merge(rows, check_unique=False)
+
+        raw = topic.read_changes(spark, source, "earliest", max_files_per_trigger)
+        set_aside = runner.start(raw.writeStream.foreachBatch(put_aside), checkpoint + "-set-aside", trigger,
+                                 wait=False)
     writer = partials.writeStream.outputMode("update").foreachBatch(upsert)
     query = runner.start(writer, checkpoint, trigger)
+    if set_aside is not None and trigger is None:
+        set_aside.awaitTermination()
     return StreamRun(query, table, quality=runner.observed(query, "message_quality"), set_aside=set_aside)
 
 
@@ -164,7 +171,7 @@ def run_order_state(spark: SparkSession, source: topic.ChangeSource, table_path:
     raw = topic.read_changes(spark, source, "earliest", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        states = cdc.latest_states(cdc.decode_envelope(cdc.distinct_positions(batch)))
+        states = cdc.latest_states(cdc.per_position(batch, cdc.decode_envelope))
         states = states.withColumn("id_range", F.floor(F.col("order_id") / F.lit(id_range)))
         table.merge(states, newer_than=["lsn", "offset"], check_unique=False)
 

@@ -13,17 +13,19 @@ def checkpoint_for(spark: SparkSession, name: str, checkpoint: str | None) -> st
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
-          name: str | None = None) -> StreamingQuery:
+          name: str | None = None, wait: bool = True) -> StreamingQuery:
     """Start a query.  Without ``trigger`` it processes everything available
     now, in as many micro-batches as the source's rate limits give, and the
-    call returns when the query has stopped.  With a trigger such as
-    ``{"processingTime": "10 seconds"}`` it runs until stopped."""
+    call returns when the query has stopped (``wait=False`` returns at once).
+    With a trigger such as ``{"processingTime": "10 seconds"}`` it runs until
+    stopped."""
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if trigger is None:
         query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        if wait:
+            query.awaitTermination()
         return query
     return writer.trigger(**trigger).start()
 
