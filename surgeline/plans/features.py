@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surgeline import session
 from surgeline.operators import features
@@ -35,8 +36,13 @@ def historical_order_features(spark: SparkSession, tables_dir: str) -> DataFrame
     return features.historical_features(VIEW, requests, order_feature_rows(spark, tables_dir))
 
 
+ID_RANGE = 1_000_000
+
+
 def online_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["order_id"])
+    """The online table, partitioned by ranges of ``order_id`` so that a
+    materialization rewrites only the ranges holding newer rows."""
+    return KeyedTable(spark, path, ["order_id"], partition_by=["id_range"])
 
 
 @job
@@ -46,7 +52,8 @@ def materialize_online(spark: SparkSession, tables_dir: str, path: str,
     table; a stored row is replaced only by a newer event time."""
     table = online_table(spark, path)
     latest = features.latest_features(VIEW, order_feature_rows(spark, tables_dir), start, end)
-    table.merge(latest.select(*ONLINE_COLUMNS), newer_than=["event_timestamp"], check_unique=False)
+    rows = latest.select(*ONLINE_COLUMNS).withColumn("id_range", F.floor(F.col("order_id") / F.lit(ID_RANGE)))
+    table.merge(rows, newer_than=["event_timestamp"], check_unique=False)
     return table
 
 

@@ -42,6 +42,8 @@ def edge_case_topic():
         (0, 5, s(11), key(4), envelope("u", row(4, 1, 99), lsn=15)),
         (0, 6, s(12), key(6), envelope("d", None, before=row(6, None, 0, 0.0, None), lsn=16)),
         (0, 7, s(12), key(6), None),
+        # Deliberately corrupted values, made up for the test: truncated JSON
+        # and bytes that are not valid UTF-8.
         (0, 8, s(13), key(9), b"{bad"),
         (0, 9, s(13), key(10), b"\xff\xfe{}"),
         (0, 10, s(14), key(8), envelope("c", row(8, None, 3), lsn=17)),

@@ -61,3 +61,18 @@ def test_feature_view_keeps_ttl(spark, sf0001):
     view = jobs.order_feature_view(spark, sf0001)
     assert view.schema["event_timestamp"].metadata["ttl"] == "1 day"
     assert dict(view.dtypes)["total_amount"] == "float"
+
+
+def test_materialization_is_repeatable_and_only_moves_forward(spark, sf0001):
+    from surgeline import session
+    from surgeline.plans import features as jobs
+    path = session.scratch_path(spark, "test_online")
+    early = (dt.datetime(2024, 5, 1), dt.datetime(2024, 5, 10))
+    jobs.materialize_online(spark, sf0001, path, *early)
+    first = {r.order_id: r.event_timestamp for r in jobs.online_table(spark, path).read().collect()}
+    jobs.materialize_online(spark, sf0001, path, *early)
+    assert {r.order_id: r.event_timestamp for r in jobs.online_table(spark, path).read().collect()} == first
+    jobs.materialize_online(spark, sf0001, path, dt.datetime(2024, 4, 1), dt.datetime(2024, 5, 29))
+    after = {r.order_id: r.event_timestamp for r in jobs.online_table(spark, path).read().collect()}
+    assert set(first) <= set(after)
+    assert all(after[k] >= v for k, v in first.items())

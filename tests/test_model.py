@@ -59,6 +59,7 @@ def test_rejects_unscorable_requests(spark):
 
 
 def test_latest_run_rules(spark):
+    # Run records made up for the test.
     cols = "experiment string, run_id string, status string, start_time timestamp, model_path string"
     import datetime as dt
     t = dt.datetime(2024, 5, 1)
