@@ -36,18 +36,24 @@ def label_high_demand(df: DataFrame, threshold: float = 10.0, column: str = "avg
     return df.withColumn(LABEL, high_demand(F.col(column), threshold).cast("int"))
 
 
+def test_size(n: int, test_fraction: float = 0.2) -> int:
+    """Rows held out of ``n``: ``ceil(test_fraction * n)``."""
+    return math.ceil(test_fraction * n - 1e-9)
+
+
 def split_flags(df: DataFrame, keys: list[str], test_fraction: float = 0.2, seed: int = 42,
-                rows_per_bucket: int = 50_000) -> DataFrame:
+                rows_per_bucket: int = 50_000, n: int | None = None) -> DataFrame:
     """Add ``is_test``: exactly ``ceil(test_fraction * n)`` rows, chosen by a
     seeded hash of the key, so the choice depends on the key and the seed
     only, never on partitioning or cluster size.
 
     Rows are ordered by (hash bucket, hash, key).  Bucket counts locate the
-    bucket holding the cut; only that one bucket is ranked exactly.
+    bucket holding the cut; only that one bucket is ranked exactly.  ``n``
+    is the row count when the caller knows it already.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    n = df.count()
-    k = math.ceil(test_fraction * n - 1e-9)
+    n = df.count() if n is None else n
+    k = test_size(n, test_fraction)
     buckets = max(1024, min(1 << 20, n // rows_per_bucket + 1))
     hashed = df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
     if k <= 0:

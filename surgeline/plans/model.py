@@ -8,6 +8,7 @@ pick the latest finished run of the store and load its model once.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -62,16 +63,18 @@ def train_and_log(spark: SparkSession, labeled: DataFrame, store: runs.RunStore,
     nothing, when there are no labeled rows.  The run turns FINISHED only
     after its model is saved."""
     labeled = labeled.checkpoint()
-    if labeled.isEmpty():
+    n = labeled.count()
+    if n == 0:
         return None
-    flagged = m.split_flags(labeled, STATS_KEY, test_fraction, seed).checkpoint()
+    flagged = m.split_flags(labeled, STATS_KEY, test_fraction, seed, n=n).checkpoint()
     train = flagged.where(~F.col("is_test"))
     test = flagged.where(F.col("is_test"))
     run = store.start_run(EXPERIMENT, "gbt_demand_predictor", {"n_estimators": n_estimators, "max_depth": max_depth})
     try:
         model = m.train_demand_model(train, n_estimators, max_depth, seed)
         acc = m.accuracy(m.predict_demand(model, test.select(*m.FEATURES, m.LABEL)))
-        n_train, n_test = train.count(), test.count()
+        n_test = m.test_size(n, test_fraction)
+        n_train = n - n_test
         store.finish_run(run, {"accuracy": acc}, model)
     except Exception:
         store.fail_run(run)
@@ -79,15 +82,24 @@ def train_and_log(spark: SparkSession, labeled: DataFrame, store: runs.RunStore,
     return TrainingResult(run["run_id"], n_train, n_test, acc, model)
 
 
-def run_store(spark: SparkSession, store_path: str | None) -> runs.RunStore:
-    return runs.RunStore(spark, store_path or session.scratch_path(spark, "run_store"))
+def default_store_path(spark: SparkSession, tables_dir: str) -> str:
+    """The run store of one folder of tables, kept below the checkpoint root:
+    training appends runs there and serving jobs load the latest finished run."""
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{session.checkpoint_root(spark)}/surgeline/run_stores/{digest}"
+
+
+def run_store(spark: SparkSession, store_path: str | None, tables_dir: str | None = None) -> runs.RunStore:
+    if store_path is None:
+        store_path = default_store_path(spark, tables_dir) if tables_dir else session.scratch_path(spark, "run_store")
+    return runs.RunStore(spark, store_path)
 
 
 @job
 def demand_model_training(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Train on the labeled statistics and return the run's record as one row
     (no row when there was nothing to train on)."""
-    result = train_and_log(spark, training_frame(spark, tables_dir), run_store(spark, store_path))
+    result = train_and_log(spark, training_frame(spark, tables_dir), run_store(spark, store_path, tables_dir))
     schema = ("experiment string, run_id string, n_train bigint, n_test bigint, accuracy double, "
               "n_estimators int, max_depth int")
     if result is None:
@@ -100,7 +112,7 @@ def demand_model_training(spark: SparkSession, tables_dir: str, store_path: str
 def serving_model(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> PipelineModel:
     """The model of the latest finished run, training one first when the store
     holds none."""
-    store = run_store(spark, store_path)
+    store = run_store(spark, store_path, tables_dir)
     try:
         chosen = runs.latest_run(store.runs(), EXPERIMENT, finished_only=True).first()
     except runs.NoRunError:
