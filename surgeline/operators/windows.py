@@ -77,7 +77,7 @@ def heavy_hitters(inserts: DataFrame, k: int = 10) -> DataFrame:
     denominator is one scalar aggregate over the same counts.
     """
     counts = (inserts.where(F.col("product_id").isNotNull())
-              .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_orders")))
+              .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_orders"))).checkpoint()
     total = counts.agg(F.sum("n_orders")).first()[0] or 0
     top = counts.orderBy(F.desc("n_orders"), F.asc("product_id")).limit(k)
     w = Window.orderBy(F.desc("n_orders"), F.asc("product_id"))

@@ -161,9 +161,9 @@ def initial_snapshot_events(spark: SparkSession, tables_dir: str, sink_path: str
     """Snapshot-read events for every order, written as message key and value."""
     events = cdc.snapshot_read_events(tables.read_table(spark, tables_dir, "shop_orders"))
     path = sink_path or session.scratch_path(spark, "initial_snapshot_events")
-    (events.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    (events.select("order_id", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
      .write.mode("errorifexists").parquet(path))
-    return events.select("order_id", "value")
+    return spark.read.parquet(path).select("order_id", F.col("value").cast("string").alias("value"))
 
 
 @job
@@ -174,7 +174,7 @@ def snapshot_change_events(spark: SparkSession, tables_dir: str, sink_path: str
     first = snaps.agg(F.min("_loaded_at")).first()[0]
     old = snaps.where(F.col("_loaded_at") == F.lit(first)).dropDuplicates(["order_id", "_loaded_at"])
     new = tables.read_table(spark, tables_dir, "shop_orders")
-    events = cdc.to_change_events(new, old)
+    events = cdc.to_change_events(new, old).checkpoint()
     path = sink_path or session.scratch_path(spark, "snapshot_change_events")
     cdc.change_event_envelopes(events).write.mode("errorifexists").parquet(path)
     return events
