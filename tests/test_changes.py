@@ -101,3 +101,20 @@ def test_capture_latency_matches_brute_force(spark, sf001):
             lo, hi = np.searchsorted(values, v, "left") + 1, np.searchsorted(values, v, "right")
             target = int(np.ceil(q * n))
             assert lo - max(1, 0.01 * n) <= target <= hi + max(1, 0.01 * n)
+
+
+def test_change_event_envelopes_decode_back(spark, sf0001):
+    snaps = spark.read.parquet(f"{sf0001}/order_snapshots.parquet")
+    first = snaps.agg(F.min("_loaded_at")).first()[0]
+    old = snaps.where(F.col("_loaded_at") == first).dropDuplicates(["order_id", "_loaded_at"])
+    new = spark.read.parquet(f"{sf0001}/shop_orders.parquet")
+    events = cdc.to_change_events(new, old)
+    envelopes = cdc.change_event_envelopes(events)
+    raw = envelopes.select(F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+                           F.current_timestamp().alias("timestamp"), F.col("key").cast("binary").alias("key"),
+                           F.col("value").cast("binary").alias("value"))
+    decoded = cdc.decode_envelope(raw).select(
+        "op", "order_id", "product_id", "quantity", F.col("total_amount_exact").alias("total_amount"),
+        "order_timestamp")
+    assert events.count() > 0 and set(r.op for r in events.select("op").distinct().collect()) <= {"c", "u", "d"}
+    assert decoded.exceptAll(events).count() == 0 and events.exceptAll(decoded).count() == 0
