@@ -43,3 +43,19 @@ def test_stage_orders_has_one_load_time(spark, sf0001):
     staged = staging.stage_orders(orders)
     assert staged.count() == orders.count()
     assert staged.select("_loaded_at").distinct().count() == 1
+
+
+def test_bronze_snapshot_versions_and_view(spark, sf0001):
+    from surgeline import fs, session
+    from surgeline.plans import snapshots
+    from surgeline.sources import sinks
+    path = session.scratch_path(spark, "test_bronze")
+    first = snapshots.bronze_order_snapshot(spark, sf0001, path, view="bronze_orders_test")
+    first_version = fs.read_text(spark, f"{path}/_LATEST").strip()
+    n = spark.read.parquet(f"{sf0001}/shop_orders.parquet").count()
+    assert first.count() == n and first.select("_loaded_at").distinct().count() == 1
+    second = snapshots.bronze_order_snapshot(spark, sf0001, path, view="bronze_orders_test")
+    assert fs.read_text(spark, f"{path}/_LATEST").strip() != first_version
+    assert spark.read.parquet(f"{path}/{first_version}").count() == n
+    assert sinks.read_materialized(spark, path).count() == n == spark.table("bronze_orders_test").count()
+    assert second.select("_loaded_at").first()[0] >= first.select("_loaded_at").first()[0]
