@@ -101,3 +101,24 @@ def test_stats_stream_sets_aside_and_counts_bad_messages(spark):
                                  session.scratch_path(spark, "test_stats"), set_aside_path=aside)
     assert run.quality == {"corrupt": 2, "tombstones": 1, "creates_without_product": 1}
     assert [r.order_id for r in spark.read.parquet(aside).collect()] == [8]
+
+
+def test_price_stream_equals_batch_scoring(spark, sf0001):
+    from surgeline.operators import model as m
+    from surgeline.plans import model as model_jobs
+    model = m.train_demand_model(model_jobs.training_frame(spark, sf0001))
+    requests = spark.read.parquet(f"{sf0001}/demand_requests.parquet")
+    landing = session.scratch_path(spark, "test_requests")
+    slots = requests.withColumn("_slot", F.ntile(3).over(Window.orderBy("received_at", "request_id")))
+    for slot in (1, 2, 3):
+        slots.where(F.col("_slot") == slot).drop("_slot").coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", "1").parquet(landing)
+    out, rejects = session.scratch_path(spark, "test_prices"), session.scratch_path(spark, "test_rejects")
+    run = jobs.run_price_recommendations(spark, stream, model, out, rejects)
+    assert len(run.query.recentProgress) >= 3
+    valid, rejected = m.split_requests(requests)
+    want = m.recommend_price(m.predict_demand(model, valid)).select(
+        "request_id", "received_at", "high_demand", "confidence", "recommended_price_multiplier")
+    got = spark.read.parquet(out).select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(rejects).count() == rejected.count()
