@@ -115,7 +115,7 @@ def product_window_stats_replay(spark: SparkSession, tables_dir: str, stats_path
     """Bounded replay: compute the statistics of the whole topic in one batch,
     upsert them into the keyed statistics table and return the table."""
     table = stats_table(spark, stats_path or session.scratch_path(spark, "product_stats"))
-    table.merge(with_window_date(window_stats(spark, tables_dir)))
+    table.merge(with_window_date(window_stats(spark, tables_dir)), check_unique=False)
     return table.read().select(*STATS_COLUMNS)
 
 

@@ -87,5 +87,5 @@ def product_window_stats_backfill(spark: SparkSession, tables_dir: str, start: d
                      & (F.col("order_timestamp") < F.lit(end).cast("timestamp"))))
     stats = windows.product_stats(orders, "order_timestamp", "10 seconds")
     table = changes.stats_table(spark, stats_path or session.scratch_path(spark, "product_stats_backfill"))
-    table.merge(changes.with_window_date(stats))
+    table.merge(changes.with_window_date(stats), check_unique=False)
     return table.read().select(*changes.STATS_COLUMNS)

@@ -61,9 +61,14 @@ class KeyedTable:
         keys stay.  Applying the same batch twice leaves the same table.
 
         The batch is computed once into a staging folder; the key check, the
-        merge and a retried write all read that copy.
+        merge and a retried write all read that copy.  A batch whose keys are
+        unique by construction (``check_unique=False``) going into a new
+        table is written directly.
         """
         spark = self.spark
+        if not check_unique and not self.exists():
+            self._first_load(updates, retries)
+            return
         staging = session.scratch_path(spark, "staging")
         updates.write.mode("overwrite").parquet(f"{staging}/batch")
         batch = spark.read.parquet(f"{staging}/batch")
@@ -82,6 +87,20 @@ class KeyedTable:
         finally:
             fs.delete_own(spark, staging)
 
+    def _first_load(self, rows: DataFrame, retries: int) -> None:
+        """Write the first batch of a new table directly: nothing is read from
+        the target, so no staging copy is needed."""
+        last_error = None
+        for attempt in range(max(1, retries)):
+            try:
+                self._writer(rows).parquet(self.path)
+                fs.write_text(self.spark, self.path + "/_KEYED_TABLE", ",".join(self.keys))
+                return
+            except Exception as exc:
+                last_error = exc
+                time.sleep(min(2 ** attempt, 10))
+        raise last_error
+
     def _writer(self, df: DataFrame):
         if self.partition_by:
             return (df.hint("rebalance", *self.partition_by).write.mode("overwrite")

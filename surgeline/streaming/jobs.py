@@ -100,7 +100,7 @@ def run_product_stats(spark: SparkSession, source: topic.ChangeSource, stats_pat
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         stats = windows.finish_stats(batch, integer_avg).withColumn("window_date", F.to_date("window_start"))
-        table.merge(stats)
+        table.merge(stats, check_unique=False)
 
     aside = KeyedTable(spark, set_aside_path, cdc.POSITION) if set_aside_path else None
     set_aside = None
@@ -146,7 +146,7 @@ def run_change_counts_per_minute(spark: SparkSession, source: topic.ChangeSource
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("window.start").alias("window_start"), "label", "n_messages")
-        table.merge(rows.withColumn("window_date", F.to_date("window_start")))
+        table.merge(rows.withColumn("window_date", F.to_date("window_start")), check_unique=False)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
     query = runner.start(writer, runner.checkpoint_for(spark, "change_counts", checkpoint), trigger)
@@ -196,7 +196,7 @@ def run_live_price_signals(spark: SparkSession, source: topic.ChangeSource, mode
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = windows.finish_stats(batch).withColumn("window_date", F.to_date("window_start")).checkpoint()
-        stats.merge(rows)
+        stats.merge(rows, check_unique=False)
         scored = m.recommend_price(m.predict_demand(
             model, m.demand_features(rows.where(F.col("avg_quantity").isNotNull()))))
         signals.merge(scored.withColumn("window_date", F.to_date("window_start")), check_unique=False)
