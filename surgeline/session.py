@@ -12,7 +12,7 @@ import functools
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -67,6 +67,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint a DataFrame in the shared folder, so that later jobs reread
+    it instead of computing it again and survive the loss of executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder path below the checkpoint root for one run."""
     name = "/".join(p.strip("/") for p in parts if p)
