@@ -3,9 +3,9 @@
 Sources receive a share of all words by weight. Within a source the expected
 copies of its documents are summed up; a random offset is added once, and a
 document is emitted as often as its stretch of the sum crosses a whole number.
-Documents stand in order of their size class, and at random inside it, so every
-class is taken in proportion. Of a few random offsets, the one whose words come
-closest to the target is used, which matters where a source holds few documents.
+Documents stand in random but fixed order. Of a few random offsets, the one whose
+words come closest to the target is used, which matters where a source holds few
+documents or a few very long ones.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def mix_plan(docs: DataFrame, seed: int = 17) -> DataFrame:
                                                     F.count("*").alias("rows")))
     targets = cut_lineage(source_targets(units.groupBy("source_key").agg(
         F.sum(F.col("size") * F.col("rows")).alias("source_size"))))
-    places = ranked(units, F.col("source_key"), F.floor(F.log2(F.col("size") + 1)), F.col("row_key"))
+    places = ranked(units, F.col("source_key"), F.col("row_key"))
     starts = places.groupBy("source_key").agg(F.min("rank").alias("start"))
     places = places.join(targets.join(starts, "source_key"), "source_key").withColumn("place", F.col("rank") - F.col("start"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
