@@ -43,74 +43,73 @@ def ranked(df: DataFrame, *order: Column) -> DataFrame:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
-    """(source_key, source_size, target) from ``sizes`` (source_key, source_size).
+    """``sizes`` (source_key, source_size and others) with a column ``target``.
 
     Sources in order of their key take the weights in turn and share all words by
     weight. A target above ``MOST_REPEATS`` times its source stops there, and what
     is left over is shared again among the others until no target is above.
     """
     turn = F.element_at(F.array(*map(F.lit, weights)), (F.col("rank") % len(weights) + 1).cast("int"))
-    plan = cut_lineage(ranked(sizes, F.col("source_key")).select(
-        "source_key", "source_size", turn.alias("weight"), (F.col("source_size") * MOST_REPEATS).alias("most")))
-    total = plan.agg(F.sum("source_size")).first()[0] or 0
-    share, capped = 0.0, -1
+    plan = cut_lineage(ranked(sizes, F.col("source_key")).withColumns(
+        {"weight": turn, "most": F.col("source_size") * MOST_REPEATS}))
+    total, share, capped = None, 0.0, -1
     while True:
         full = F.col("most") <= F.col("weight") * F.lit(share)
         row = plan.agg(F.sum(F.when(full, F.col("most"))), F.sum(F.when(~full, F.col("weight"))),
-                       F.count_if(full)).first()
+                       F.count_if(full), F.sum("source_size")).first()
+        total = row[3] or 0
         if row[2] == capped or not row[1]:
             break
         capped, share = row[2], (total - (row[0] or 0)) / row[1]
-    return plan.select("source_key", "source_size",
-                       F.least(F.col("weight") * F.lit(share), F.col("most").cast("double")).alias("target"))
+    target = F.least(F.col("weight") * F.lit(share), F.col("most").cast("double"))
+    return plan.withColumn("target", target).drop("weight", "most", "rank")
 
 
-def mix_plan(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """``docs`` as a struct ``doc``, with the size in words, source_size, target and
-    how many ``copies`` the mix takes of it.
+def keyed(docs: DataFrame) -> DataFrame:
+    """(doc, source_key, size, row_key) of documents with doc_id, source and text.
 
-    Needs the columns doc_id, source and text or, instead of text, size and
-    ``row_key`` (see ``keyed``). A null source is a source of its own, after the
-    others. Documents without words count 0 words. Rows alike in id, source and
-    text are taken equally often. The same rows give the same mix on every run.
+    A null source is a source of its own, after the others. Null texts count 0
+    words. The row key stands for id, source and text.
     """
-    rows = docs if "row_key" in docs.columns else keyed(docs)
-    source_key = F.struct(F.col("doc.source").isNull().alias("none"), F.coalesce("doc.source", F.lit("")).alias("name"))
-    units = cut_lineage(rows.groupBy("row_key").agg(F.first(source_key).alias("source_key"), F.first("size").alias("size"),
-                                                    F.count("*").alias("rows")))
-    targets = cut_lineage(source_targets(units.groupBy("source_key").agg(
-        F.sum(F.col("size") * F.col("rows")).alias("source_size"))))
-    places = ranked(units, F.col("source_key"), F.col("row_key"))
-    starts = places.groupBy("source_key").agg(F.min("rank").alias("start"))
-    places = places.join(targets.join(starts, "source_key"), "source_key").withColumn("place", F.col("rank") - F.col("start"))
+    source_key = F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"))
+    return docs.select(F.struct("*").alias("doc"), source_key.alias("source_key"), word_count("text").alias("size"),
+                       F.xxhash64("doc_id", "source", "text").alias("row_key"))
+
+
+def with_copies(rows: DataFrame, seed: int = 17) -> DataFrame:
+    """``rows`` (source_key, size, row_key and others) with the size and target of
+    their source and how many ``copies`` the mix takes. The same rows give the
+    same mix on every run."""
+    places = ranked(rows, F.col("source_key"), F.col("row_key"))
+    targets = cut_lineage(source_targets(places.groupBy("source_key").agg(
+        F.sum("size").alias("source_size"), F.min("rank").alias("start"))))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     random = F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    place = F.col("rank") - F.col("start")
 
     def copies(offset: Column) -> Column:
-        return F.floor((F.col("place") + 1) * rate + offset) - F.floor(F.col("place") * rate + offset)
-
-    offsets = [(random + F.lit(i / OFFSETS)) % 1.0 for i in range(OFFSETS)]
-    errors = [F.struct(F.abs(F.sum(copies(o) * F.col("size") * F.col("rows")) - F.first("target")).alias("error"),
-                       F.first(o).alias("offset")) for o in offsets]
-    best = places.groupBy("source_key").agg(F.array_min(F.array(*errors))["offset"].alias("offset"))
-    taken = places.join(best, "source_key").select("row_key", "source_size", "target", copies(F.col("offset")).alias("copies"))
-    return rows.join(taken, "row_key").drop("row_key")
+        return F.floor((place + 1) * rate + offset) - F.floor(place * rate + offset)
 
-
-def keyed(docs: DataFrame) -> DataFrame:
-    """(doc, size, row_key) of documents; the key stands for id, source and text."""
-    return docs.select(F.struct("*").alias("doc"), word_count("text").alias("size"),
-                       F.xxhash64("doc_id", F.coalesce("source", F.lit("\0")), "text").alias("row_key"))
+    offsets = F.transform(F.sequence(F.lit(0), F.lit(OFFSETS - 1)), lambda i: (random + i / OFFSETS) % 1.0)
+    taken = (places.join(targets, "source_key").select("source_key", "size", "target", F.posexplode(F.transform(offsets, copies)))
+             .groupBy("source_key", "pos").agg(F.sum(F.col("col") * F.col("size")).alias("words"), F.first("target").alias("target")))
+    best = taken.groupBy("source_key").agg(
+        F.min(F.struct(F.abs(F.col("words") - F.col("target")), "pos"))["pos"].alias("pos"))
+    return (places.join(targets.join(best, "source_key"), "source_key")
+            .withColumn("copies", copies(F.get(offsets, F.col("pos")))).drop("rank", "start", "pos"))
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
     """Per document its size, its source's size and target, and the words taken."""
-    narrow = cut_lineage(keyed(docs.select("doc_id", "source", "text")).withColumn("doc", F.col("doc").dropFields("text")))
-    return mix_plan(narrow).select("doc.doc_id", "size", "source_size", "target",
-                                   (F.col("copies") * F.col("size")).alias("taken"))
+    rows = keyed(docs.select("doc_id", "source", "text")).withColumn("doc_id", F.col("doc.doc_id")).drop("doc")
+    return with_copies(rows).select("doc_id", "size", "source_size", "target",
+                                    (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it."""
-    return (mix_plan(docs).where("copies > 0")
+    """The documents of the mix, each as often as the mix takes it. Rows alike in
+    id, source and text count as one in the plan and are taken equally often."""
+    rows = keyed(docs)
+    copies = with_copies(rows.select("source_key", "size", "row_key").dropDuplicates(["row_key"]))
+    return (rows.join(copies.where("copies > 0").select("row_key", "copies"), "row_key")
             .select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("doc.*"))
