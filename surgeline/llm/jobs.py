@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeline.llm import contamination, mixing, ngram_join, quality, secret_scan
+from surgeline.llm import contamination, embedding_dedup, mixing, ngram_join, quality, secret_scan, toxicity
 from surgeline.llm.labels import held_out
 from surgeline.session import job
 from surgeline.sources.tables import read_table
@@ -44,3 +44,19 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     return mixing.mix_report(read_table(spark, tables_dir, "documents"))
+
+
+@job
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled four fifths."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out())
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+@job
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return embedding_dedup.embedding_groups(read_table(spark, tables_dir, "embeddings"))
