@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeline.llm import contamination, embedding_dedup, mixing, ngram_join, quality, secret_scan, toxicity
+from surgeline.llm import (
+    contamination, embedding_dedup, lm_scoring, mixing, ngram_join, page_text, quality, secret_scan, toxicity,
+)
 from surgeline.llm.labels import held_out
 from surgeline.session import job
 from surgeline.sources.tables import read_table
@@ -60,3 +62,18 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.9."""
     return embedding_dedup.embedding_groups(read_table(spark, tables_dir, "embeddings"))
+
+
+@job
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, learned from four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    apart = held_out(fold=1)
+    scored = lm_scoring.score_texts(docs, docs.where(~apart))
+    return scored.select("doc_id", apart.alias("held_out"), *scored.columns[1:])
+
+
+@job
+def main_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return page_text.page_texts(read_table(spark, tables_dir, "pages"))

@@ -26,11 +26,13 @@ from surgeline.llm.words import WordBlock, word_blocks
 
 #: Letters, digits and multi-byte characters have classes; other bytes are gaps.
 CLASSES = 64
-DECAY = 0.6
+#: The class that marks where a word starts.
+START = 63
+DECAY = 0.5
 REACH = 5
 STEPS = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
 LONGEST = 32
-LANDMARKS = 200
+LANDMARKS = 600
 
 
 def _classes() -> np.ndarray:
@@ -38,7 +40,7 @@ def _classes() -> np.ndarray:
     table[97:123] = np.arange(1, 27)
     table[65:91] = np.arange(1, 27)
     table[48:58] = 27
-    table[128:] = 28 + np.arange(128) % 36
+    table[128:] = 28 + np.arange(128) % 35
     return table
 
 
@@ -68,10 +70,11 @@ class Strings:
 
     def __init__(self, data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> None:
         size = stop - start
-        self.first = np.cumsum(size + REACH) - size - REACH
+        self.first = np.cumsum(size + REACH + 1) - size - REACH - 1
         places = np.repeat(start - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
-        self.codes = np.zeros(int((size + REACH).sum()) + REACH, np.int32)
-        self.codes[np.repeat(self.first - np.cumsum(size) + size, size) + np.arange(int(size.sum()))] = CLASS[data[places]]
+        self.codes = np.zeros(int((size + REACH + 1).sum()) + REACH, np.int32)
+        self.codes[self.first] = START
+        self.codes[np.repeat(self.first + 1 - np.cumsum(size) + size, size) + np.arange(int(size.sum()))] = CLASS[data[places]]
         self.n = len(size)
         ones = np.ones(CLASSES ** 3, np.float32).reshape(CLASSES, CLASSES, CLASSES)
         ones[0], ones[:, 0], ones[:, :, 0] = 0, 0, 0
@@ -175,7 +178,7 @@ def _pick(strings: Strings, words: np.ndarray, rows: np.ndarray) -> Strings:
     return Strings(np.frombuffer(b"".join(words[i] for i in rows), np.uint8), stops - sizes, stops)
 
 
-def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
+def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-4) -> tuple[np.ndarray, float]:
     """A linear support vector machine with squared hinge loss, by Newton steps."""
     x = np.column_stack([x, np.ones(len(x))])
     w = np.zeros(x.shape[1])
@@ -200,7 +203,7 @@ def _cut(top: np.ndarray, labels: np.ndarray) -> float:
     return float(np.mean([(ends[i] + ends[min(i + 1, len(ends) - 1)]) / 2 for i in (at[0], at[-1])]))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500, rounds: int = 3,
+def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, rounds: int = 3,
                    seed: int = 11) -> tuple[np.ndarray, float, float] | None:
     """Fit the machine on at most ``2 * per_class`` labelled documents; None if
     they are not of both classes."""
