@@ -54,10 +54,11 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compared(least: float):
     """Links inside pieces of buckets: how many each vector has there, and the
     smallest vector it is connected with."""
-    def links(table: int, ids: np.ndarray, side: np.ndarray, v: np.ndarray) -> pa.RecordBatch | None:
+    def links(piece: tuple, ids: np.ndarray, side: np.ndarray, v: np.ndarray) -> pa.RecordBatch | None:
         near = v @ v.T >= least
         near &= ids[:, None] != ids[None, :]
-        if side.any():
+        table, _, one, two = piece
+        if one != two:
             near &= side[:, None] != side[None, :]
         a, b = np.nonzero(near)
         if not len(a):
@@ -88,7 +89,7 @@ def _compared(least: float):
             for end in ends:
                 key = tuple(keys[start].tolist())
                 if group is not None and key != group:
-                    found = links(group[0], *(np.concatenate(x) for x in zip(*held)))
+                    found = links(group, *(np.concatenate(x) for x in zip(*held)))
                     if found is not None:
                         yield found
                     held = []
@@ -97,7 +98,7 @@ def _compared(least: float):
                 held.append((ids[start:end], side[start:end], part.flatten().to_numpy().reshape(int(end - start), -1)))
                 start = end
         if held:
-            found = links(group[0], *(np.concatenate(x) for x in zip(*held)))
+            found = links(group, *(np.concatenate(x) for x in zip(*held)))
             if found is not None:
                 yield found
     return run

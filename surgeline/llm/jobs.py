@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline.llm import (
-    contamination, embedding_dedup, lm_scoring, mixing, ngram_join, page_text, quality, secret_scan, toxicity,
+    contamination, embedding_dedup, lm_scoring, mixing, ngram_join, page_text, quality, secret_scan, token_counts,
+    toxicity,
 )
 from surgeline.llm.labels import held_out
 from surgeline.session import job
@@ -77,3 +78,9 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page."""
     return page_text.page_texts(read_table(spark, tables_dir, "pages"))
+
+
+@job
+def token_counts_after_masking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document before and after its secrets are masked."""
+    return token_counts.count_edited(secret_scan.mask_edits(read_table(spark, tables_dir, "documents")))

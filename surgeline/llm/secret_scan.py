@@ -156,3 +156,17 @@ def without_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     if "n_chars" in fields:
         fields["n_chars"] = F.when(F.size("spans") > 0, F.length(masked)).otherwise(fields["n_chars"]).cast(docs.schema["n_chars"].dataType)
     return with_secrets(docs).select(*(v.alias(k) for k, v in fields.items()))
+
+
+def mask_edits(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """(doc_id, text, edits): the edits that would mask the secrets, as an array of
+    (start, stop, text). Secrets that overlap an earlier one are left to it."""
+    def add(done: Column, s: Column) -> Column:
+        apart = s["start"] >= done["at"]
+        edit = F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.lit(mask).alias("text"))
+        return F.struct(F.when(apart, s["stop"]).otherwise(done["at"]).alias("at"),
+                        F.when(apart, F.concat(done["edits"], F.array(edit))).otherwise(done["edits"]).alias("edits"))
+
+    none = F.array().cast("array<struct<start:int,stop:int,text:string>>")
+    edits = F.aggregate("spans", F.struct(F.lit(0).alias("at"), none.alias("edits")), add, lambda done: done["edits"])
+    return with_secrets(docs.select("doc_id", "text")).select("doc.doc_id", "doc.text", edits.alias("edits"))
