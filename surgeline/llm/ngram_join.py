@@ -63,10 +63,10 @@ def ngram_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     sampled = docs.mapInArrow(_sampled_elements(words, percent), "element long, brief long")
     lone = (sampled.groupBy("element").agg(F.min("brief").alias("brief"), F.max("brief").alias("other"))
             .where("brief = other").groupBy("brief").agg(F.count("*").alias("lone")))
-    near = (sets.join(lone, "brief", "left")
-            .where(F.coalesce("lone", F.lit(0)) <= _allowed(percent)).select("node", "set_id"))
+    near = cut_lineage(sets.join(lone, "brief", "left")
+                       .where(F.coalesce("lone", F.lit(0)) <= _allowed(percent)).select("node", "set_id"))
     same_texts = profile.join(near, "set_id").select("doc_id", F.col("node").alias("keep"))
-    edges = _near_links(docs, cut_lineage(near), words, percent)
+    edges = _near_links(docs, near, words, percent)
 
     shared_ids = same_texts.where("doc_id <> keep").join(
         profile.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1"), "doc_id", "left_semi")
