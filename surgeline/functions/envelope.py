@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surgeline import schemas
 
@@ -24,9 +25,12 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parsed_envelope(value: Column) -> Column:
-    """The envelope struct parsed with the declared schema (all leaves text)."""
-    return F.from_json(value_text(value), schemas.ENVELOPE)
+def parsed_envelopes(value: Column) -> Column:
+    """The value as an array of envelopes, parsed with the declared schema (all
+    leaves text). Read as the inside of an array, text after the object fails to
+    parse, and a second object makes a second element."""
+    return F.from_json(F.concat(F.lit("["), value_text(value), F.lit("]")), T.ArrayType(schemas.ENVELOPE),
+                       {"allowSingleQuotes": "false"})
 
 
 def status(value: Column, envelope: Column) -> Column:

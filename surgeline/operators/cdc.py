@@ -28,16 +28,9 @@ def per_position(raw: DataFrame, transform) -> DataFrame:
     """Apply a row-wise ``transform`` that keeps ``partition`` and ``offset`` and
     keep one row per topic position.
 
-    Copies at one position are identical, so the order does not change the
-    result, only the cost.  A batch read in many splits is transformed
-    first, so the de-duplication shuffle carries narrow decoded rows instead
-    of the JSON text.  A batch read in fewer splits than the session has
-    cores is de-duplicated first: that shuffle is then also what spreads
-    the decoding over every core.
+    Copies at one position are identical, so the transform comes first and the
+    de-duplication shuffle carries its narrow rows instead of the JSON text.
     """
-    spark = raw.sparkSession
-    if raw.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return transform(distinct_positions(raw))
     return distinct_positions(transform(raw))
 
 
@@ -51,7 +44,9 @@ def decode_envelope(raw: DataFrame) -> DataFrame:
     of the change in the source database and ``commit_ms`` its commit time
     there, in epoch milliseconds.
     """
-    parsed = raw.withColumn("_env", env.parsed_envelope(F.col("value")))
+    # Exploding an array of one keeps later filters above the parse, which so runs once.
+    parsed = (raw.withColumn("_all", F.explode(F.array(env.parsed_envelopes(F.col("value")))))
+              .withColumn("_env", F.when(F.size("_all") == 1, F.col("_all")[0])))
     payload = F.col("_env.payload")
     ok = env.status(F.col("value"), F.col("_env")) == env.OK
     row = F.when(payload["after"].isNotNull(), payload["after"]).otherwise(payload["before"])
@@ -90,11 +85,6 @@ def order_fields(decoded: DataFrame, time_col: str = "timestamp") -> DataFrame:
                           F.col(time_col).alias("proc_time"))
 
 
-def order_inserts(raw: DataFrame) -> DataFrame:
-    """Creates only, typed, from the raw topic (positions already distinct)."""
-    return order_fields(filter_ops(decode_envelope(raw), ("c",)))
-
-
 def inspect_changes(raw: DataFrame) -> DataFrame:
     """Per message: status 'tombstone', 'corrupt', 'delete' (op d) or 'ok';
     op, order_id and quantity for ok and delete rows, NULL otherwise."""
@@ -112,13 +102,6 @@ def status_counts(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("status", "op").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
-def count_records(df: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Record counts, overall or per group (bad messages included)."""
-    if by:
-        return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_records"))
-    return df.agg(F.count(F.lit(1)).alias("n_records"))
-
-
 def capture_latency(decoded: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per hour of message time: readable messages with a source commit time,
     and the median, 99th percentile and maximum of the delay from the

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline.functions import stattests as st
+from surgeline.session import cut_lineage
 
 COLUMNS = ("avg_quantity", "hour_of_day")
 KS_THRESHOLD = 0.05
@@ -65,8 +66,7 @@ def cumulative(vc: DataFrame, blocks: int | None = None) -> DataFrame:
     next larger value ``next_value`` (NULL for the largest)."""
     spark = vc.sparkSession
     p = blocks or max(1, spark.sparkContext.defaultParallelism)
-    ranged = (vc.repartitionByRange(p, "value").withColumn("_blk", F.spark_partition_id())
-              .checkpoint())
+    ranged = cut_lineage(vc.repartitionByRange(p, "value").withColumn("_blk", F.spark_partition_id()))
     per_block = sorted((r["_blk"], r["b"], r["c"], r["lo"]) for r in ranged.groupBy("_blk").agg(
         F.sum("n_b").alias("b"), F.sum("n_c").alias("c"), F.min("value").alias("lo")).collect())
     offsets, run_b, run_c = [], 0, 0
@@ -210,7 +210,7 @@ def column_drift(baseline: DataFrame, current: DataFrame, column: str, method: s
     """Run one drift test on a column: the one ``choose_method`` picks, or
     ``method`` when given ('ks', 'wasserstein', 'chisquare', 'z',
     'jensenshannon')."""
-    vc = value_counts(baseline, current, column).checkpoint()
+    vc = cut_lineage(value_counts(baseline, current, column))
     t = totals(vc)
     method = choose_method(t) if method == "auto" else method
     if method == "ks":

@@ -42,20 +42,20 @@ def test_size(n: int, test_fraction: float = 0.2) -> int:
 
 
 def split_flags(df: DataFrame, keys: list[str], test_fraction: float = 0.2, seed: int = 42,
-                rows_per_bucket: int = 50_000, n: int | None = None) -> DataFrame:
+                bucket_bits: int = 16, n: int | None = None) -> DataFrame:
     """Add ``is_test``: exactly ``ceil(test_fraction * n)`` rows, chosen by a
     seeded hash of the key, so the choice depends on the key and the seed
     only, never on partitioning or cluster size.
 
-    Rows are ordered by (hash bucket, hash, key).  Bucket counts locate the
-    bucket holding the cut; only that one bucket is ranked exactly.  ``n``
+    Rows are ordered by (hash, key), and the leading ``bucket_bits`` bits of the
+    hash are their bucket, so the order is the same for any number of buckets.
+    Bucket counts locate the cut; only that one bucket is ranked exactly.  ``n``
     is the row count when the caller knows it already.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
     n = df.count() if n is None else n
     k = test_size(n, test_fraction)
-    buckets = max(1024, min(1 << 20, n // rows_per_bucket + 1))
-    hashed = df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    hashed = df.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 64 - bucket_bits))
     if k <= 0:
         return hashed.withColumn("is_test", F.lit(False)).drop("_h", "_b")
     counts = sorted((r["_b"], r["count"]) for r in hashed.groupBy("_b").count().collect())

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline.functions import envelope as env
+from surgeline.session import cut_lineage
 
 
 def tumble(time_col: str | Column, size: str = "10 seconds") -> Column:
@@ -20,13 +21,6 @@ def tumble(time_col: str | Column, size: str = "10 seconds") -> Column:
     return F.window(time_col, size)
 
 
-def with_proc_time(df: DataFrame, clock: str | Column | None = None, name: str = "proc_time") -> DataFrame:
-    """Stamp rows with a processing time: the given clock column, or the
-    query's current time (one value per micro-batch in a stream)."""
-    value = F.current_timestamp() if clock is None else (F.col(clock) if isinstance(clock, str) else clock)
-    return df.withColumn(name, value)
-
-
 def window_partials(orders: DataFrame, time_col: str = "proc_time", size: str = "10 seconds") -> DataFrame:
     """Sum and count of non-NULL quantity per product and window.
 
@@ -76,8 +70,8 @@ def heavy_hitters(inserts: DataFrame, k: int = 10) -> DataFrame:
     global top-k over those rows (``TakeOrderedAndProject``), and the share's
     denominator is one scalar aggregate over the same counts.
     """
-    counts = (inserts.where(F.col("product_id").isNotNull())
-              .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_orders"))).checkpoint()
+    counts = cut_lineage(inserts.where(F.col("product_id").isNotNull())
+                         .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_orders")))
     total = counts.agg(F.sum("n_orders")).first()[0] or 0
     top = counts.orderBy(F.desc("n_orders"), F.asc("product_id")).limit(k)
     w = Window.orderBy(F.desc("n_orders"), F.asc("product_id"))

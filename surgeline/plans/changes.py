@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from surgeline import session
 from surgeline.operators import cdc, windows
-from surgeline.session import job
+from surgeline.session import cut_lineage, job
 from surgeline.sources import changes as topic
 from surgeline.sources import tables
 from surgeline.sources.sinks import KeyedTable
@@ -174,7 +174,7 @@ def snapshot_change_events(spark: SparkSession, tables_dir: str, sink_path: str
     first = snaps.agg(F.min("_loaded_at")).first()[0]
     old = snaps.where(F.col("_loaded_at") == F.lit(first)).dropDuplicates(["order_id", "_loaded_at"])
     new = tables.read_table(spark, tables_dir, "shop_orders")
-    events = cdc.to_change_events(new, old).checkpoint()
+    events = cut_lineage(cdc.to_change_events(new, old))
     path = sink_path or session.scratch_path(spark, "snapshot_change_events")
     cdc.change_event_envelopes(events).write.mode("errorifexists").parquet(path)
     return events

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from surgeline import session
 from surgeline.operators import drift
 from surgeline.plans import model
-from surgeline.session import job
+from surgeline.session import cut_lineage, job
 from surgeline.sources import tables
 
 log = logging.getLogger(__name__)
@@ -116,7 +116,7 @@ def drift_monitoring_report(spark: SparkSession, tables_dir: str, report_path: s
     dataset, and save per-column results and histograms as report tables.
     Stops without a report, returning no rows, when there are no statistics."""
     baseline = tables.read_table(spark, tables_dir, "drift_baseline")
-    current = model.demand_features(spark, tables_dir).select("avg_quantity", "hour_of_day").checkpoint()
+    current = cut_lineage(model.demand_features(spark, tables_dir).select("avg_quantity", "hour_of_day"))
     if current.isEmpty():
         log.warning("no statistics rows yet; no drift report written")
         return spark.createDataFrame([], COLUMN_SCHEMA + ", dataset_drift boolean")
@@ -136,7 +136,7 @@ def drift_by_period(spark: SparkSession, tables_dir: str,
                     current_range: tuple[dt.datetime, dt.datetime] = (dt.datetime(2024, 5, 15, tzinfo=UTC),
                                                                      dt.datetime(2024, 5, 29, tzinfo=UTC))) -> DataFrame:
     """Statistics of one period against another, per column."""
-    stats = model.demand_features(spark, tables_dir).select("window_start", "avg_quantity", "hour_of_day").checkpoint()
+    stats = cut_lineage(model.demand_features(spark, tables_dir).select("window_start", "avg_quantity", "hour_of_day"))
 
     def period(bounds):
         lo, hi = bounds

@@ -19,7 +19,7 @@ from surgeline import session
 from surgeline.operators import model as m
 from surgeline.operators import runs
 from surgeline.plans import changes
-from surgeline.session import job
+from surgeline.session import cut_lineage, job
 from surgeline.sources import tables
 
 EXPERIMENT = "demand_pricing_model"
@@ -44,7 +44,8 @@ def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def demand_split(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    flagged = m.split_flags(training_frame(spark, tables_dir), STATS_KEY, test_fraction, seed)
+    keys = cut_lineage(training_frame(spark, tables_dir).select(*STATS_KEY))
+    flagged = m.split_flags(keys, STATS_KEY, test_fraction, seed)
     return flagged.select(*STATS_KEY, "is_test")
 
 
@@ -62,11 +63,11 @@ def train_and_log(spark: SparkSession, labeled: DataFrame, store: runs.RunStore,
     """Split, fit, evaluate and record one run.  Returns None, training
     nothing, when there are no labeled rows.  The run turns FINISHED only
     after its model is saved."""
-    labeled = labeled.checkpoint()
+    labeled = cut_lineage(labeled)
     n = labeled.count()
     if n == 0:
         return None
-    flagged = m.split_flags(labeled, STATS_KEY, test_fraction, seed, n=n).checkpoint()
+    flagged = cut_lineage(m.split_flags(labeled, STATS_KEY, test_fraction, seed, n=n))
     train = flagged.where(~F.col("is_test"))
     test = flagged.where(F.col("is_test"))
     run = store.start_run(EXPERIMENT, "gbt_demand_predictor", {"n_estimators": n_estimators, "max_depth": max_depth})

@@ -6,6 +6,7 @@ paths are given."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surgeline import session
 from surgeline.plans import features as feature_jobs
@@ -22,15 +23,25 @@ STATS_COLUMNS = jobs.STATS_COLUMNS
 def product_window_stats_stream(spark: SparkSession, tables_dir: str, stats_path: str | None = None,
                                 checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuous statistics job run over the landed topic until it is drained.
-    Creates without a product go to a set-aside table; corrupt messages and
-    tombstones are counted in the query's observed metrics."""
+    Messages that the statistics cannot use are set aside beside the log."""
     run = jobs.run_product_stats(spark, topic.landed_topic(tables_dir),
                                  stats_path or session.scratch_path(spark, "product_stats"), checkpoint,
-                                 max_files_per_trigger=max_files_per_trigger,
-                                 set_aside_path=session.scratch_path(spark, "creates_without_product"))
+                                 max_files_per_trigger=max_files_per_trigger)
     return run.table.read().select(*STATS_COLUMNS)
 
 
+@job
+def product_window_stats_stream_quality(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
+                                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """How many messages of the topic the statistics job could not use: corrupt
+    ones, tombstones and creates without a product. Always three rows."""
+    run = jobs.run_product_stats(spark, topic.landed_topic(tables_dir), session.scratch_path(spark, "product_stats"),
+                                 checkpoint, max_files_per_trigger=max_files_per_trigger)
+    counts = jobs.message_issues(spark, run.path).groupBy("issue").agg(F.sum("n_messages").alias("n_messages"))
+    issues = spark.createDataFrame([(i,) for i in jobs.ISSUES], "issue string")
+    return issues.join(counts, "issue", "left").select("issue", F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages"))
+
+
 @job
 def product_window_stats_proctime(spark: SparkSession, tables_dir: str, stats_path: str | None = None) -> DataFrame:
     """The statistics windowed on arrival time, as the original job ran."""

@@ -9,11 +9,13 @@ writes a whole snapshot as a new version and switches a pointer to it.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from surgeline import fs, session
 
@@ -35,16 +37,20 @@ class KeyedTable:
                  partition_by: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.marker = f"{self.path}.keyed.json"  # beside the table, which an overwrite may empty
         self.keys = list(keys)
         self.partition_by = list(partition_by or [])
 
     def exists(self) -> bool:
-        return fs.exists(self.spark, self.path + "/_KEYED_TABLE")
+        return fs.exists(self.spark, self.marker)
 
     def read(self) -> DataFrame | None:
+        """The table, or None before its first batch. The marker holds the schema,
+        so a table whose batches were all empty can be read too."""
         if not self.exists():
             return None
-        return self.spark.read.parquet(self.path)
+        marker = json.loads(fs.read_text(self.spark, self.marker))
+        return self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(self.path)
 
     def check_unique(self, updates: DataFrame) -> None:
         dup = updates.groupBy(*self.keys).count().where(F.col("count") > 1).limit(1).collect()
@@ -60,46 +66,41 @@ class KeyedTable:
         when its ``newer_than`` columns are strictly greater.  Rows with other
         keys stay.  Applying the same batch twice leaves the same table.
 
-        The batch is computed once into a staging folder; the key check, the
-        merge and a retried write all read that copy.  A batch whose keys are
-        unique by construction (``check_unique=False``) going into a new
-        table is written directly.
+        The batch is computed once into a staging folder and merged with the
+        stored rows there. Only the last step, which writes the merged rows into
+        the table, is repeated after a failure; if it never succeeds, the merged
+        copy stays and the error names it. A batch whose keys are unique by
+        construction (``check_unique=False``) going into a new table is written
+        directly.
         """
-        spark = self.spark
-        if not check_unique and not self.exists():
-            self._first_load(updates, retries)
-            return
-        staging = session.scratch_path(spark, "staging")
-        updates.write.mode("overwrite").parquet(f"{staging}/batch")
-        batch = spark.read.parquet(f"{staging}/batch")
-        try:
+        if not self.exists():
             if check_unique:
-                self.check_unique(batch)
-            last_error = None
-            for attempt in range(max(1, retries)):
-                try:
-                    self._merge_once(batch, newer_than, f"{staging}/merged-{attempt}")
-                    return
-                except Exception as exc:
-                    last_error = exc
-                    time.sleep(min(2 ** attempt, 10))
-            raise last_error
-        finally:
-            fs.delete_own(spark, staging)
-
-    def _first_load(self, rows: DataFrame, retries: int) -> None:
-        """Write the first batch of a new table directly: nothing is read from
-        the target, so no staging copy is needed."""
-        last_error = None
+                self.check_unique(updates)
+            self._write(updates, retries, "the batch")
+            marker = {"keys": self.keys, "schema": updates.schema.jsonValue()}
+            fs.write_text(self.spark, self.marker, json.dumps(marker))
+            return
+        staging = session.scratch_path(self.spark, "staging")
+        updates.write.parquet(f"{staging}/batch")
+        batch = self.spark.read.schema(updates.schema).parquet(f"{staging}/batch")
+        if check_unique:
+            self.check_unique(batch)
+        merged = self._merged(batch, newer_than)
+        merged.write.parquet(f"{staging}/merged")
+        self._write(self.spark.read.schema(merged.schema).parquet(f"{staging}/merged"), retries, f"{staging}/merged")
+        fs.delete_own(self.spark, staging)
+
+    def _write(self, rows: DataFrame, retries: int, source: str) -> None:
+        """Write rows over the partitions they fall in; they must not be read from
+        the table itself."""
         for attempt in range(max(1, retries)):
             try:
                 self._writer(rows).parquet(self.path)
-                fs.write_text(self.spark, self.path + "/_KEYED_TABLE", ",".join(self.keys))
                 return
             except Exception as exc:
-                last_error = exc
+                if attempt + 1 >= retries:
+                    raise RuntimeError(f"writing {self.path} failed; its rows are in {source}") from exc
                 time.sleep(min(2 ** attempt, 10))
-        raise last_error
 
     def _writer(self, df: DataFrame):
         if self.partition_by:
@@ -107,36 +108,21 @@ class KeyedTable:
                     .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by))
         return df.write.mode("overwrite")
 
-    def _merge_once(self, batch: DataFrame, newer_than: list[str] | None, staging: str) -> None:
-        spark = self.spark
+    def _merged(self, batch: DataFrame, newer_than: list[str] | None) -> DataFrame:
+        """The stored rows of all partitions that the batch touches, with the batch."""
         old = self.read()
-        if old is None:
-            self._writer(batch).parquet(self.path)
-            fs.write_text(spark, self.path + "/_KEYED_TABLE", ",".join(self.keys))
-            return
-        if self.partition_by:
-            touched = [r.asDict() for r in batch.select(*self.partition_by).distinct().collect()]
-            cond = F.lit(False)
-            for values in touched:
-                one = F.lit(True)
-                for col, value in values.items():
-                    one = one & (F.col(col).eqNullSafe(F.lit(value)))
-                cond = cond | one
-            old = old.where(cond)
-        batch = batch.select(*old.columns)
-        if newer_than:
-            cols = old.columns
-            both = (old.withColumn("_keep_old", F.lit(1))
-                    .unionByName(batch.withColumn("_keep_old", F.lit(0))))
-            order = F.struct(*[F.col(c) for c in newer_than], F.col("_keep_old"))
-            merged = (both.groupBy(*self.keys)
-                      .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
-                      .select("_row.*"))
-        else:
-            merged = old.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(staging)
-        self._writer(spark.read.parquet(staging)).parquet(self.path)
-        fs.write_text(spark, self.path + "/_KEYED_TABLE", ",".join(self.keys))
+        for column in self.partition_by:
+            touched = [r[0] for r in batch.select(column).distinct().collect()]
+            known = F.col(column).isin([v for v in touched if v is not None])
+            old = old.where(known | F.col(column).isNull() if None in touched else known)
+        cols = old.columns
+        batch = batch.select(*cols)
+        if not newer_than:
+            return old.join(batch.select(*self.keys), self.keys, "left_anti").select(*cols).unionByName(batch)
+        both = old.withColumn("_keep_old", F.lit(1)).unionByName(batch.withColumn("_keep_old", F.lit(0)))
+        order = F.struct(*[F.col(c) for c in newer_than], F.col("_keep_old"))
+        return (both.groupBy(*self.keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
+                .select("_row.*"))
 
 
 def materialize(df: DataFrame, path: str, view: str | None = None) -> DataFrame:

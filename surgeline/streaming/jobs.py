@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from surgeline.functions import envelope as env
 from surgeline.operators import cdc, features, model as m, windows
+from surgeline.session import cut_lineage
 from surgeline.sources import changes as topic
 from surgeline.sources.sinks import KeyedTable
 from surgeline.streaming import runner
@@ -32,102 +33,102 @@ class StreamRun:
     query: StreamingQuery
     table: KeyedTable | None = None
     path: str | None = None
-    quality: dict[str, int] | None = None
-    set_aside: StreamingQuery | None = None
 
 
-def distinct_stream_positions(raw: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Drop repeated topic positions from a stream.
-
-    Without ``horizon`` every position seen is remembered, which is exact for
-    any arrival order.  With a horizon such as ``'1 day'`` positions are
-    remembered for that long after the newest message time, which bounds
-    the state; a copy landing later than that, and any message older than
-    the horizon, is dropped.
-    """
-    if horizon is None:
-        return cdc.distinct_positions(raw)
-    return raw.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(cdc.POSITION)
-
-
-def _quality(decoded: DataFrame) -> DataFrame:
-    """Attach per-batch counts of messages the statistics cannot use."""
-    return decoded.observe(
-        "message_quality",
-        F.count_if(F.col("status") == env.CORRUPT).alias("corrupt"),
-        F.count_if(F.col("status") == env.TOMBSTONE).alias("tombstones"),
-        F.count_if((F.col("status") == env.OK) & (F.col("op") == "c") & F.col("product_id").isNull())
-        .alias("creates_without_product"))
+ISSUES = ("corrupt", "tombstone", "create_without_product")
 
 
 def stats_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, STATS_KEYS, partition_by=["window_date"])
 
 
-def _stats_partials(spark: SparkSession, source: topic.ChangeSource, clock: str, watermark: str | None,
-                    max_files_per_trigger: int | None, dedup_horizon: str | None = None) -> DataFrame:
-    raw = distinct_stream_positions(topic.read_changes(spark, source, "earliest", max_files_per_trigger),
-                                    dedup_horizon)
-    decoded = _quality(cdc.decode_envelope(raw))
-    inserts = cdc.order_fields(cdc.filter_ops(decoded, ("c",)))
-    if clock == "processing":
-        inserts = inserts.withColumn("proc_time", F.current_timestamp())
-    if watermark:
-        inserts = inserts.withWatermark("proc_time", watermark)
-    return windows.window_partials(inserts, "proc_time", "10 seconds")
+def _statistics_from_log(spark: SparkSession, log_path: str, clock: str, integer_avg: bool, use):
+    """A batch function that keeps statistics without state in the stream.
+
+    Every batch decodes its messages once and writes what it holds under its
+    batch id: creates, by hour, to ``log_path``/creates, and messages that the
+    statistics cannot use to ``log_path``/issues. The windows that the batch
+    touches are then computed anew from the log, with one row per topic position,
+    and handed to ``use``. A replayed batch overwrites its own folders.
+    """
+    creates_schema = ("partition int, offset bigint, product_id bigint, quantity int, proc_time timestamp, "
+                      "batch bigint, hour timestamp")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        decoded = cut_lineage(cdc.per_position(batch, cdc.decode_envelope))
+        no_product = (F.col("status") == env.OK) & (F.col("op") == "c") & F.col("product_id").isNull()
+        issue = F.when(F.col("status") != env.OK, F.col("status")).when(no_product, ISSUES[2])
+        (decoded.withColumn("issue", issue).where("issue is not null").select("partition", "offset", "issue", "order_id")
+         .write.mode("overwrite").parquet(f"{log_path}/issues/batch={batch_id}"))
+        time = F.col("timestamp") if clock == "message" else F.current_timestamp()
+        creates = cdc.filter_ops(decoded, ("c",)).where("product_id is not null").select(
+            "partition", "offset", "product_id", "quantity", time.alias("proc_time"))
+        (creates.withColumn("hour", F.date_trunc("hour", "proc_time")).write.mode("overwrite").partitionBy("hour")
+         .option("partitionOverwriteMode", "static").parquet(f"{log_path}/creates/batch={batch_id}"))
+        log = spark.read.schema(creates_schema).parquet(f"{log_path}/creates")
+        mine = log.where(F.col("batch") == batch_id)
+        hours = [r.hour for r in mine.select("hour").distinct().collect()]
+        window = F.window("proc_time", "10 seconds").start.alias("start")
+        touched = mine.select("product_id", window).distinct()
+        rows = (log.where(F.col("hour").isin(hours)).select("*", window).join(touched, ["product_id", "start"], "left_semi")
+                .groupBy("partition", "offset").agg(F.min(F.struct("batch", "proc_time", "product_id", "quantity")).alias("r"))
+                .select("r.*"))
+        stats = windows.finish_stats(windows.window_partials(rows, "proc_time", "10 seconds"), integer_avg)
+        use(stats.withColumn("window_date", F.to_date("window_start")), batch_id)
+
+    return run
+
+
+def message_issues(spark: SparkSession, log_path: str) -> DataFrame:
+    """(batch, issue, n_messages): messages that the statistics could not use, each
+    counted in the first batch that delivered it."""
+    rows = spark.read.schema("partition int, offset bigint, issue string, batch bigint").parquet(f"{log_path}/issues")
+    return (rows.groupBy("partition", "offset", "issue").agg(F.min("batch").alias("batch"))
+            .groupBy("batch", "issue").agg(F.count("*").alias("n_messages")))
 
 
 def run_product_stats(spark: SparkSession, source: topic.ChangeSource, stats_path: str,
                       checkpoint: str | None = None, trigger: dict | None = None, clock: str = "message",
                       watermark: str | None = None, integer_avg: bool = True,
-                      max_files_per_trigger: int | None = None, dedup_horizon: str | None = None,
-                      set_aside_path: str | None = None) -> StreamRun:
+                      max_files_per_trigger: int | None = None, log_path: str | None = None) -> StreamRun:
     """Maintain per-product 10-second statistics from the change stream.
 
     ``clock='message'`` windows on the message timestamp; ``'processing'``
-    on the arrival time of each micro-batch, as the original job did.  With
-    ``watermark`` (a delay such as ``'10 minutes'``) state of finished
-    windows is dropped and messages behind the watermark are ignored;
-    without it every late message still updates its window.
-    ``dedup_horizon`` bounds the position de-duplication state (see
-    ``distinct_stream_positions``).  With ``set_aside_path`` a second query
-    upserts creates without a product into that table, keyed by topic
-    position, with its own checkpoint next to the main one.
+    on the arrival time of each micro-batch, as the original job did. The creates
+    seen so far are kept in the table at ``log_path``, which must stay with the
+    checkpoint, and every late message updates its window.
+
+    With ``watermark`` (a delay such as ``'10 minutes'``) windows and seen
+    positions live in the stream's state instead. Both are dropped once the
+    watermark has passed them, and messages behind it are ignored.
     """
     table = stats_table(spark, stats_path)
-    partials = _stats_partials(spark, source, clock, watermark, max_files_per_trigger, dedup_horizon)
     checkpoint = runner.checkpoint_for(spark, "product_stats", checkpoint)
+    raw = topic.read_changes(spark, source, "earliest", max_files_per_trigger)
+    if watermark:
+        distinct = raw.withWatermark("timestamp", watermark).dropDuplicates([*cdc.POSITION, "timestamp"])
+        inserts = cdc.order_fields(cdc.filter_ops(cdc.decode_envelope(distinct), ("c",)))
+        partials = windows.window_partials(inserts, "proc_time", "10 seconds")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        stats = windows.finish_stats(batch, integer_avg).withColumn("window_date", F.to_date("window_start"))
-        table.merge(stats, check_unique=False)
-
-    aside = KeyedTable(spark, set_aside_path, cdc.POSITION) if set_aside_path else None
-    set_aside = None
-    if aside is not None:
-        def put_aside(batch: DataFrame, batch_id: int) -> None:
-            rows = cdc.per_position(batch, lambda raw: windows.creates_without_product(
-                cdc.decode_envelope(raw)).select(*cdc.DECODED_COLUMNS))
-            if not rows.isEmpty():
-                aside.merge(rows, check_unique=False)
-
-        raw = topic.read_changes(spark, source, "earliest", max_files_per_trigger)
-        set_aside = runner.start(raw.writeStream.foreachBatch(put_aside), checkpoint + "-set-aside", trigger,
-                                 wait=False)
-    writer = partials.writeStream.outputMode("update").foreachBatch(upsert)
-    query = runner.start(writer, checkpoint, trigger)
-    if set_aside is not None and trigger is None:
-        set_aside.awaitTermination()
-    return StreamRun(query, table, quality=runner.observed(query, "message_quality"), set_aside=set_aside)
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            stats = windows.finish_stats(batch, integer_avg).withColumn("window_date", F.to_date("window_start"))
+            table.merge(stats, check_unique=False)
+
+        writer = partials.writeStream.outputMode("update").foreachBatch(upsert)
+        return StreamRun(runner.start(writer, checkpoint, trigger), table)
+    log_path = log_path or f"{checkpoint}-log"
+    writer = raw.writeStream.foreachBatch(_statistics_from_log(
+        spark, log_path, clock, integer_avg, lambda stats, batch_id: table.merge(stats, check_unique=False)))
+    return StreamRun(runner.start(writer, checkpoint, trigger), table, path=log_path)
 
 
 def run_change_dedup(spark: SparkSession, source: topic.ChangeSource, out_path: str,
                      checkpoint: str | None = None, trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None, horizon: str | None = None) -> StreamRun:
+                     max_files_per_trigger: int | None = None) -> StreamRun:
     """Append each topic position once to a Parquet table; the file sink's
     commit log and the de-duplication state live in the checkpoint."""
     raw = topic.read_changes(spark, source, "earliest", max_files_per_trigger)
-    writer = distinct_stream_positions(raw, horizon).writeStream.outputMode("append").format("parquet").option("path", out_path)
+    writer = cdc.distinct_positions(raw).writeStream.outputMode("append").format("parquet").option("path", out_path)
     query = runner.start(writer, runner.checkpoint_for(spark, "change_dedup", checkpoint), trigger)
     return StreamRun(query, path=out_path)
 
@@ -192,17 +193,18 @@ def run_live_price_signals(spark: SparkSession, source: topic.ChangeSource, mode
     caller before the stream starts), upserted by (product_id, window_start)."""
     stats = stats_table(spark, stats_path)
     signals = KeyedTable(spark, signals_path, STATS_KEYS, partition_by=["window_date"])
-    partials = _stats_partials(spark, source, "message", None, max_files_per_trigger)
+    checkpoint = runner.checkpoint_for(spark, "live_price_signals", checkpoint)
+    raw = topic.read_changes(spark, source, "earliest", max_files_per_trigger)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = windows.finish_stats(batch).withColumn("window_date", F.to_date("window_start")).checkpoint()
+    def upsert(rows: DataFrame, batch_id: int) -> None:
+        rows = cut_lineage(rows)
         stats.merge(rows, check_unique=False)
         scored = m.recommend_price(m.predict_demand(
             model, m.demand_features(rows.where(F.col("avg_quantity").isNotNull()))))
         signals.merge(scored.withColumn("window_date", F.to_date("window_start")), check_unique=False)
 
-    writer = partials.writeStream.outputMode("update").foreachBatch(upsert)
-    query = runner.start(writer, runner.checkpoint_for(spark, "live_price_signals", checkpoint), trigger)
+    writer = raw.writeStream.foreachBatch(_statistics_from_log(spark, f"{checkpoint}-log", "message", True, upsert))
+    query = runner.start(writer, checkpoint, trigger)
     return StreamRun(query, signals)
 
 

@@ -28,15 +28,3 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None
             query.awaitTermination()
         return query
     return writer.trigger(**trigger).start()
-
-
-def observed(query: StreamingQuery, name: str) -> dict[str, int]:
-    """Sum of one named observation over the query's recent micro-batches."""
-    totals: dict[str, int] = {}
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get(name)
-        if metrics is None:
-            continue
-        for key, value in metrics.asDict().items():
-            totals[key] = totals.get(key, 0) + int(value or 0)
-    return totals

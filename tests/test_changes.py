@@ -118,3 +118,12 @@ def test_change_event_envelopes_decode_back(spark, sf0001):
         "order_timestamp")
     assert events.count() > 0 and set(r.op for r in events.select("op").distinct().collect()) <= {"c", "u", "d"}
     assert decoded.exceptAll(events).count() == 0 and events.exceptAll(decoded).count() == 0
+
+
+def test_text_around_the_envelope_is_corrupt(spark):
+    from tests.messages import T0, envelope, frame, key, row
+    good = envelope("c", row(1, 2, 3))
+    # Deliberately malformed texts, made up for the test.
+    values = [good, good + b" trailing", good + b"," + good, good.replace(b'"', b"'"), b"[]", b"", b" " + good + b" ", b"[" + good + b"]"]
+    decoded = cdc.decode_envelope(frame(spark, [(0, i, T0, key(1), v) for i, v in enumerate(values)]))
+    assert [r.status for r in decoded.orderBy("offset").collect()] == ["ok"] + ["corrupt"] * 5 + ["ok", "corrupt"]

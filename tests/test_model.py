@@ -21,6 +21,9 @@ def test_split_is_exact_and_independent_of_partitioning(spark):
     assert a == b and len(a) == math.ceil(0.2 * 1001)
     c = {r.product_id for r in m.split_flags(df, ["product_id", "window_start"], seed=7).collect() if r.is_test}
     assert c != a
+    for bits in (4, 10):
+        split = m.split_flags(df, ["product_id", "window_start"], bucket_bits=bits).where("is_test")
+        assert {r.product_id for r in split.collect()} == a
 
 
 @pytest.fixture(scope="module")

@@ -81,26 +81,40 @@ def test_watermark_drops_messages_behind_it(spark):
     assert (T0.replace(tzinfo=None), 4.0) in got
 
 
-def test_dedup_with_horizon_keeps_in_order_positions(spark, sf0001):
-    raw = spark.read.parquet(f"{sf0001}/order_changes.parquet")
+def test_stats_stream_sets_aside_and_counts_bad_messages(spark):
+    from tests.messages import edge_case_topic, frame
     landing = session.scratch_path(spark, "test_landing")
-    _land(spark, raw, landing, 2)
-    out = session.scratch_path(spark, "test_dedup")
-    jobs.run_change_dedup(spark, ChangeSource(kind="files", path=landing), out, max_files_per_trigger=1,
-                          horizon="30 days")
-    got = spark.read.parquet(out)
-    assert got.count() == raw.dropDuplicates(["partition", "offset"]).count()
+    topic = edge_case_topic()
+    for rows in (topic[:8], topic[8:], topic[6:]):
+        frame(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+    run = jobs.run_product_stats(spark, ChangeSource(kind="files", path=landing),
+                                 session.scratch_path(spark, "test_stats"), max_files_per_trigger=1)
+    counts = jobs.message_issues(spark, run.path).groupBy("issue").agg(F.sum("n_messages").alias("n")).collect()
+    assert {r.issue: r.n for r in counts} == {"corrupt": 2, "tombstone": 1, "create_without_product": 1}
+    assert run.table.read().agg(F.count("*")).first()[0] == 3
 
 
-def test_stats_stream_sets_aside_and_counts_bad_messages(spark):
+def test_stats_stream_may_start_with_a_batch_without_creates(spark):
     from tests.messages import edge_case_topic, frame
     landing = session.scratch_path(spark, "test_landing")
-    frame(spark, edge_case_topic()).coalesce(1).write.parquet(landing)
-    aside = session.scratch_path(spark, "test_aside")
+    topic = edge_case_topic()
+    for rows in (topic[:1], topic[1:]):
+        frame(spark, rows).coalesce(1).write.mode("append").parquet(landing)
     run = jobs.run_product_stats(spark, ChangeSource(kind="files", path=landing),
-                                 session.scratch_path(spark, "test_stats"), set_aside_path=aside)
-    assert run.quality == {"corrupt": 2, "tombstones": 1, "creates_without_product": 1}
-    assert [r.order_id for r in spark.read.parquet(aside).collect()] == [8]
+                                 session.scratch_path(spark, "test_stats"), max_files_per_trigger=1)
+    assert run.table.read().count() == 3
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001):
+    from surgeline.plans import streams
+    folder = session.scratch_path(spark, "test_tables")
+    for name in ("order_changes", "feature_requests", "shop_orders", "order_snapshots"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(4).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streams.product_window_stats_stream, streams.change_dedup_stream, streams.order_state_from_changes,
+                streams.online_feature_lookup_stream, streams.product_window_stats_stream_quality):
+        got, want = job(spark, folder), job(spark, sf0001)
+        assert want.count() > 0
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_price_stream_equals_batch_scoring(spark, sf0001):
