@@ -33,6 +33,12 @@ from surgeline.session import cut_lineage
 
 #: Elements held by up to this many nodes are signatures by themselves.
 RARE = 8
+#: Sets from this scale on (2 ** (scale - 1) elements) are joined on a part of all
+#: elements, chosen by hash: three times what a set may lack, which at this size
+#: always holds a whole prefix.
+LARGE = 10
+#: Bits of the filter that spares most texts the join with the remaining nodes.
+FILTER_BITS = 1 << 24
 #: Prefix elements for each class of frequent elements.
 CLASS_SIZE = 3
 
@@ -89,15 +95,40 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
+def _scales(n: int, percent: int) -> range:
+    """The scales of n itself and of every set that a set of n elements may link with."""
+    return range(((percent * n + 99) // 100).bit_length(), (n * 100 // percent).bit_length() + 1)
+
+
+def _within(elements: np.ndarray, scale: int, percent: int) -> np.ndarray:
+    """Which elements sets of a scale are joined on."""
+    part = min(1.0, 3 * (100 - percent) / 100) if scale >= LARGE else 1.0
+    return elements <= np.uint64(int(part * ((1 << 64) - 1)) if part < 1 else (1 << 64) - 1)
+
+
+def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is in ``ids``, and a few others, by a bit filter of
+    bounded size. It spares the join that follows most of the texts."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    place, bit = F.floor(slot / 64), F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {FILTER_BITS}) % 64))")
+    bits = ids.select(place.alias("_place"), bit.alias("_bit")).groupBy("_place").agg(F.bit_or("_bit").alias("_bits"))
+    return (docs.withColumn("_place", place).join(F.broadcast(bits), "_place")
+            .where(F.col("_bits").bitwiseAND(bit) != 0).drop("_place", "_bits"))
+
+
 def _near_links(docs: DataFrame, near: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect the nodes in ``near`` (node, set_id)."""
-    texts = docs.join(near.withColumnRenamed("node", "doc_id"), "doc_id")
-    sets = cut_lineage(texts.mapInArrow(_element_sets(words), "node long, n long, elements array<long>"))
-    held = sets.select("node", "n", F.explode("elements").alias("element"))
+    near = near.withColumnRenamed("node", "doc_id")
+    texts = _probably_in(docs, near).join(near, "doc_id")
+    sets = cut_lineage(texts.mapInArrow(
+        _element_sets(words, percent), "node long, n long, elements array<long>, joined long, part long"))
+    # Elements are in unsigned order, so those to join on stand first.
+    held = sets.select("node", F.explode(F.slice("elements", F.lit(1), F.col("joined").cast("int"))).alias("element"))
     common = held.groupBy("element").agg(F.count("*").alias("nodes")).where("nodes > 1")
-    ordered = held.join(common, "element").groupBy("node", "n").agg(
+    ordered = held.join(common, "element").groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("nodes", "element"))).alias("common"))
-    ordered = ordered.select("node", "n", F.col("common.nodes").alias("nodes"), F.col("common.element").alias("elements"))
+    ordered = ordered.join(sets.select("node", "n", "joined", "part"), "node").select(
+        "node", "n", "joined", "part", F.col("common.nodes").alias("nodes"), F.col("common.element").alias("elements"))
     signed = cut_lineage(ordered.mapInArrow(
         _signatures(percent), "signature long, node long, n long, common long"))
 
@@ -186,17 +217,20 @@ def _columns(**arrays: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)) for a in arrays.values()], list(arrays))
 
 
-def _element_sets(words: int):
+def _element_sets(words: int, percent: int):
     """Sets of the texts whose set is the one named beside them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             want = batch.column("set_id").to_pylist()
             for row, s in shingle_sets(batch.column("text"), words):
                 if _set_id(s) == want[row]:
+                    joined = max(np.count_nonzero(_within(s, scale, percent)) for scale in _scales(len(s), percent))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("doc_id").slice(row, 1), pa.array([len(s)], pa.int64()),
-                         pa.ListArray.from_arrays(pa.array([0, len(s)], pa.int32()), pa.array(s.view(np.int64)))],
-                        ["node", "n", "elements"])
+                         pa.ListArray.from_arrays(pa.array([0, len(s)], pa.int32()), pa.array(s.view(np.int64))),
+                         pa.array([joined], pa.int64()),
+                         pa.array([np.count_nonzero(_within(s, LARGE, percent))], pa.int64())],
+                        ["node", "n", "elements", "joined", "part"])
     return run
 
 
@@ -208,31 +242,35 @@ def _signatures(percent: int):
             for row in range(batch.num_rows):
                 size = int(n[row])
                 e = np.asarray(elements[row].values).view(np.uint64)
-                s = prefix_signatures(size, np.asarray(held[row].values), e, percent)
+                joined, part = batch.column("joined")[row].as_py(), batch.column("part")[row].as_py()
+                s = prefix_signatures(size, part, np.asarray(held[row].values), e, percent)
                 if len(s):
                     yield _columns(signature=s, node=np.full(len(s), node[row]), n=np.full(len(s), size),
-                                   common=np.full(len(s), len(e)))
+                                   common=np.full(len(s), size - joined + len(e)))
     return run
 
 
-def prefix_signatures(n: int, held: np.ndarray, elements: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a set of n elements, of which ``elements`` also occur in
-    other sets; ``held`` says in how many, in ascending order.
+def prefix_signatures(n: int, part: int, held: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Signatures of a set of n elements.
 
-    The number of classes depends on the scale of n. A set whose linked sets may
-    be of the next scale signs for both scales.
+    ``part`` of them are among those that large sets are joined on. ``common`` has the
+    elements that other sets hold too, and ``held`` in how many, in ascending order. The elements
+    joined on and the number of classes depend on the scale of n. A set whose
+    linked sets may be of another scale signs for both.
     """
-    need = allowed(n, percent) + 1 - (n - len(elements))
-    if need <= 0:
-        return elements[:0]
-    rare = int(np.searchsorted(held, RARE, "right"))
-    singles = elements[:min(rare, need)]
-    need -= len(singles)
-    if need <= 0:
-        return singles
-    frequent, found = elements[rare:], [singles]
-    least, most = (percent * n + 99) // 100, n * 100 // percent
-    for scale in range(least.bit_length(), most.bit_length() + 1):
+    found = [common[:0]]
+    for scale in _scales(n, percent):
+        mine = _within(common, scale, percent)
+        elements, nodes = common[mine], held[mine]
+        need = allowed(n, percent) + 1 - ((part if scale >= LARGE else n) - len(elements))
+        if need <= 0:
+            continue
+        rare = int(np.searchsorted(nodes, RARE, "right"))
+        found.append(elements[:min(rare, need)])
+        need -= min(rare, need)
+        if need <= 0:
+            continue
+        frequent = elements[rare:]
         classes = max(1, allowed(1 << (scale - 1), percent) // CLASS_SIZE)
         of = mix(frequent) % np.uint64(classes)
         counts = np.ones(len(of), np.int64)
