@@ -188,6 +188,24 @@ def latest_states(decoded: DataFrame) -> DataFrame:
             .select("order_id", "_s.*"))
 
 
+def order_versions(decoded: DataFrame) -> DataFrame:
+    """One row per version of an order, with the time span in which it was valid.
+
+    Messages of one order at one log position are one change; the greatest offset
+    decides, which also settles copies of a message. A version ends where the next
+    change of its order begins, deletes included. One shuffle by order serves both
+    windows, and an order's history is short.
+    """
+    changes = decoded.where((F.col("status") == env.OK) & F.col("op").isin("r", "c", "u", "d")
+                            & F.col("order_id").isNotNull() & F.col("lsn").isNotNull())
+    rows = changes.select("order_id", "lsn", "op", "product_id", "quantity", F.col("total_amount_exact").alias("total_amount"),
+                          "order_timestamp", F.timestamp_millis("commit_ms").alias("valid_from"), "offset").repartition("order_id")
+    copies = Window.partitionBy("order_id", "lsn").orderBy(F.desc("offset"))
+    single = rows.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy", "offset")
+    following = F.lead("valid_from").over(Window.partitionBy("order_id").orderBy("lsn"))
+    return single.withColumn("valid_to", following).where(F.col("op") != "d")
+
+
 def current_orders(states: DataFrame) -> DataFrame:
     """Orders present after applying the deciding changes (deletes removed)."""
     return states.where(F.col("op") != "d").select(*schemas.ORDER_COLUMNS)
@@ -266,18 +284,9 @@ def snapshot_read_events(orders: DataFrame, ts_ms: Column | None = None) -> Data
 
 
 def change_event_envelopes(events: DataFrame) -> DataFrame:
-    """JSON envelopes (op, before, after) for change events, decimals as doubles."""
-    row = F.struct(F.col("order_id").cast("bigint").alias("order_id"),
-                   F.col("product_id").cast("bigint").alias("product_id"),
-                   F.col("quantity").cast("int").alias("quantity"),
-                   F.col("total_amount").cast("double").alias("total_amount"),
-                   F.unix_micros(F.col("order_timestamp")).alias("order_timestamp"))
-    null_row = F.lit(None).cast(T.StructType([
-        T.StructField("order_id", T.LongType()), T.StructField("product_id", T.LongType()),
-        T.StructField("quantity", T.IntegerType()), T.StructField("total_amount", T.DoubleType()),
-        T.StructField("order_timestamp", T.LongType())]))
-    is_delete = F.col("op") == "d"
-    value = envelope_json(F.col("op"), F.when(is_delete, row).otherwise(null_row),
-                          F.when(is_delete, null_row).otherwise(row))
+    """Message key and JSON envelope of each change event. Deletes carry their row
+    as ``before``, all others as ``after``."""
+    row, is_delete = _after(events), F.col("op") == "d"
+    value = envelope_json(F.col("op"), F.when(is_delete, row), F.when(~is_delete, row))
     key = F.to_json(F.struct(F.col("order_id").cast("bigint").alias("order_id")))
     return events.select("order_id", "op", key.alias("key"), value.alias("value"))

@@ -82,8 +82,9 @@ def quantity_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[2].alias("p99")))
 
 
-def approx_distinct_orders(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct orders per product over all extracts."""
-    return (snapshots.where(F.col("product_id").isNotNull())
-            .groupBy("product_id")
-            .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders")))
+def approx_distinct_orders(snapshots: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct orders per product over all extracts. A
+    sketch grows with what it has seen, so rare products ship only a few bytes."""
+    sketch = F.hll_sketch_agg("order_id", F.lit(log2_buckets))
+    return (snapshots.where(F.col("product_id").isNotNull()).groupBy("product_id")
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_orders")))

@@ -35,14 +35,19 @@ class FeatureView:
 
 @dataclass(frozen=True)
 class FeatureSource:
-    """Parquet feature rows with named event-time and created-time columns."""
+    """Parquet feature rows with a named event-time column. With a created-time
+    column, the row created last stands for its entity and event time."""
 
     path: str
     timestamp_field: str
-    created_field: str
-
-    def read(self, spark) -> DataFrame:
-        return spark.read.parquet(self.path)
+    created_field: str | None = None
+
+    def read(self, spark, entity: str) -> DataFrame:
+        rows = spark.read.parquet(self.path)
+        if self.created_field is None:
+            return rows
+        newest = F.max_by(F.struct("*"), self.created_field).alias("_row")
+        return rows.groupBy(entity, self.timestamp_field).agg(newest).select("_row.*")
 
 
 ORDER_FEATURES = FeatureView(

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline import schemas
@@ -83,9 +83,11 @@ def snapshot_vs_table(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
             .select("order_id", "kind", F.col("old__loaded_at").alias("_loaded_at")))
 
 
-def _rule(df: DataFrame, table: str, key: str, condition, rule: str) -> DataFrame:
-    return df.where(condition).select(F.lit(table).alias("table_name"),
-                                      F.col(key).cast("bigint").alias("row_key"), F.lit(rule).alias("rule"))
+def _broken(df: DataFrame, table: str, key: str, rules: dict[str, Column]) -> DataFrame:
+    """The rules that each row breaks, found in one pass."""
+    broken = F.array_compact(F.array(*[F.when(condition, F.lit(rule)) for rule, condition in rules.items()]))
+    return df.select(F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("row_key"),
+                     F.explode(broken).alias("rule"))
 
 
 def _unique(df: DataFrame, table: str, key: str) -> DataFrame:
@@ -100,16 +102,15 @@ def constraint_violations(orders: DataFrame, products: DataFrame) -> DataFrame:
     Unicode characters; a NULL ``product_id`` on an order is valid."""
     p, o = "products", "shop_orders"
     parts = [
-        _rule(products, p, "product_id", F.col("product_id").isNull(), "not_null:product_id"),
+        _broken(products, p, "product_id", {
+            "not_null:product_id": F.col("product_id").isNull(), "not_null:name": F.col("name").isNull(),
+            "length:name": F.char_length("name") > 255, "not_null:base_price": F.col("base_price").isNull(),
+            "length:category": F.char_length("category") > 100}),
         _unique(products, p, "product_id"),
-        _rule(products, p, "product_id", F.col("name").isNull(), "not_null:name"),
-        _rule(products, p, "product_id", F.char_length("name") > 255, "length:name"),
-        _rule(products, p, "product_id", F.col("base_price").isNull(), "not_null:base_price"),
-        _rule(products, p, "product_id", F.char_length("category") > 100, "length:category"),
-        _rule(orders, o, "order_id", F.col("order_id").isNull(), "not_null:order_id"),
+        _broken(orders, o, "order_id", {
+            "not_null:order_id": F.col("order_id").isNull(), "not_null:quantity": F.col("quantity").isNull(),
+            "not_null:total_amount": F.col("total_amount").isNull()}),
         _unique(orders, o, "order_id"),
-        _rule(orders, o, "order_id", F.col("quantity").isNull(), "not_null:quantity"),
-        _rule(orders, o, "order_id", F.col("total_amount").isNull(), "not_null:total_amount"),
     ]
     # Reduce orders to their distinct product ids before the anti-join, so a
     # product holding a large share of orders never lands in one join task;
@@ -117,7 +118,7 @@ def constraint_violations(orders: DataFrame, products: DataFrame) -> DataFrame:
     used = orders.where(F.col("product_id").isNotNull()).select("product_id").distinct()
     unknown = used.join(products.select("product_id"), "product_id", "left_anti")
     orphans = orders.join(unknown, "product_id", "left_semi")
-    parts.append(_rule(orphans, o, "order_id", F.lit(True), "foreign_key:product_id"))
+    parts.append(_broken(orphans, o, "order_id", {"foreign_key:product_id": F.lit(True)}))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

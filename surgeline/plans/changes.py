@@ -166,15 +166,35 @@ def initial_snapshot_events(spark: SparkSession, tables_dir: str, sink_path: str
     return spark.read.parquet(path).select("order_id", F.col("value").cast("string").alias("value"))
 
 
+def changes_since_first_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change events between the first full extract and the current table."""
+    snaps = tables.read_table(spark, tables_dir, "order_snapshots")
+    first = snaps.agg(F.min("_loaded_at")).first()[0]
+    old = snaps.where(F.col("_loaded_at") == F.lit(first)).dropDuplicates(["order_id", "_loaded_at"])
+    return cdc.to_change_events(tables.read_table(spark, tables_dir, "shop_orders"), old)
+
+
 @job
 def snapshot_change_events(spark: SparkSession, tables_dir: str, sink_path: str | None = None) -> DataFrame:
     """Change events from diffing the first full extract with the current table;
     the events are also written as JSON envelopes."""
-    snaps = tables.read_table(spark, tables_dir, "order_snapshots")
-    first = snaps.agg(F.min("_loaded_at")).first()[0]
-    old = snaps.where(F.col("_loaded_at") == F.lit(first)).dropDuplicates(["order_id", "_loaded_at"])
-    new = tables.read_table(spark, tables_dir, "shop_orders")
-    events = cut_lineage(cdc.to_change_events(new, old))
+    events = cut_lineage(changes_since_first_extract(spark, tables_dir))
     path = sink_path or session.scratch_path(spark, "snapshot_change_events")
     cdc.change_event_envelopes(events).write.mode("errorifexists").parquet(path)
     return events
+
+
+@job
+def snapshot_change_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same change events as messages: key and JSON envelope, as on the topic."""
+    return cdc.change_event_envelopes(changes_since_first_extract(spark, tables_dir))
+
+
+@job
+def order_version_history(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Every version of every order with the time span in which it was valid,
+    written as a history table."""
+    path = out_path or session.scratch_path(spark, "order_version_history")
+    versions = cdc.order_versions(cdc.decode_envelope(topic_records(spark, tables_dir)))
+    versions.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from surgeline import session
 from surgeline.operators import features
+from surgeline.operators.asof import newest_before
+from surgeline.plans import changes
 from surgeline.session import job
 from surgeline.sources import tables
 from surgeline.sources.sinks import KeyedTable
@@ -36,6 +38,26 @@ def historical_order_features(spark: SparkSession, tables_dir: str) -> DataFrame
     return features.historical_features(VIEW, requests, order_feature_rows(spark, tables_dir))
 
 
+@job
+def order_demand_features(spark: SparkSession, tables_dir: str, source: features.FeatureSource | None = None) -> DataFrame:
+    """Every order with the demand its product showed just before: the newest
+    statistics row that ended at most a day earlier, and never one that ended later.
+
+    ``source`` names the statistics and their time column; without it they are
+    computed from the change topic and saved first.
+    """
+    if source is None:
+        source = features.FeatureSource(session.scratch_path(spark, "demand_statistics"), "window_end")
+        changes.window_stats(spark, tables_dir).write.mode("errorifexists").parquet(source.path)
+    ended = source.timestamp_field
+    stats = source.read(spark, "product_id").select("product_id", F.col(ended).alias("ended"), "window_start", "avg_quantity")
+    orders = tables.read_table(spark, tables_dir, "shop_orders").select("order_id", "product_id", "order_timestamp")
+    known = newest_before(orders, stats, "product_id", "order_timestamp", "ended")
+    fresh = F.when(F.col("newest.ended") >= F.col("order_timestamp") - F.expr("INTERVAL 1 DAY"), F.col("newest"))
+    return known.select("order_id", "product_id", "order_timestamp", fresh["window_start"].alias("window_start"),
+                        fresh["avg_quantity"].alias("avg_quantity"), F.hour(fresh["window_start"]).alias("hour_of_day"))
+
+
 ID_RANGE = 1_000_000
 
 

@@ -47,7 +47,7 @@ def order_snapshot_dedup(spark: SparkSession, tables_dir: str, out_path: str | N
     """Extracts without exact repeats, written partitioned by load date."""
     clean = staging.dedup_extracts(tables.read_table(spark, tables_dir, "order_snapshots"))
     path = out_path or session.scratch_path(spark, "order_snapshots_clean")
-    (clean.withColumn("load_date", F.to_date("_loaded_at"))
+    (clean.withColumn("load_date", F.to_date("_loaded_at")).hint("rebalance", "load_date")
      .write.mode("errorifexists").partitionBy("load_date").parquet(path))
     return spark.read.parquet(path).drop("load_date")
 

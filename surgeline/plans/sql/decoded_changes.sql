@@ -20,6 +20,7 @@ SELECT "partition", "offset", "timestamp",
        json_extract_string(js, '$.payload.op') AS op,
        try_cast(json_extract_string(js, '$.payload.ts_ms') AS BIGINT) AS source_ts_ms,
        try_cast(json_extract_string(js, '$.payload.source.lsn') AS BIGINT) AS lsn,
+       try_cast(json_extract_string(js, '$.payload.source.ts_ms') AS BIGINT) AS commit_ms,
        CASE WHEN js IS NOT NULL THEN try_cast(json_extract_string(r, '$.order_id') AS BIGINT)
             ELSE try_cast(json_extract_string(CASE WHEN json_valid(key_txt) THEN key_txt END, '$.order_id') AS BIGINT)
        END AS order_id,
