@@ -4,13 +4,15 @@ The model predicts by partial matching. A token seen in training is predicted as
 whole; any other escapes to a trie of byte contexts, which spells it from the
 longest context seen, escaping to shorter ones and excluding the symbols that the
 longer context would have predicted. The trie is pretrained on the distinct
-training tokens, so a token's code length depends on the token alone.
+training tokens. Inside a text the model adapts: tokens that the text held before
+grow likelier, and what the text has not shown yet escapes to the corpus.
 
 Beside it stands a plain unigram model of the same tokens as a baseline.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +28,8 @@ ORDER = 4
 #: Counts and contexts that are broadcast at most. Rarer tokens are joined instead,
 #: and rarer contexts escape to shorter ones.
 MOST_SHARED = 400_000
+#: How many tokens of the text itself weigh as much as the whole corpus.
+PRIOR = 300.0
 EDGE = 0x20  # before the first and after the last byte of a token
 
 
@@ -147,6 +151,16 @@ class ByteTrie:
         return np.add.reduceat(total, np.cumsum(sizes) - sizes) if len(sizes) else total
 
 
+def held_before(words: np.ndarray, offset: np.ndarray) -> np.ndarray:
+    """For each word, given as a number, how often its row held it before."""
+    key = np.repeat(np.arange(len(offset) - 1), np.diff(offset)) * (int(words.max(initial=0)) + 1) + words
+    order, at = np.argsort(key, kind="stable"), np.arange(len(words))
+    new = np.append(True, np.diff(key[order]) > 0)[:len(words)]
+    out = np.empty(len(words), np.int64)
+    out[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    return out
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of each row of
     ``docs`` (doc_id, text), learned from ``training`` (text).
@@ -178,7 +192,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             size = batch.num_rows
             n_tokens, n_known = np.ones(size, np.int64), np.full(size, int(ends > 0))
             base = np.full(size, np.log10(ends + 0.5) - floor)
-            ppm = np.full(size, np.log10(ends) - spare if ends else 0.0)
+            ppm = np.full(size, np.log10(PRIOR) + (np.log10(ends) - spare if ends else 0.0))
             rare: list = [None] * size
             for block in word_blocks(batch.column("text")):
                 h, first, same = np.unique(block.hash.view(np.int64), return_index=True, return_inverse=True)
@@ -189,18 +203,22 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 spelled[other] = trie.words(pa.array([block.data[block.start[i]:block.end[i]].tobytes().lower()
                                                       for i in first[other].tolist()], pa.binary())) + novel
                 b = np.where(c > 0, np.log10(c + 0.5) - floor, 0)
-                p = np.where(c > 0, np.log10(np.maximum(c, 1)) - spare, 0)
+                p = (np.log10(np.maximum(c, 1)) - spare)[same]
+                before = held_before(same, block.offset)
+                p = np.where(before > 0, np.log10(before + PRIOR * 10 ** p), np.log10(PRIOR) + p)
+                p[c[same] == 0] = 0
                 for row, start, end in block:
                     mine = same[start:end]
                     n_tokens[row] += end - start
                     n_known[row] += np.count_nonzero(c[mine])
                     base[row] += b[mine].sum()
-                    ppm[row] += p[mine].sum()
+                    ppm[row] += p[start:end].sum()
                     left = mine[c[mine] == 0]
                     if len(left):
                         t, k = np.unique(left, return_counts=True)
                         rare[row] = [{"token": a, "k": b_, "spelled": s} for a, b_, s in
                                      zip(h[t].tolist(), k.tolist(), spelled[t].tolist())]
+            ppm -= [(math.lgamma(n + PRIOR) - math.lgamma(PRIOR)) / math.log(10) for n in n_tokens.tolist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n_tokens), pa.array(n_known), pa.array(base), pa.array(ppm),
                  pa.array(rare, pa.list_(pa.struct([("token", pa.int64()), ("k", pa.int64()), ("spelled", pa.float64())])))],
@@ -213,10 +231,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     entries = part.select("row", F.explode("rare").alias("r")).select("row", "r.*")
     seen = entries.join(tokens.where(F.col("n") < often).select("token", "n"), "token", "left")
     c = F.coalesce("n", F.lit(0))
+    alone = F.when(c > 0, F.log10(c) - F.lit(float(spare))).otherwise(F.col("spelled"))
+    again = F.when(F.col("k") > 1, F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("k") - 1), F.lit(0.0),
+                                               lambda s, i: s + F.log10(i + PRIOR * F.pow(F.lit(10.0), alone)))).otherwise(0.0)
     sums = seen.groupBy("row").agg(
         F.sum(F.when(c > 0, F.col("k")).otherwise(0)).alias("more_known"),
         F.sum(F.col("k") * (F.log10(c + 0.5) - F.lit(float(floor)))).alias("more_base"),
-        F.sum(F.col("k") * F.when(c > 0, F.log10(c) - F.lit(float(spare))).otherwise(F.col("spelled"))).alias("more_ppm"))
+        F.sum(F.log10(F.lit(PRIOR)) + alone + again).alias("more_ppm"))
     zero = F.lit(0)
     return part.drop("rare").join(sums, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", zero)).alias("n_known"),
