@@ -2,14 +2,17 @@
 
 Normalised vectors are projected on random directions, and the projections are cut
 into steps. Vectors that fall into the same steps in all directions of a table
-share a bucket, and the pairs of a bucket are compared exactly. With the default
-tables a pair at cosine 0.97 is found with a chance above 99 %; at 0.95 it is about
-90 %, and near 0.9 about a third.
+share a bucket. The tables are laid out for the wanted cosine, so that a pair just
+at it shares a bucket with a chance of at least 95 %, and a closer pair more surely.
+Each bucket is named after its smallest vector; buckets of the same name are merged
+over all tables, and the pairs inside are compared exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,53 +23,105 @@ from surgeline.llm.components import connected_components
 from surgeline.llm.words import mix
 from surgeline.session import cut_lineage
 
-TABLES = 32
-DIRECTIONS = 10
-STEP = 1.0
-#: Members of a bucket that are compared in one piece; larger buckets are split.
+#: The chance at which a pair just at the wanted cosine is found.
+FOUND = 0.95
+#: The chance at which two vectors at right angles share a bucket of one table.
+STRAY = 1e-6
+#: Members of a merged bucket that are compared in one piece; larger ones are split.
 PIECE = 1024
+#: Vectors that are projected at once, and names of buckets that are compared at once.
+ROWS = 1024
 
 
-def bucket_keys(unit: np.ndarray, seed: int = 5) -> np.ndarray:
+class Layout(NamedTuple):
+    tables: int
+    directions: int
+    step: float
+
+
+def same_step(distance: float, step: float) -> float:
+    """The chance that two vectors at a distance fall into the same step of a random direction."""
+    r = step / distance
+    return math.erf(r / math.sqrt(2)) - math.sqrt(2 / math.pi) / r * (1 - math.exp(-r * r / 2))
+
+
+def layout(least: float) -> Layout:
+    """The fewest tables that find a pair at cosine ``least`` with a chance of FOUND."""
+    distance, best = math.sqrt(max(2 - 2 * least, 1e-9)), None
+    for directions in range(4, 41):
+        low, high = 0.01, 100.0
+        for _ in range(50):
+            step = (low + high) / 2
+            low, high = (low, step) if same_step(math.sqrt(2), step) ** directions > STRAY else (step, high)
+        tables = math.ceil(math.log(1 - FOUND) / math.log1p(-min(same_step(distance, low) ** directions, 1 - 1e-9)))
+        if best is None or tables < best.tables:
+            best = Layout(tables, directions, low)
+    return best
+
+
+def bucket_keys(unit: np.ndarray, plan: Layout, seed: int = 5) -> np.ndarray:
     """The bucket of each unit vector (rows) in each table (columns)."""
+    tables, directions, step = plan
     rng = np.random.default_rng([seed, unit.shape[1]])
-    directions = rng.standard_normal((unit.shape[1], TABLES * DIRECTIONS))
-    steps = np.floor((unit @ directions + rng.uniform(0, STEP, TABLES * DIRECTIONS)) / STEP).astype(np.int64)
-    key = np.full((len(unit), TABLES), unit.shape[1], np.uint64)
-    for i in range(DIRECTIONS):
-        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + steps[:, i::DIRECTIONS].view(np.uint64))
+    axes = rng.standard_normal((unit.shape[1], tables * directions)) / step
+    shift = rng.uniform(0, 1, tables * directions)
+    key = np.empty((len(unit), tables), np.uint64)
+    key[:] = mix(np.arange(tables, dtype=np.uint64) + np.uint64(unit.shape[1] << 32))
+    for at in range(0, len(unit), ROWS):
+        steps = np.floor(unit[at:at + ROWS] @ axes + shift).astype(np.int64).view(np.uint64)
+        for i in range(directions):
+            key[at:at + ROWS] = mix(key[at:at + ROWS] * np.uint64(0x9E3779B97F4A7C15) + steps[:, i::directions])
     return key.view(np.int64)
 
 
-def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = batch.column("v")
-        lengths = np.diff(rows.offsets.to_numpy())
-        for size in np.unique(lengths):
-            at = np.flatnonzero(lengths == size)
-            keys = bucket_keys(np.stack([rows[int(i)].values.to_numpy() for i in at]))
-            ids = batch.column("vec_id").to_numpy()[at]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids, TABLES)), pa.array(np.tile(np.arange(TABLES, dtype=np.int32), len(at))),
-                 pa.array(keys.ravel())], ["vec_id", "table", "bucket"])
+def _buckets(plan: Layout):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("v")
+            lengths = np.diff(rows.offsets.to_numpy())
+            for size in np.unique(lengths):
+                at = np.flatnonzero(lengths == size)
+                keys = bucket_keys(np.stack([rows[int(i)].values.to_numpy() for i in at]), plan)
+                ids = batch.column("vec_id").to_numpy()[at]
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, plan.tables)), pa.array(keys.ravel())],
+                                                 ["vec_id", "bucket"])
+    return run
+
+
+def met_before(name: int, names: list[np.ndarray]) -> np.ndarray:
+    """Which members, given the names of the buckets of each, share one with a smaller name."""
+    member = np.repeat(np.arange(len(names)), [len(n) for n in names])
+    every = np.concatenate(names)
+    member, every = member[every < name], every[every < name]
+    _, of, count = np.unique(every, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(count > 1)
+    met = np.zeros((len(names), len(names)), bool)
+    for at in range(0, len(shared), ROWS):
+        some = shared[at:at + ROWS]
+        place = np.full(len(count), -1)
+        place[some] = np.arange(len(some))
+        mine = place[of] >= 0
+        holds = np.zeros((len(names), len(some)), np.float32)
+        holds[member[mine], place[of[mine]]] = 1
+        met |= holds @ holds.T > 0
+    return met
 
 
 def _compared(least: float):
-    """Links inside pieces of buckets: how many each vector has there, and the
+    """Links inside pieces of merged buckets: how many each vector has there, and the
     smallest vector it is connected with."""
-    def links(piece: tuple, ids: np.ndarray, side: np.ndarray, v: np.ndarray) -> pa.RecordBatch | None:
+    def links(piece: tuple, ids: np.ndarray, side: np.ndarray, v: np.ndarray, names: list) -> pa.RecordBatch | None:
         near = v @ v.T >= least
         near &= ids[:, None] != ids[None, :]
-        table, _, one, two = piece
+        name, _, one, two = piece
         if one != two:
             near &= side[:, None] != side[None, :]
         a, b = np.nonzero(near)
         if not len(a):
             return None
-        keys = bucket_keys(v)[:, :table]
-        fresh = np.ones(len(a), bool)
-        for t in range(table):  # a pair counts only in the first table where it meets
-            fresh &= keys[a, t] != keys[b, t]
+        some = np.unique(a)
+        fresh = near[np.ix_(some, some)]  # a pair counts only in the first bucket where it meets
+        fresh &= ~met_before(name, [names[i] for i in some])
         least_id = ids.copy()
         while True:
             now = least_id.copy()
@@ -74,33 +129,35 @@ def _compared(least: float):
             if (now == least_id).all():
                 break
             least_id = now
-        some = np.unique(a)
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids[some]), pa.array(np.bincount(a[fresh], minlength=len(ids))[some]), pa.array(least_id[some])],
-            ["vec_id", "links", "least"])
+            [pa.array(ids[some]), pa.array(fresh.sum(1)), pa.array(least_id[some])], ["vec_id", "links", "least"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held = None, []
+
+        def compared() -> Iterator[pa.RecordBatch]:
+            if held:
+                ids, side, v, names = zip(*held)
+                found = links(group, np.concatenate(ids), np.concatenate(side), np.concatenate(v), sum(names, []))
+                if found is not None:
+                    yield found
+
         for batch in batches:
-            keys = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("table", "bucket", "one", "two")], 1)
+            keys = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("name", "width", "one", "two")], 1)
             ids, side = batch.column("vec_id").to_numpy(), batch.column("side").to_numpy()
             ends = np.append(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1, len(keys)) if len(keys) else []
             start = 0
             for end in ends:
                 key = tuple(keys[start].tolist())
                 if group is not None and key != group:
-                    found = links(group, *(np.concatenate(x) for x in zip(*held)))
-                    if found is not None:
-                        yield found
+                    yield from compared()
                     held = []
                 group = key
-                part = batch.column("v").slice(int(start), int(end - start))
-                held.append((ids[start:end], side[start:end], part.flatten().to_numpy().reshape(int(end - start), -1)))
+                part, names = (batch.column(c).slice(int(start), int(end - start)) for c in ("v", "names"))
+                held.append((ids[start:end], side[start:end], part.flatten().to_numpy().reshape(int(end - start), -1),
+                             [n.values.to_numpy() for n in names]))
                 start = end
-        if held:
-            found = links(group, *(np.concatenate(x) for x in zip(*held)))
-            if found is not None:
-                yield found
+        yield from compared()
     return run
 
 
@@ -121,16 +178,20 @@ def embedding_groups(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         F.col("vec_id").cast("long").alias("vec_id"), F.transform(v, lambda x: x / top).alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     unit = cut_lineage(scaled.select("vec_id", F.transform("v", lambda x: x / norm).alias("v")))
-    members = cut_lineage(unit.mapInArrow(_buckets, "vec_id long, table int, bucket long"))
-    sizes = members.groupBy("table", "bucket").agg(F.count("*").alias("n")).where("n > 1")
+    plan = layout(least)
+    members = cut_lineage(unit.mapInArrow(_buckets(plan), "vec_id long, bucket long"))
+    merged = members.groupBy("bucket").agg(F.min("vec_id").alias("name"), F.max("vec_id").alias("last")).where("name < last")
+    named = cut_lineage(members.join(merged, "bucket").select("vec_id", "name").distinct())
     pieces = F.ceil(F.col("n") / PIECE).cast("int")
     own = F.pmod(F.xxhash64("vec_id"), pieces).cast("int")
-    shared = (members.join(sizes, ["table", "bucket"]).withColumn("own", own)
+    shared = (named.join(named.groupBy("name").agg(F.count("*").alias("n")), "name").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
-              .select("vec_id", "table", "bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
+              .select("vec_id", "name", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
                       (F.col("own") > F.col("other")).cast("int").alias("side")))
-    piece = ["table", "bucket", "one", "two"]
-    found = cut_lineage(shared.join(unit, "vec_id").repartition(*piece).sortWithinPartitions(*piece)
+    held = (unit.join(named.groupBy("vec_id").agg(F.collect_list("name").alias("names")), "vec_id")
+            .withColumn("width", F.size("v")))
+    piece = ["name", "width", "one", "two"]
+    found = cut_lineage(shared.join(held, "vec_id").repartition(*piece).sortWithinPartitions(*piece)
                         .mapInArrow(_compared(least), "vec_id long, links long, least long"))
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     component = connected_components(found.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
