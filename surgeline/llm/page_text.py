@@ -63,6 +63,33 @@ LABELLED = """
 4 1.0  35 0.0  35 0.0  0 0 1
 4 1.0   7 0.0  35 0.0  0 0 1
 0 0.0  25 0.0   0 0.0  0 0 1
+0 0.0   2 0.0  40 0.0  0 0 1
+0 0.0   4 0.0  70 0.0  0 0 1
+3 1.0   3 0.0  60 0.0  0 0 1
+60 0.0  2 0.0  50 0.0  0 0 1
+45 0.0  3 0.0  30 0.0  0 0 1
+80 0.0  4 0.0  70 0.0  0 0 1
+30 0.0  5 0.0  40 0.0  0 0 1
+50 0.0  4 0.0   0 0.0  0 0 1
+70 0.0  3 0.0  12 0.0  0 0 1
+12 0.0  3 0.0  50 0.0  0 0 1
+3 0.0  50 0.0   4 0.0  0 0 1
+3 0.0   4 0.0   2 0.0  0 0 1
+4 0.0   2 0.0   5 0.0  0 0 1
+2 0.0   1 0.0   3 0.0  0 0 1
+5 0.0   3 0.0   4 0.0  0 0 1
+0 0.0   2 0.0   0 0.0  0 0 1
+0 0.0   4 0.0   3 0.0  0 0 1
+60 0.0  5 0.0   3 1.0  0 0 1
+40 0.0  7 0.0   2 1.0  0 0 1
+70 0.0 12 0.0   4 1.0  0 0 1
+50 0.0 18 0.0   6 0.9  0 0 1
+30 0.0 22 0.0   1 1.0  0 0 1
+60 0.0  2 0.0   3 1.0  0 0 0
+1 1.0   4 0.0   1 1.0  0 0 0
+5 1.0   2 0.0   3 0.0  0 0 0
+60 0.0  3 1.0   2 1.0  0 0 0
+50 0.0  6 1.0  50 0.0  0 0 0
 0 0.0   1 1.0   1 1.0  0 1 0
 1 1.0   1 1.0   1 1.0  0 1 0
 1 1.0   9 0.0   8 0.0  0 1 0
@@ -76,7 +103,6 @@ LABELLED = """
 2 1.0   3 0.0   4 1.0  0 0 0
 4 1.0  15 0.9  12 0.8  0 0 0
 12 0.8  5 0.0   0 0.0  0 0 0
-3 0.0   4 0.0   2 0.0  0 0 0
 0 0.0   3 0.0   2 1.0  0 0 0
 """.split("\n")
 
