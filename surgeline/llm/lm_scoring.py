@@ -1,13 +1,16 @@
 """How likely texts are under a language model learned from a corpus.
 
-The model predicts by partial matching. A token seen in training is predicted as a
-whole; any other escapes to a trie of byte contexts, which spells it from the
-longest context seen, escaping to shorter ones and excluding the symbols that the
-longer context would have predicted. The trie is pretrained on the distinct
-training tokens. Inside a text the model adapts: tokens that the text held before
-grow likelier, and what the text has not shown yet escapes to the corpus.
-
-Beside it stands a plain unigram model of the same tokens as a baseline.
+The model predicts a text byte by byte by partial matching: a trie of byte contexts
+counts what followed the last bytes in the running training texts, and each context
+blends its counts with the prediction of the next shorter one. Words are lower-cased
+and set apart by single spaces; contexts reach across them. Inside a text the model
+adapts: words that the text held before grow likelier.
+
+The trie is a table, worked out level by level. Its most used entries are broadcast
+and the others joined, so it grows with the corpus and the scores do not depend on
+what is shared.
+
+Beside it stands a plain unigram model of the same words as a baseline.
 """
 
 from __future__ import annotations
@@ -17,20 +20,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgeline.llm.words import text_buffers, word_blocks
+from surgeline.llm.words import WordBlock, word_blocks
 from surgeline.session import cut_lineage
 
 #: Bytes of context in the trie.
 ORDER = 4
-#: Counts and contexts that are broadcast at most. Rarer tokens are joined instead,
-#: and rarer contexts escape to shorter ones.
+#: Counts of words and entries of the trie that are broadcast at most; the others are joined.
 MOST_SHARED = 400_000
+#: Entries of the trie that a task gathers before it hands them on.
+MOST_HELD = 2_000_000
 #: How many tokens of the text itself weigh as much as the whole corpus.
 PRIOR = 300.0
-EDGE = 0x20  # before the first and after the last byte of a token
+SLOT_BITS = 21
+SPACE = 0x20  # before the first and after each word
+#: After the last word; in a context, a place before the text. No byte of UTF-8 text.
+EDGE = 0xFF
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def most_frequent(df: DataFrame, count: str, most: int) -> int:
@@ -47,108 +56,86 @@ def most_frequent(df: DataFrame, count: str, most: int) -> int:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct tokens of each batch with their number, and the texts' ends."""
+    """Distinct words of each block of texts with their number."""
     for batch in batches:
-        hashes, counts, words = [], [], []
         for block in word_blocks(batch.column("text")):
-            h, first, n = np.unique(block.hash, return_index=True, return_counts=True)
-            hashes.append(h)
-            counts.append(n)
-            words += [block.data[a:b].tobytes().lower() for a, b in zip(block.start[first].tolist(), block.end[first].tolist())]
-        if words:
-            _, first, same = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-            total = np.bincount(same, np.concatenate(counts)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(hashes)[first].view(np.int64)), pa.array(total),
-                 pa.array([words[i] for i in first.tolist()], pa.binary())], ["token", "n", "word"])
-
-
-def _laid_out(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All words in one array with EDGE before and after each, and where each starts."""
-    offsets, data = text_buffers(column)
-    size = np.diff(offsets)
-    first = np.cumsum(size + 2) - size - 2
-    out = np.full(int((size + 2).sum()), EDGE, np.uint64)
-    inner = np.arange(int(size.sum())) + np.repeat(first + 1 - (np.cumsum(size) - size), size)
-    out[inner] = data[offsets[0]:offsets[-1]]
-    return out, first
-
-
-def _grams(codes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-    """For each predicted byte the codes of the byte with 0 to ORDER bytes before
-    it, fewer where the token starts; a code holds its length in the top byte."""
-    predicted = np.ones(len(codes), bool)
-    predicted[first] = False
-    at = np.flatnonzero(predicted)
-    room = at - np.repeat(first, np.diff(np.append(first, len(codes))) - 1)
-    grams, code = [], np.zeros(len(at), np.uint64)
-    for k in range(ORDER + 1):
-        inside = room >= k
-        code = np.where(inside, code | codes[np.maximum(at - k, 0)] << np.uint64(8 * k), code)
-        grams.append(np.where(inside, code | np.uint64(k + 1) << np.uint64(56), np.uint64(0)))
-    return grams
+            h, n = np.unique(block.hash, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(n)], ["token", "n"])
+
 
+def byte_grams(block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(grams, first, last): each byte of the running texts with the ORDER bytes
+    before it, where each word starts, and where each text ends. Bytes that only
+    stand before a text have the gram -1."""
+    size, rows = block.end - block.start + 1, len(block.offset) - 1
+    row = np.repeat(np.arange(rows), np.diff(block.offset))
+    ends = np.append(0, np.cumsum(size))
+    first = ends[:-1] + row * (ORDER + 1) + ORDER
+    last = ends[block.offset[1:]] + np.arange(rows) * (ORDER + 1) + ORDER
+    codes = np.full(int(ends[-1]) + rows * (ORDER + 1), SPACE, np.int64)
+    inner = np.arange(int(ends[-1]) - len(size)) + np.repeat(first - ends[:-1] + np.arange(len(size)), size - 1)
+    places = inner - np.repeat(first - block.start, size - 1)
+    codes[inner] = LOWER[block.data[places]]
+    codes[last] = EDGE
+    before = np.append(0, last[:-1] + 1)[:rows]
+    for i in range(ORDER - 1):
+        codes[before + i] = EDGE
+    grams = codes.copy()
+    for k in range(1, ORDER + 1):
+        grams[k:] |= codes[:-k] << (8 * k)
+    for i in range(ORDER):
+        grams[before + i] = -1
+    return grams, first, last
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each gram occurs, summed over many texts before it is handed on."""
+    def merged(held: list) -> tuple[np.ndarray, np.ndarray]:
+        gram, same = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
+        return gram, np.bincount(same, np.concatenate([n for _, n in held])).astype(np.int64)
+
+    held: list = []
     for batch in batches:
-        if batch.num_rows:
-            gram, n = np.unique(np.concatenate(_grams(*_laid_out(batch.column("word")))), return_counts=True)
-            gram, n = gram[gram > 0], n[gram > 0]
-            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
-
-
-class ByteTrie:
-    """Log10 probabilities of bytes after their contexts, with escapes."""
-
-    def __init__(self, gram: np.ndarray, n: np.ndarray) -> None:
-        self.known, self.value, self.context, self.escape = [], [], [], []
-        uniform = np.full(256, 1 / 256)
-        for k in range(ORDER + 1):
-            mine = gram >> np.uint64(56) == k + 1
-            g, c = gram[mine] & np.uint64((1 << 56) - 1), n[mine].astype(float)
-            order = np.argsort(g)
-            g, c = g[order], c[order]
-            context, of = np.unique(g >> np.uint64(8), return_inverse=True)
-            below, symbol = context << np.uint64(8), g & np.uint64(255)
-            total, kinds = np.bincount(of, c), np.bincount(of)
-            symbols = g & np.uint64((1 << (8 * k)) - 1) if k else symbol
-            shorter = 10 ** self.log10(symbols, k - 1) if k else uniform[symbol.astype(int)]
-            left = np.maximum(1 - np.bincount(of, shorter), 1e-9)
-            all_seen = left <= 1e-8
-            keep = np.where(all_seen, 1.0, total / (total + kinds))
-            self.known.append(g)
-            self.value.append(np.log10(c / total[of] * keep[of]) if len(g) else c)
-            self.context.append(below >> np.uint64(8))
-            self.escape.append(np.log10(np.maximum(1 - keep, 1e-9) / left) if len(g) else total)
-
-    def log10(self, grams: np.ndarray, k: int) -> np.ndarray:
-        """Of grams of one length: k bytes of context in front of the byte."""
-        out, open_ = np.zeros(len(grams)), np.arange(len(grams))
-        for j in range(k, -1, -1):
-            g = grams[open_] & np.uint64((1 << (8 * (j + 1))) - 1)
-            at = np.minimum(np.searchsorted(self.known[j], g), max(0, len(self.known[j]) - 1))
-            hit = self.known[j][at] == g if len(self.known[j]) else np.zeros(len(g), bool)
-            out[open_[hit]] += self.value[j][at[hit]] if len(g) else 0
-            open_, g = open_[~hit], g[~hit]
-            if len(self.context[j]) and len(g):
-                c = g >> np.uint64(8)
-                at = np.minimum(np.searchsorted(self.context[j], c), len(self.context[j]) - 1)
-                found = self.context[j][at] == c
-                out[open_[found]] += self.escape[j][at[found]]
-        out[open_] += np.log10(1 / 256)
-        return out
-
-    def words(self, column: pa.Array) -> np.ndarray:
-        """Log10 probability of spelling each word and its end."""
-        codes, first = _laid_out(column)
-        grams = _grams(codes, first)
-        total = np.zeros(len(grams[0]))
-        longest = np.max(np.stack(grams), axis=0)
-        for k in range(ORDER + 1):
-            mine = longest >> np.uint64(56) == k + 1
-            total[mine] = self.log10(longest[mine] & np.uint64((1 << 56) - 1), k)
-        sizes = np.diff(np.append(first, len(codes))) - 1
-        return np.add.reduceat(total, np.cumsum(sizes) - sizes) if len(sizes) else total
+        texts = batch.column("text")
+        for block in word_blocks(texts):
+            gram, n = np.unique(byte_grams(block)[0], return_counts=True)
+            held.append((gram[gram >= 0], n[gram >= 0]))
+            if sum(len(g) for g, _ in held) > MOST_HELD:
+                held = [merged(held)]
+                if len(held[0][0]) > MOST_HELD // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], ["gram", "n"])
+                    held = []
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged(held)], ["gram", "n"])
+
+
+def byte_trie(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """(gram, used, p) of each gram in ``docs``: how often it occurs there and the
+    log10 probability of its last byte after the others, learned from ``training``."""
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        return df.select("text").mapInArrow(_counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias(name))
+
+    grams = cut_lineage(counts(training, "n").withColumn("used", F.lit(0).cast("long"))
+                        .unionByName(counts(docs, "used").withColumn("n", F.lit(0).cast("long")))
+                        .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("used").alias("used")))
+    shorter = None
+    for k in range(ORDER + 1):
+        level = (grams.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram"))
+                 .agg(F.sum("n").alias("n"), F.sum("used").alias("used")))
+        alike = Window.partitionBy(F.shiftright("gram", 8))  # at most 256 rows
+        level = (level.withColumn("total", F.sum("n").over(alike))
+                 .withColumn("kinds", F.sum((F.col("n") > 0).cast("long")).over(alike)))
+        if shorter is None:
+            level = level.withColumn("less", F.lit(1 / 256))
+        else:
+            level = (level.withColumn("end", F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1)))
+                     .join(shorter.select(F.col("gram").alias("end"), F.col("p").alias("less")), "end"))
+        unseen = F.col("total") == 0
+        if k:  # the context would reach before the text
+            unseen |= F.shiftright("gram", 8 * k) == EDGE
+        shorter = level.select("gram", "used", F.when(unseen, F.col("less")).otherwise(
+            (F.col("n") + F.col("kinds") * F.col("less")) / (F.col("total") + F.col("kinds"))).alias("p"))
+    return cut_lineage(shorter.where("used > 0").select("gram", "used", F.log10("p").alias("p")))
 
 
 def held_before(words: np.ndarray, offset: np.ndarray) -> np.ndarray:
@@ -168,78 +155,117 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Tokens are lower-cased words and one end for each text; null texts have only
     the end. Scores are log10 probabilities of the whole text: ``base_score`` of the
     unigram model with half a count added to every token, ``score`` of the model
-    by partial matching.
+    by partial matching, which codes every byte of the words and the spaces between.
     """
     ends = training.count()
-    tokens = cut_lineage(training.select("text").mapInArrow(_tokens, "token long, n long, word binary")
-                         .groupBy("token").agg(F.sum("n").alias("n"), F.min("word").alias("word")))
+    tokens = cut_lineage(training.select("text").mapInArrow(_tokens, "token long, n long")
+                         .groupBy("token").agg(F.sum("n").alias("n")))
     words, kinds = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = words + ends, kinds + (ends > 0)
-    grams = cut_lineage(tokens.select("word").mapInArrow(_contexts, "gram long, n long")
-                        .groupBy("gram").agg(F.sum("n").alias("n")))
-    shared = grams.where(F.col("n") >= most_frequent(grams, "n", MOST_SHARED)).toArrow()
-    trie = ByteTrie(shared.column("gram").to_numpy().view(np.uint64), shared.column("n").to_numpy())
+    trie = byte_trie(docs, training)
+    used = most_frequent(trie, "used", MOST_SHARED)
+    shared = trie.where(F.col("used") >= used).select("gram", "p").orderBy("gram").toArrow()
     often = most_frequent(tokens, "n", MOST_SHARED)
-    common = tokens.where(F.col("n") >= often).select("token", "n").orderBy("token").toArrow()
+    common = tokens.where(F.col("n") >= often).orderBy("token").toArrow()
     model = docs.sparkSession.sparkContext.broadcast(
-        (trie, common.column("token").to_numpy(), common.column("n").to_numpy()))
-    floor, spare = np.log10(total + 0.5 * (kinds + 1)), np.log10(total + kinds) if total else 0.0
-    novel = np.log10(max(kinds, 1)) - spare
+        [t.column(c).to_numpy() for t, c in ((shared, "gram"), (shared, "p"), (common, "token"), (common, "n"))])
+    floor = float(np.log10(total + 0.5 * (kinds + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, known, counts = model.value
+        grams, chances, known, counts = model.value
+        place = np.zeros(1 << SLOT_BITS, np.int32)  # finds most grams without a search
+        place[_slots(grams)] = np.arange(len(grams))
         for batch in batches:
             size = batch.num_rows
             n_tokens, n_known = np.ones(size, np.int64), np.full(size, int(ends > 0))
-            base = np.full(size, np.log10(ends + 0.5) - floor)
-            ppm = np.full(size, np.log10(PRIOR) + (np.log10(ends) - spare if ends else 0.0))
+            base, ppm = np.full(size, np.log10(ends + 0.5) - floor), np.zeros(size)
             rare: list = [None] * size
+            open_: list = [None] * size
             for block in word_blocks(batch.column("text")):
-                h, first, same = np.unique(block.hash.view(np.int64), return_index=True, return_inverse=True)
-                at = np.minimum(np.searchsorted(known, h), max(0, len(known) - 1))
-                c = np.where(known[at] == h, counts[at], 0) if len(known) else np.zeros(len(h), np.int64)
-                other = np.flatnonzero(c == 0)
-                spelled = np.zeros(len(h))
-                spelled[other] = trie.words(pa.array([block.data[block.start[i]:block.end[i]].tobytes().lower()
-                                                      for i in first[other].tolist()], pa.binary())) + novel
-                b = np.where(c > 0, np.log10(c + 0.5) - floor, 0)
-                p = (np.log10(np.maximum(c, 1)) - spare)[same]
-                before = held_before(same, block.offset)
-                p = np.where(before > 0, np.log10(before + PRIOR * 10 ** p), np.log10(PRIOR) + p)
-                p[c[same] == 0] = 0
-                for row, start, end in block:
-                    mine = same[start:end]
-                    n_tokens[row] += end - start
-                    n_known[row] += np.count_nonzero(c[mine])
-                    base[row] += b[mine].sum()
-                    ppm[row] += p[start:end].sum()
-                    left = mine[c[mine] == 0]
-                    if len(left):
-                        t, k = np.unique(left, return_counts=True)
-                        rare[row] = [{"token": a, "k": b_, "spelled": s} for a, b_, s in
-                                     zip(h[t].tolist(), k.tolist(), spelled[t].tolist())]
+                rows = len(block.offset) - 1
+                row = np.repeat(np.arange(rows), np.diff(block.offset))
+                mine = slice(block.first, block.first + rows)
+                h, same = np.unique(block.hash.view(np.int64), return_inverse=True)
+                c = _found(known, counts, h, 0)
+                n_tokens[mine] += np.diff(block.offset)
+                n_known[mine] += np.bincount(row, c[same] > 0, rows).astype(np.int64)
+                base[mine] += np.bincount(row, np.where(c > 0, np.log10(c + 0.5) - floor, 0)[same], rows)
+                other = np.flatnonzero(c[same] == 0)
+                for r, few in _by_row(row[other], other):
+                    t, k = np.unique(same[few], return_counts=True)
+                    rare[block.first + r] = [{"token": a, "k": b} for a, b in zip(h[t].tolist(), k.tolist())]
+
+                # Units are the words with the space after them, then the ends of the texts.
+                gram, first, last = byte_grams(block)
+                at = place[_slots(gram)]
+                p = np.where(grams[at] == gram, chances[at], np.nan) if len(grams) else np.full(len(gram), np.nan)
+                other = np.flatnonzero(np.isnan(p))
+                p[other] = _found(grams, chances, gram[other], np.nan)
+                p[gram < 0] = 0
+                lost = np.flatnonzero(np.isnan(p))
+                p[lost] = 0
+                sums = np.append(0, np.cumsum(p))
+                start = np.append(first, last)
+                stop = np.append(first + block.end - block.start + 1, last + 1)
+                part = sums[stop] - sums[start]
+                before = np.append(held_before(same, block.offset), np.zeros(rows, np.int64))
+                row = np.append(row, np.arange(rows))
+                value = np.where(before > 0, np.log10(before + PRIOR * 10 ** part), np.log10(PRIOR) + part)
+                if len(lost):
+                    order = np.argsort(start)
+                    unit = order[np.searchsorted(start[order], lost, "right") - 1]
+                    value[unit] = 0
+                    for r, few in _by_row(row[unit], np.arange(len(unit))):
+                        u = unit[few]
+                        open_[block.first + r] = [
+                            {"unit": a, "before": b, "part": x, "gram": g} for a, b, x, g in
+                            zip(u.tolist(), before[u].tolist(), part[u].tolist(), gram[lost[few]].tolist())]
+                ppm[mine] += np.bincount(row, value, rows)
             ppm -= [(math.lgamma(n + PRIOR) - math.lgamma(PRIOR)) / math.log(10) for n in n_tokens.tolist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n_tokens), pa.array(n_known), pa.array(base), pa.array(ppm),
-                 pa.array(rare, pa.list_(pa.struct([("token", pa.int64()), ("k", pa.int64()), ("spelled", pa.float64())])))],
-                ["doc_id", "n_tokens", "n_known", "base", "ppm", "rare"])
+                 pa.array(rare, pa.list_(pa.struct([("token", pa.int64()), ("k", pa.int64())]))),
+                 pa.array(open_, pa.list_(pa.struct([("unit", pa.int64()), ("before", pa.int64()), ("part", pa.float64()),
+                                                     ("gram", pa.int64())])))],
+                ["doc_id", "n_tokens", "n_known", "base", "ppm", "rare", "open"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     part = cut_lineage(docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, n_tokens long, n_known long, base double, ppm double, "
-               "rare array<struct<token:long,k:long,spelled:double>>").withColumn("row", F.monotonically_increasing_id()))
-    entries = part.select("row", F.explode("rare").alias("r")).select("row", "r.*")
-    seen = entries.join(tokens.where(F.col("n") < often).select("token", "n"), "token", "left")
+        score, f"doc_id {kind}, n_tokens long, n_known long, base double, ppm double, rare array<struct<token:long,k:long>>, "
+               "open array<struct<unit:long,before:long,part:double,gram:long>>")
+        .withColumn("row", F.monotonically_increasing_id()))
     c = F.coalesce("n", F.lit(0))
-    alone = F.when(c > 0, F.log10(c) - F.lit(float(spare))).otherwise(F.col("spelled"))
-    again = F.when(F.col("k") > 1, F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("k") - 1), F.lit(0.0),
-                                               lambda s, i: s + F.log10(i + PRIOR * F.pow(F.lit(10.0), alone)))).otherwise(0.0)
-    sums = seen.groupBy("row").agg(
-        F.sum(F.when(c > 0, F.col("k")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("k") * (F.log10(c + 0.5) - F.lit(float(floor)))).alias("more_base"),
-        F.sum(F.log10(F.lit(PRIOR)) + alone + again).alias("more_ppm"))
+    more = (part.select("row", F.explode("rare").alias("r")).select("row", "r.*")
+            .join(tokens.where(F.col("n") < often), "token", "left").groupBy("row").agg(
+                F.sum(F.when(c > 0, F.col("k")).otherwise(0)).alias("more_known"),
+                F.sum(F.col("k") * (F.log10(c + 0.5) - F.lit(floor))).alias("more_base")))
+    chance = F.first("part") + F.sum("p")
+    late = (part.select("row", F.explode("open").alias("r")).select("row", "r.*")
+            .join(trie.where(F.col("used") < used).select("gram", "p"), "gram")
+            .groupBy("row", "unit").agg(F.first("before").alias("before"), chance.alias("p"))
+            .groupBy("row").agg(F.sum(F.when(F.col("before") > 0, F.log10(F.col("before") + PRIOR * F.pow(F.lit(10.0), "p")))
+                                      .otherwise(F.col("p") + math.log10(PRIOR))).alias("more_ppm")))
     zero = F.lit(0)
-    return part.drop("rare").join(sums, "row", "left").select(
+    return part.drop("rare", "open").join(more, "row", "left").join(late, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", zero)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),
         (F.col("ppm") + F.coalesce("more_ppm", zero)).alias("score"))
+
+
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
+def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+    """The value of each wanted key, from sorted keys."""
+    if not len(keys):
+        return np.full(len(wanted), missing, values.dtype)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], missing)
+
+
+def _by_row(row: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The items of each row that has some."""
+    order = np.argsort(row, kind="stable")
+    rows, start = np.unique(row[order], return_index=True)
+    return zip(rows.tolist(), np.split(items[order], start[1:]))
