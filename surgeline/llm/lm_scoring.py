@@ -118,6 +118,12 @@ def byte_trie(docs: DataFrame, training: DataFrame) -> DataFrame:
     grams = cut_lineage(counts(training, "n").withColumn("used", F.lit(0).cast("long"))
                         .unionByName(counts(docs, "used").withColumn("n", F.lit(0).cast("long")))
                         .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("used").alias("used")))
+    return cut_lineage(blended(grams).where("used > 0").select("gram", "used", F.log10("p").alias("p")))
+
+
+def blended(grams: DataFrame) -> DataFrame:
+    """(gram, used, p) of each row of ``grams`` (gram, n, used): the probability of its
+    last byte, where ``n`` counts the grams of the training texts."""
     shorter = None
     for k in range(ORDER + 1):
         level = (grams.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram"))
@@ -135,7 +141,7 @@ def byte_trie(docs: DataFrame, training: DataFrame) -> DataFrame:
             unseen |= F.shiftright("gram", 8 * k) == EDGE
         shorter = level.select("gram", "used", F.when(unseen, F.col("less")).otherwise(
             (F.col("n") + F.col("kinds") * F.col("less")) / (F.col("total") + F.col("kinds"))).alias("p"))
-    return cut_lineage(shorter.where("used > 0").select("gram", "used", F.log10("p").alias("p")))
+    return shorter
 
 
 def held_before(words: np.ndarray, offset: np.ndarray) -> np.ndarray:

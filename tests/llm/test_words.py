@@ -66,13 +66,17 @@ def test_edited_tree_counts_like_a_fresh_one(part, edits):
         assert tree.total == count(text)
 
 
-def test_bytes_after_each_context_have_probability_one():
-    from surgeline.llm.lm_scoring import ByteTrie, _grams, _laid_out
+def test_bytes_after_each_context_have_probability_one(spark):
+    from surgeline.llm.lm_scoring import EDGE, ORDER, blended, byte_grams
 
-    words = pa.array([b"the", b"then", b"that", b"ab", b"a"], pa.binary())
-    grams, n = np.unique(np.concatenate(_grams(*_laid_out(words))), return_counts=True)
-    trie = ByteTrie(grams[grams > 0], n[grams > 0])
+    block, = word_blocks(pa.array(["the", "then", "that", "ab", "a"]))
+    grams, n = np.unique(byte_grams(block)[0], return_counts=True)
+    counts = dict(zip(grams[grams >= 0].tolist(), n[grams >= 0].tolist()))
+    contexts = {}
     for context in (b"", b" ", b" t", b" th", b" the", b"xyzt", b" a", b"qq"):
-        code = sum(b << (8 * (i + 1)) for i, b in enumerate(reversed(context)))
-        all_bytes = np.array([code | b for b in range(256)], np.uint64)
-        assert abs((10 ** trie.log10(all_bytes, len(context))).sum() - 1) < 1e-6, context
+        contexts[context] = int.from_bytes(context.rjust(ORDER, bytes([EDGE])), "big")
+    every = {code << 8 | b for code in contexts.values() for b in range(256)} | set(counts)
+    table = spark.createDataFrame([(g, counts.get(g, 0), 1) for g in every], "gram long, n long, used long")
+    p = {r.gram: r.p for r in blended(table).collect()}
+    for context, code in contexts.items():
+        assert abs(sum(p[code << 8 | b] for b in range(256)) - 1) < 1e-6, context
