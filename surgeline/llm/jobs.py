@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline.llm import (
-    contamination, embedding_dedup, lm_scoring, mixing, ngram_join, page_text, quality, secret_scan, token_counts,
-    toxicity,
+    contamination, embedding_dedup, filter_audit, lm_scoring, mixing, ngram_join, page_text, passages, phrases, quality,
+    secret_scan, token_counts, toxicity,
 )
 from surgeline.llm.labels import held_out
 from surgeline.session import job
@@ -84,3 +84,21 @@ def main_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts_after_masking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document before and after its secrets are masked."""
     return token_counts.count_edited(secret_scan.mask_edits(read_table(spark, tables_dir, "documents")))
+
+
+@job
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best phrases of every language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+@job
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that repeat."""
+    return passages.passage_report(read_table(spark, tables_dir, "documents"))
+
+
+@job
+def filter_interaction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, by language."""
+    return filter_audit.filter_interactions(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

@@ -7,7 +7,7 @@ however many documents an Arrow batch holds. A 64-bit hash stands for a word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,6 +85,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def run_hashes(data: np.ndarray, rule: WordRule) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the bytes from each ``start`` to each ``end``."""
+    up, down = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(rule.value[data] * up[:len(data)], out=total[1:])
+    return lambda start, end: mix((total[end] - total[start]) * down[start])
+
+
 def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """(offsets, bytes) of a text column; nulls count as empty texts."""
     if isinstance(column, pa.ChunkedArray):
@@ -106,6 +114,26 @@ def row_blocks(offsets: np.ndarray, most: int = BLOCK_BYTES) -> Iterator[tuple[i
         row = min(stop, n)
 
 
+def cut_long_rows(column: pa.Array | pa.ChunkedArray, cut_after: np.ndarray,
+                  most: int = BLOCK_BYTES) -> tuple[pa.Array, np.ndarray]:
+    """The texts of a column with those of more than ``most`` bytes cut into several,
+    each but the last ending in a byte that ``cut_after`` marks, and the row that
+    each comes from. A text without such bytes stays whole."""
+    offsets, data = text_buffers(column)
+    cuts = [offsets]
+    for row in np.flatnonzero(np.diff(offsets) > most):
+        at, stop = offsets[row] + most, offsets[row + 1]
+        while at < stop:
+            after = np.flatnonzero(cut_after[data[at:min(at + most, stop)]])
+            if len(after):
+                cuts.append(np.array([at + after[0] + 1]))
+            at += after[0] + 1 + most if len(after) else most
+    parts = np.sort(np.concatenate(cuts))
+    rows = np.searchsorted(offsets, parts[:-1], "right") - 1
+    texts = pa.Array.from_buffers(pa.large_binary(), len(parts) - 1, [None, pa.py_buffer(parts), pa.py_buffer(data)])
+    return texts, rows
+
+
 def word_blocks(column: pa.Array | pa.ChunkedArray, rule: WordRule = SPACED) -> Iterator[WordBlock]:
     """The hashed words of a text column."""
     if len(column) == 0:
@@ -123,11 +151,7 @@ def word_blocks(column: pa.Array | pa.ChunkedArray, rule: WordRule = SPACED) ->
         end[:-1] &= ~w[1:]
         end[inner - 1] = w[inner - 1]
         start, end = np.flatnonzero(start), np.flatnonzero(end) + 1
-        up, down = _power_tables(len(b) + 1)
-        total = np.zeros(len(b) + 1, np.uint64)
-        np.cumsum(rule.value[b] * up[:len(b)], out=total[1:])
-        yield WordBlock(row, b, start, end, mix((total[end] - total[start]) * down[start]),
-                        np.searchsorted(start, rows))
+        yield WordBlock(row, b, start, end, run_hashes(b, rule)(start, end), np.searchsorted(start, rows))
 
 
 def shingle_sets(column: pa.Array | pa.ChunkedArray, words: int,
