@@ -16,6 +16,7 @@ fuller one only lets more rare phrases be counted too.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -40,7 +41,7 @@ RANKED_APART = 64
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _ENDS = np.isin(np.arange(256), list(PIECE_ENDS))
-_NONE = np.zeros(FILTER_BITS // 8, np.uint8)
+_NONE = zlib.compress(bytes(FILTER_BITS // 8), 1)
 
 
 def collocations(docs: DataFrame, part: str = "lang", longest: int = 5, threshold: int = 100, most: int = 2000,
@@ -66,14 +67,14 @@ def collocations(docs: DataFrame, part: str = "lang", longest: int = 5, threshol
     return _ranked(_described(texts, counts, frequent, longest), counts, most).withColumnRenamed("part", part)
 
 
-def phrase_counts(texts: DataFrame, shards: int, longest: int, threshold: int) -> tuple[DataFrame, np.ndarray]:
+def phrase_counts(texts: DataFrame, shards: int, longest: int, threshold: int) -> tuple[DataFrame, bytes]:
     """(phrase, n) of all phrases of up to ``longest`` words with n >= ``threshold``, and
     their bit set, from ``texts`` (part, text, shard). ``phrase`` is a hash of the part
     and the words; that of a part alone counts all its words."""
     known, done, active = [_NONE], [], None
     for step in count():
         now, before = known[step], known[step - shards] if step >= shards else _NONE
-        if step >= shards and np.array_equal(now, before):
+        if step >= shards and now == before:
             break
         found = (texts.where(F.col("shard") == step % shards)
                  .mapInArrow(_active_phrases(now, before, step < shards, longest), "phrase long, n long")
@@ -83,21 +84,26 @@ def phrase_counts(texts: DataFrame, shards: int, longest: int, threshold: int) -
         active = cut_lineage(found.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("since").alias("since")))
         reached = active.where(F.col("n") >= threshold)
         done.append(reached.where(F.col("since") == step - shards + 1))
-        known.append(now | _bit_set(reached))
+        known.append(_with_bits(now, reached))
     counts = reached.where(F.col("since") > step - shards)
     for finished in done:
         counts = counts.unionByName(finished)
     return cut_lineage(counts.select("phrase", "n")), known[-1]
 
 
-def _bit_set(phrases: DataFrame) -> np.ndarray:
+def _with_bits(known: bytes, phrases: DataFrame) -> bytes:
+    """The compressed bit set ``known`` with the bits of more phrases."""
     slot = F.pmod("phrase", F.lit(FILTER_BITS)) + 1
     rows = phrases.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
-    out = _NONE.copy()
+    out = _bits(known).copy()
     for bucket, bits in rows:
-        out[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
+        out[(bucket - 1) * len(bits):bucket * len(bits)] |= np.frombuffer(bits, np.uint8)
+    return zlib.compress(out.tobytes(), 1)
+
+
+def _bits(known: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(known), np.uint8)
 
 
 def _within(bits: np.ndarray, phrases: np.ndarray) -> np.ndarray:
@@ -144,20 +150,21 @@ def _phrases(batch: pa.RecordBatch, longest: int) -> Iterator[_Phrases]:
         yield _Phrases(block.data, block.start, block.end, row, part, hashes, whole)
 
 
-def _active_phrases(now: np.ndarray, before: np.ndarray, first_circle: bool, longest: int):
+def _active_phrases(now: bytes, before: bytes, first_circle: bool, longest: int):
     """Counts of the active phrases; single words are active in the first circle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
+        reached, done = _bits(now), _bits(before)
         for batch in batches:
             for p in _phrases(batch, longest):
                 if first_circle:
                     held += [p.part, p.hashes[0]]
                 for k in range(1, longest):
                     shorter = p.hashes[k - 1]
-                    ready = _within(now, shorter)
+                    ready = _within(reached, shorter)
                     if not ready.any():
                         break
-                    gone = _within(before, shorter)
+                    gone = _within(done, shorter)
                     active = ready[:-1] & ready[1:] & ~(gone[:-1] & gone[1:]) & p.whole[k]
                     held.append(p.hashes[k][active])
                 size += sum(map(len, held[-longest - 1:]))
@@ -174,7 +181,7 @@ def _tally(phrases: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(n.astype(np.int64))], ["phrase", "n"])
 
 
-def _described(texts: DataFrame, counts: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
+def _described(texts: DataFrame, counts: DataFrame, frequent: bytes, longest: int) -> DataFrame:
     """(phrase, part, part_id, text, a, cuts) of each frequent phrase of two or more words."""
     found = texts.mapInArrow(_spelled(frequent, longest), "phrase long, part string, part_id long, text string, "
                              "heads array<long>, tails array<long>")
@@ -182,15 +189,15 @@ def _described(texts: DataFrame, counts: DataFrame, frequent: np.ndarray, longes
     return cut_lineage(once.join(counts, "phrase").select("phrase", "p.*", F.col("n").alias("a")))
 
 
-def _spelled(frequent: np.ndarray, longest: int):
+def _spelled(frequent: bytes, longest: int):
     """Each phrase in the bit set once per task, with its words and the two phrases
     that each cut leaves."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty(0, np.uint64)
+        seen, reached = np.empty(0, np.uint64), _bits(frequent)
         for batch in batches:
             parts = batch.column("part")
             for p in _phrases(batch, longest):
-                known = [_within(frequent, h) for h in p.hashes]
+                known = [_within(reached, h) for h in p.hashes]
                 rows, fresh = [], []
                 for k in range(1, longest):
                     at = np.flatnonzero(known[k] & known[k - 1][:-1] & known[k - 1][1:] & p.whole[k])
