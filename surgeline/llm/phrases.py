@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surgeline import fs
 from surgeline.llm.words import cut_long_rows, mix, word_blocks, word_rule
 from surgeline.session import cut_lineage, scratch_path
 
@@ -45,7 +46,7 @@ _NONE = zlib.compress(bytes(FILTER_BITS // 8), 1)
 
 
 def collocations(docs: DataFrame, part: str = "lang", longest: int = 5, threshold: int = 100, most: int = 2000,
-                 shards: int = 3) -> DataFrame:
+                 shards: int = 2) -> DataFrame:
     """The ``most`` best phrases of two to ``longest`` words of each value of ``part``.
 
     Texts are lower-cased (A-Z), cut into pieces at ``.,;:!?`` and line ends, and into
@@ -71,7 +72,8 @@ def phrase_counts(texts: DataFrame, shards: int, longest: int, threshold: int) -
     """(phrase, n) of all phrases of up to ``longest`` words with n >= ``threshold``, and
     their bit set, from ``texts`` (part, text, shard). ``phrase`` is a hash of the part
     and the words; that of a part alone counts all its words."""
-    known, done, active = [_NONE], [], None
+    spark, folder = texts.sparkSession, scratch_path(texts.sparkSession, "phrase_counts")
+    known, active = [_NONE], None
     for step in count():
         now, before = known[step], known[step - shards] if step >= shards else _NONE
         if step >= shards and now == before:
@@ -81,14 +83,16 @@ def phrase_counts(texts: DataFrame, shards: int, longest: int, threshold: int) -
                  .withColumn("since", F.lit(step)))
         if active is not None:
             found = found.unionByName(active.where(F.col("since") > step - shards))
-        active = cut_lineage(found.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("since").alias("since")))
+        found.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("since").alias("since")).write.parquet(f"{folder}/{step}")
+        if step:
+            fs.delete_own(spark, f"{folder}/{step - 1}")
+        active = spark.read.parquet(f"{folder}/{step}")
         reached = active.where(F.col("n") >= threshold)
-        done.append(reached.where(F.col("since") == step - shards + 1))
+        finished = F.col("since") == step - shards + 1
+        reached.where(finished).select("phrase", "n").write.parquet(f"{folder}/counts/step={step}")
         known.append(_with_bits(now, reached))
-    counts = reached.where(F.col("since") > step - shards)
-    for finished in done:
-        counts = counts.unionByName(finished)
-    return cut_lineage(counts.select("phrase", "n")), known[-1]
+    reached.where(F.col("since") > step - shards).select("phrase", "n").write.parquet(f"{folder}/counts/step={step}")
+    return spark.read.parquet(f"{folder}/counts").select("phrase", "n"), known[-1]
 
 
 def _with_bits(known: bytes, phrases: DataFrame) -> bytes:
