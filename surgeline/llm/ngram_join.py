@@ -12,6 +12,8 @@ link when ``100 * intersection >= percent * union`` of their sets of word runs.
    that hold them. A prefix takes rare elements singly and, where these do not
    reach, extends into the frequent ones, which count only as combinations of
    two from one class. Two linked sets always share a single or a combination.
+   Sets of similar size must share more than others, so a set has a prefix for each
+   narrow band of partner sizes, and combinations count between the same two bands only.
 4. Nodes that share a signature are compared with the most typical node among
    them. Only those still unconnected afterwards are compared with each other,
    so a group of n copies needs about n comparisons. Each comparison is exact.
@@ -20,7 +22,9 @@ link when ``100 * intersection >= percent * union`` of their sets of word runs.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgeline.llm.components import connected_components
+from surgeline.llm.id_filter import with_probable
 from surgeline.llm.words import mix, shingle_sets
 from surgeline.session import cut_lineage
 
@@ -37,18 +42,16 @@ RARE = 8
 #: elements, chosen by hash: three times what a set may lack, which at this size
 #: always holds a whole prefix.
 LARGE = 10
-#: Bits of the filter that spares most texts the join with the remaining nodes.
-FILTER_BITS = 1 << 24
 #: Prefix elements for each class of frequent elements.
 CLASS_SIZE = 3
-
-
-def allowed(n, percent: int):
-    """How many of its n elements a set may lack in a set it links with."""
-    return n - (percent * n + 99) // 100
+#: The smallest size in each band of set sizes; a band is a tenth wide.
+BANDS = [1]
+while BANDS[-1] < 1 << 40:
+    BANDS.append(max(BANDS[-1] + 1, BANDS[-1] * 11 // 10))
 
 
 def _allowed(percent: int):
+    """How many of its n elements a set may lack in any set it links with."""
     return F.expr(f"n - ({percent} * n + 99) div 100")
 
 
@@ -95,9 +98,31 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
-def _scales(n: int, percent: int) -> range:
-    """The scales of n itself and of every set that a set of n elements may link with."""
-    return range(((percent * n + 99) // 100).bit_length(), (n * 100 // percent).bit_length() + 1)
+def _overlap(n: int, m: int, percent: int) -> int:
+    """How many elements sets of n and m elements share at least if they link."""
+    return -(-percent * (n + m) // (100 + percent))
+
+
+@dataclass(frozen=True)
+class _Partners:
+    """One band of sizes that a set's partners may have: the number of the two bands,
+    their scale and classes of frequent elements, which both sides see alike, and how
+    many of its elements the set may lack in such a partner."""
+
+    bands: int
+    scale: int
+    classes: int
+    lacks: int
+
+
+def _partners(n: int, percent: int) -> Iterator[_Partners]:
+    least, most = (percent * n + 99) // 100, n * 100 // percent
+    own = bisect_right(BANDS, n) - 1
+    for band in range(bisect_right(BANDS, least) - 1, bisect_right(BANDS, most)):
+        low, high = sorted((own, band))
+        lacks = BANDS[high] - min(BANDS[high], _overlap(BANDS[low], BANDS[high], percent))
+        yield _Partners(low * len(BANDS) + high, BANDS[low].bit_length(), max(1, lacks // CLASS_SIZE),
+                        n - _overlap(n, max(BANDS[band], least), percent))
 
 
 def _within(elements: np.ndarray, scale: int, percent: int) -> np.ndarray:
@@ -106,20 +131,10 @@ def _within(elements: np.ndarray, scale: int, percent: int) -> np.ndarray:
     return elements <= np.uint64(int(part * ((1 << 64) - 1)) if part < 1 else (1 << 64) - 1)
 
 
-def _probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``, and a few others, by a bit filter of
-    bounded size. It spares the join that follows most of the texts."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    place, bit = F.floor(slot / 64), F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {FILTER_BITS}) % 64))")
-    bits = ids.select(place.alias("_place"), bit.alias("_bit")).groupBy("_place").agg(F.bit_or("_bit").alias("_bits"))
-    return (docs.withColumn("_place", place).join(F.broadcast(bits), "_place")
-            .where(F.col("_bits").bitwiseAND(bit) != 0).drop("_place", "_bits"))
-
-
 def _near_links(docs: DataFrame, near: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect the nodes in ``near`` (node, set_id)."""
     near = near.withColumnRenamed("node", "doc_id")
-    texts = _probably_in(docs, near).join(near, "doc_id")
+    texts = with_probable(docs, near, "likely").where("likely").drop("likely").join(near, "doc_id")
     sets = cut_lineage(texts.mapInArrow(
         _element_sets(words, percent), "node long, n long, elements array<long>, joined long, part long"))
     # Elements are in unsigned order, so those to join on stand first.
@@ -224,7 +239,8 @@ def _element_sets(words: int, percent: int):
             want = batch.column("set_id").to_pylist()
             for row, s in shingle_sets(batch.column("text"), words):
                 if _set_id(s) == want[row]:
-                    joined = max(np.count_nonzero(_within(s, scale, percent)) for scale in _scales(len(s), percent))
+                    scales = {p.scale for p in _partners(len(s), percent)}
+                    joined = max(np.count_nonzero(_within(s, scale, percent)) for scale in scales)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("doc_id").slice(row, 1), pa.array([len(s)], pa.int64()),
                          pa.ListArray.from_arrays(pa.array([0, len(s)], pa.int32()), pa.array(s.view(np.int64))),
@@ -255,14 +271,14 @@ def prefix_signatures(n: int, part: int, held: np.ndarray, common: np.ndarray, p
 
     ``part`` of them are among those that large sets are joined on. ``common`` has the
     elements that other sets hold too, and ``held`` in how many, in ascending order. The elements
-    joined on and the number of classes depend on the scale of n. A set whose
-    linked sets may be of another scale signs for both.
+    joined on, the length of the prefix and the number of classes depend on the
+    size of the partner, so a set signs for each band of sizes that it may link with.
     """
     found = [common[:0]]
-    for scale in _scales(n, percent):
-        mine = _within(common, scale, percent)
+    for p in _partners(n, percent):
+        mine = _within(common, p.scale, percent)
         elements, nodes = common[mine], held[mine]
-        need = allowed(n, percent) + 1 - ((part if scale >= LARGE else n) - len(elements))
+        need = p.lacks + 1 - ((part if p.scale >= LARGE else n) - len(elements))
         if need <= 0:
             continue
         rare = int(np.searchsorted(nodes, RARE, "right"))
@@ -271,8 +287,7 @@ def prefix_signatures(n: int, part: int, held: np.ndarray, common: np.ndarray, p
         if need <= 0:
             continue
         frequent = elements[rare:]
-        classes = max(1, allowed(1 << (scale - 1), percent) // CLASS_SIZE)
-        of = mix(frequent) % np.uint64(classes)
+        of = mix(frequent) % np.uint64(p.classes)
         counts = np.ones(len(of), np.int64)
         counts[np.unique(of, return_index=True)[1]] = 0  # the first of a class has no partner yet
         taken = int(np.searchsorted(np.cumsum(counts), need)) + 1
@@ -282,5 +297,5 @@ def prefix_signatures(n: int, part: int, held: np.ndarray, common: np.ndarray, p
             same = c[apart:] == c[:-apart]
             if not same.any():
                 break
-            found.append(mix(mix(e[:-apart][same]) + e[apart:][same] + np.uint64(scale)))
+            found.append(mix(mix(e[:-apart][same]) + e[apart:][same] + np.uint64(p.bands)))
     return np.unique(np.concatenate(found))
