@@ -106,10 +106,12 @@ def _overlap(n: int, m: int, percent: int) -> int:
 @dataclass(frozen=True)
 class _Partners:
     """One band of sizes that a set's partners may have: the number of the two bands,
-    their scale and classes of frequent elements, which both sides see alike, and how
-    many of its elements the set may lack in such a partner."""
+    the side of the set (0 the smaller band, 1 the larger, 2 the same), the scale and
+    classes of frequent elements, which both sides see alike, and how many of its
+    elements the set may lack in such a partner."""
 
     bands: int
+    side: int
     scale: int
     classes: int
     lacks: int
@@ -121,7 +123,8 @@ def _partners(n: int, percent: int) -> Iterator[_Partners]:
     for band in range(bisect_right(BANDS, least) - 1, bisect_right(BANDS, most)):
         low, high = sorted((own, band))
         lacks = BANDS[high] - min(BANDS[high], _overlap(BANDS[low], BANDS[high], percent))
-        yield _Partners(low * len(BANDS) + high, BANDS[low].bit_length(), max(1, lacks // CLASS_SIZE),
+        side = 2 if low == high else int(own == high)
+        yield _Partners(low * len(BANDS) + high, side, BANDS[low].bit_length(), max(1, lacks // CLASS_SIZE),
                         n - _overlap(n, max(BANDS[band], least), percent))
 
 
@@ -145,7 +148,7 @@ def _near_links(docs: DataFrame, near: DataFrame, words: int, percent: int) -> D
     ordered = ordered.join(sets.select("node", "n", "joined", "part"), "node").select(
         "node", "n", "joined", "part", F.col("common.nodes").alias("nodes"), F.col("common.element").alias("elements"))
     signed = cut_lineage(ordered.mapInArrow(
-        _signatures(percent), "signature long, node long, n long, common long"))
+        _signatures(percent), "signature long, side long, node long, n long, common long"))
 
     typical = (signed.groupBy("signature")
                .agg(F.min(F.struct(F.expr("n - common"), "node", "n", "common")).alias("t"), F.count("*").alias("nodes"))
@@ -161,10 +164,12 @@ def _near_links(docs: DataFrame, near: DataFrame, words: int, percent: int) -> D
                  .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("n").alias("least_n"),
                       F.max("common").alias("most_common")).where("lo < hi"))
     rest = cut_lineage(signed.join(unsettled, "signature").where(_can_link("n", "common", "least_n", "most_common", percent))
-                       .select("signature", "node", "n", "common", "component"))
-    other = rest.select("signature", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "common", "component")))
-    pairs = (rest.join(other, (rest.signature == other.signature) & (F.col("component") < F.col("component_b"))
-                       & _can_link("n", "common", "n_b", "common_b", percent))
+                       .select("signature", "side", "node", "n", "common", "component"))
+    other = rest.where("side > 0").select(
+        F.col("signature").alias("same"), *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "common", "component")))
+    once = F.expr("component < component_b or side = 0 and component > component_b")
+    pairs = (rest.where("side <> 1").join(other, (F.col("signature") == F.col("same")) & once
+                                          & _can_link("n", "common", "n_b", "common_b", percent))
              .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
     return first.unionByName(_verified(pairs, sets, percent))
 
@@ -259,22 +264,23 @@ def _signatures(percent: int):
                 size = int(n[row])
                 e = np.asarray(elements[row].values).view(np.uint64)
                 joined, part = batch.column("joined")[row].as_py(), batch.column("part")[row].as_py()
-                s = prefix_signatures(size, part, np.asarray(held[row].values), e, percent)
+                s, side = prefix_signatures(size, part, np.asarray(held[row].values), e, percent)
                 if len(s):
-                    yield _columns(signature=s, node=np.full(len(s), node[row]), n=np.full(len(s), size),
+                    yield _columns(signature=s, side=side, node=np.full(len(s), node[row]), n=np.full(len(s), size),
                                    common=np.full(len(s), size - joined + len(e)))
     return run
 
 
-def prefix_signatures(n: int, part: int, held: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a set of n elements.
+def prefix_signatures(n: int, part: int, held: np.ndarray, common: np.ndarray,
+                      percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of a set of n elements and the side that the set has in each.
 
     ``part`` of them are among those that large sets are joined on. ``common`` has the
     elements that other sets hold too, and ``held`` in how many, in ascending order. The elements
     joined on, the length of the prefix and the number of classes depend on the
     size of the partner, so a set signs for each band of sizes that it may link with.
     """
-    found = [common[:0]]
+    single, found, sides = [common[:0]], [common[:0]], [np.empty(0, np.int64)]
     for p in _partners(n, percent):
         mine = _within(common, p.scale, percent)
         elements, nodes = common[mine], held[mine]
@@ -282,7 +288,7 @@ def prefix_signatures(n: int, part: int, held: np.ndarray, common: np.ndarray, p
         if need <= 0:
             continue
         rare = int(np.searchsorted(nodes, RARE, "right"))
-        found.append(elements[:min(rare, need)])
+        single.append(elements[:min(rare, need)])
         need -= min(rare, need)
         if need <= 0:
             continue
@@ -298,4 +304,6 @@ def prefix_signatures(n: int, part: int, held: np.ndarray, common: np.ndarray, p
             if not same.any():
                 break
             found.append(mix(mix(e[:-apart][same]) + e[apart:][same] + np.uint64(p.bands)))
-    return np.unique(np.concatenate(found))
+            sides.append(np.full(np.count_nonzero(same), p.side))
+    alone = np.unique(np.concatenate(single))
+    return np.concatenate([alone, *found]), np.concatenate([np.full(len(alone), 2), *sides])
