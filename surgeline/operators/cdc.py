@@ -147,19 +147,18 @@ def redeliveries(digests: DataFrame) -> DataFrame:
                     F.col("_first.offset").alias("first_offset"), "n_copies"))
 
 
-def late_messages(raw: DataFrame, slack_us: int = 10_000_000, block: int = 1 << 16) -> DataFrame:
-    """Messages whose partition already held a message with a smaller offset
-    and a timestamp more than ``slack_us`` later.
+def with_newest_before(raw: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """One row per topic position with ``newest_before``: the greatest timestamp, in
+    microseconds, among the messages of its partition with a smaller offset.
 
     A running maximum per Kafka partition would put a whole partition in
     one task.  Offsets are cut into blocks of ``block``; one shuffle places
     each (partition, block) in one task, where a window drops repeated
     positions and keeps the running maximum inside the block.  The block
     maxima form a small table whose prefix maximum per partition is joined
-    back.  Rows landed twice at one position count once.
+    back.
     """
-    msgs = raw.select("partition", "offset", "timestamp", F.unix_micros(F.col("timestamp")).alias("_ts"),
-                      F.floor(F.col("offset") / F.lit(block)).alias("_block"))
+    msgs = raw.withColumns({"_ts": F.unix_micros(F.col("timestamp")), "_block": F.floor(F.col("offset") / F.lit(block))})
     placed = msgs.repartition("partition", "_block")
     copy = Window.partitionBy("partition", "_block", "offset").orderBy("_ts")
     unique = placed.withColumn("_copy", F.row_number().over(copy)).where(F.col("_copy") == 1)
@@ -168,10 +167,17 @@ def late_messages(raw: DataFrame, slack_us: int = 10_000_000, block: int = 1 <<
     per_block = scanned.groupBy("partition", "_block").agg(F.max("_ts").alias("_block_max"))
     earlier = Window.partitionBy("partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_block.select("partition", "_block", F.max("_block_max").over(earlier).alias("_before_block"))
-    joined = scanned.join(prefix, ["partition", "_block"], "left")
-    prior_max = F.greatest(F.col("_in_block"), F.col("_before_block"))
-    return (joined.where(prior_max - F.col("_ts") > F.lit(slack_us))
-            .select("partition", "offset", "timestamp", (prior_max - F.col("_ts")).alias("lateness_us")))
+    return (scanned.join(prefix, ["partition", "_block"], "left")
+            .select(*raw.columns, F.greatest(F.col("_in_block"), F.col("_before_block")).alias("newest_before")))
+
+
+def late_messages(raw: DataFrame, slack_us: int = 10_000_000, block: int = 1 << 16) -> DataFrame:
+    """Messages whose partition already held a message with a smaller offset
+    and a timestamp more than ``slack_us`` later. Rows landed twice at one position
+    count once."""
+    behind = F.col("newest_before") - F.unix_micros(F.col("timestamp"))
+    return (with_newest_before(raw.select("partition", "offset", "timestamp"), block).where(behind > F.lit(slack_us))
+            .select("partition", "offset", "timestamp", behind.alias("lateness_us")))
 
 
 def latest_states(decoded: DataFrame) -> DataFrame:

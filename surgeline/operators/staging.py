@@ -14,12 +14,6 @@ from surgeline.operators import cdc
 EXTRACT_KEY = ["order_id", "_loaded_at"]
 
 
-def has_rows(df: DataFrame) -> bool:
-    """Whether ``df`` holds any row; jobs skip training or drift analysis
-    when it does not.  Reads at most one row."""
-    return not df.isEmpty()
-
-
 def stage_orders(orders: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The five order columns unchanged plus ``_loaded_at``, one timestamp for
     the whole run taken when the run starts.  No filter, no de-duplication."""

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgeline.functions import envelope as env
 from surgeline.session import cut_lineage
 
 
@@ -78,8 +77,3 @@ def heavy_hitters(inserts: DataFrame, k: int = 10) -> DataFrame:
     share = F.col("n_orders") / F.lit(total) if total else F.lit(None).cast("double")
     return top.select(F.row_number().over(w).alias("rank"), "product_id", "n_orders",
                       share.cast("double").alias("share"))
-
-
-def creates_without_product(decoded: DataFrame) -> DataFrame:
-    """Inserted orders that the statistics set aside (NULL product_id)."""
-    return decoded.where((F.col("status") == env.OK) & (F.col("op") == "c") & F.col("product_id").isNull())

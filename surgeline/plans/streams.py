@@ -5,6 +5,8 @@ paths are given."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ STATS_COLUMNS = jobs.STATS_COLUMNS
 def product_window_stats_stream(spark: SparkSession, tables_dir: str, stats_path: str | None = None,
                                 checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuous statistics job run over the landed topic until it is drained.
-    Messages that the statistics cannot use are set aside beside the log."""
+    How many messages the statistics cannot use is kept for each batch."""
     run = jobs.run_product_stats(spark, topic.landed_topic(tables_dir),
                                  stats_path or session.scratch_path(spark, "product_stats"), checkpoint,
                                  max_files_per_trigger=max_files_per_trigger)
@@ -42,6 +44,20 @@ def product_window_stats_stream_quality(spark: SparkSession, tables_dir: str, ch
     return issues.join(counts, "issue", "left").select("issue", F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages"))
 
 
+@job
+def product_window_stats_final(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                               late_path: str | None = None, checkpoint: str | None = None,
+                               lateness: dt.timedelta = dt.timedelta(minutes=10),
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Statistics written once, when a window can no longer change. Creates that
+    arrive later than ``lateness`` are set aside in a table of their own."""
+    run = jobs.run_final_product_stats(
+        spark, topic.landed_topic(tables_dir), out_path or session.scratch_path(spark, "final_product_stats"),
+        late_path or session.scratch_path(spark, "late_creates"), checkpoint, lateness=lateness,
+        max_files_per_trigger=max_files_per_trigger)
+    return spark.read.parquet(run.path).select(*STATS_COLUMNS)
+
+
 @job
 def product_window_stats_proctime(spark: SparkSession, tables_dir: str, stats_path: str | None = None) -> DataFrame:
     """The statistics windowed on arrival time, as the original job ran."""

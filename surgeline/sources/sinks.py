@@ -52,6 +52,38 @@ class KeyedTable:
         marker = json.loads(fs.read_text(self.spark, self.marker))
         return self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(self.path)
 
+    def read_touched(self, rows: DataFrame) -> DataFrame | None:
+        """The stored rows of all partitions that ``rows`` fall in."""
+        old = self.read()
+        if old is None:
+            return None
+        for column in self.partition_by:
+            touched = [r[0] for r in rows.select(column).distinct().collect()]
+            known = F.col(column).isin([v for v in touched if v is not None])
+            old = old.where(known | F.col(column).isNull() if None in touched else known)
+        return old
+
+    def accumulate(self, updates: DataFrame, batch_id: int, values: dict[str, str]) -> DataFrame:
+        """Combine ``updates`` with the stored values of their keys; return the rows of these keys.
+
+        ``values`` names the aggregate that combines each value column, such as
+        ``sum``. Every row keeps the values from before its latest batch, so a batch
+        that is applied again after a failure counts once.
+        """
+        columns = [*self.keys, *self.partition_by]
+        updates = session.cut_lineage(updates.select(*columns, *values))
+        rows, old = updates.withColumn("_old", F.lit(False)), self.read_touched(updates)
+        if old is not None:
+            prior = [F.when(F.col("batch") == batch_id, F.col(f"before_{v}")).otherwise(F.col(v)).alias(v) for v in values]
+            stored = old.join(updates.select(*self.keys).distinct(), self.keys, "left_semi")
+            rows = rows.unionByName(stored.select(*columns, *prior, F.lit(True).alias("_old")))
+        out = session.cut_lineage(rows.groupBy(*columns).agg(
+            *[F.expr(f"{how}({v})").alias(v) for v, how in values.items()],
+            *[F.expr(f"{how}(case when _old then {v} end)").alias(f"before_{v}") for v, how in values.items()],
+        ).withColumn("batch", F.lit(batch_id).cast("long")))
+        self.merge(out, check_unique=False)
+        return out.select(*columns, *values)
+
     def check_unique(self, updates: DataFrame) -> None:
         dup = updates.groupBy(*self.keys).count().where(F.col("count") > 1).limit(1).collect()
         if dup:
@@ -110,11 +142,7 @@ class KeyedTable:
 
     def _merged(self, batch: DataFrame, newer_than: list[str] | None) -> DataFrame:
         """The stored rows of all partitions that the batch touches, with the batch."""
-        old = self.read()
-        for column in self.partition_by:
-            touched = [r[0] for r in batch.select(column).distinct().collect()]
-            known = F.col(column).isin([v for v in touched if v is not None])
-            old = old.where(known | F.col(column).isNull() if None in touched else known)
+        old = self.read_touched(batch)
         cols = old.columns
         batch = batch.select(*cols)
         if not newer_than:

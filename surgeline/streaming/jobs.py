@@ -10,19 +10,24 @@ micro-batch id, which a replay overwrites instead of duplicating.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from surgeline import fs
 from surgeline.functions import envelope as env
 from surgeline.operators import cdc, features, model as m, windows
 from surgeline.session import cut_lineage
 from surgeline.sources import changes as topic
+from surgeline.sources.jdbc import DatabaseTable
 from surgeline.sources.sinks import KeyedTable
 from surgeline.streaming import runner
+from surgeline.streaming.positions import SeenPositions
 
 STATS_KEYS = ["product_id", "window_start"]
 STATS_COLUMNS = ["product_id", "window_start", "window_end", "avg_quantity"]
@@ -42,61 +47,88 @@ def stats_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, STATS_KEYS, partition_by=["window_date"])
 
 
-def _statistics_from_log(spark: SparkSession, log_path: str, clock: str, integer_avg: bool, use):
-    """A batch function that keeps statistics without state in the stream.
+def _each_message_once(spark: SparkSession, state_path: str, use):
+    """A batch function that decodes the messages of a batch and hands ``use`` those
+    whose topic position no earlier batch held."""
+    seen = SeenPositions(spark, f"{state_path}/seen")
 
-    Every batch decodes its messages once and writes what it holds under its
-    batch id: creates, by hour, to ``log_path``/creates, and messages that the
-    statistics cannot use to ``log_path``/issues. The windows that the batch
-    touches are then computed anew from the log, with one row per topic position,
-    and handed to ``use``. A replayed batch overwrites its own folders.
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fresh = cut_lineage(seen.first_deliveries(cdc.per_position(batch, cdc.decode_envelope), batch_id))
+        use(fresh, batch_id)
+        seen.remember(fresh, batch_id)
+
+    return run
+
+
+def _creates(decoded: DataFrame) -> DataFrame:
+    return cdc.filter_ops(decoded, ("c",)).where(F.col("product_id").isNotNull())
+
+
+def _window_sums(creates: DataFrame, clock_time: Column) -> DataFrame:
+    """Sum and count of quantity per product and 10-second window, for a table that adds them up."""
+    return windows.window_partials(creates.withColumn("proc_time", clock_time)).select(
+        "product_id", F.col("window.start").alias("window_start"), "quantity_sum", "quantity_count",
+        F.to_date("window.start").alias("window_date"))
+
+
+def _window_stats(sums: DataFrame, integer_avg: bool = True) -> DataFrame:
+    start = F.col("window_start")
+    window = F.struct(start.alias("start"), (start + F.expr("interval 10 seconds")).alias("end"))
+    return windows.finish_stats(sums.withColumn("window", window), integer_avg)
+
+
+SUMS = {"quantity_sum": "sum", "quantity_count": "sum"}
+
+
+def _statistics(spark: SparkSession, state_path: str, clock: str, integer_avg: bool, use):
+    """A batch function that adds the creates of a batch to the sums of their windows
+    and hands ``use`` the statistics of all windows that changed.
+
+    The sums are a table partitioned by day, of which a batch reads and writes only
+    the days it touches. How many messages the statistics cannot use is written
+    under the batch id. A replayed batch has the effect of one.
     """
-    creates_schema = ("partition int, offset bigint, product_id bigint, quantity int, proc_time timestamp, "
-                      "batch bigint, hour timestamp")
+    sums = KeyedTable(spark, f"{state_path}/windows", STATS_KEYS, partition_by=["window_date"])
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        decoded = cut_lineage(cdc.per_position(batch, cdc.decode_envelope))
+    def run(fresh: DataFrame, batch_id: int) -> None:
         no_product = (F.col("status") == env.OK) & (F.col("op") == "c") & F.col("product_id").isNull()
-        issue = F.when(F.col("status") != env.OK, F.col("status")).when(no_product, ISSUES[2])
-        (decoded.withColumn("issue", issue).where("issue is not null").select("partition", "offset", "issue", "order_id")
-         .write.mode("overwrite").parquet(f"{log_path}/issues/batch={batch_id}"))
-        time = F.col("timestamp") if clock == "message" else F.current_timestamp()
-        creates = cdc.filter_ops(decoded, ("c",)).where("product_id is not null").select(
-            "partition", "offset", "product_id", "quantity", time.alias("proc_time"))
-        (creates.withColumn("hour", F.date_trunc("hour", "proc_time")).write.mode("overwrite").partitionBy("hour")
-         .option("partitionOverwriteMode", "static").parquet(f"{log_path}/creates/batch={batch_id}"))
-        log = spark.read.schema(creates_schema).parquet(f"{log_path}/creates")
-        mine = log.where(F.col("batch") == batch_id)
-        hours = [r.hour for r in mine.select("hour").distinct().collect()]
-        window = F.window("proc_time", "10 seconds").start.alias("start")
-        touched = mine.select("product_id", window).distinct()
-        rows = (log.where(F.col("hour").isin(hours)).select("*", window).join(touched, ["product_id", "start"], "left_semi")
-                .groupBy("partition", "offset").agg(F.min(F.struct("batch", "proc_time", "product_id", "quantity")).alias("r"))
-                .select("r.*"))
-        stats = windows.finish_stats(windows.window_partials(rows, "proc_time", "10 seconds"), integer_avg)
-        use(stats.withColumn("window_date", F.to_date("window_start")), batch_id)
+        counts = [F.count_if(F.col("status") == issue).alias(issue) for issue in ISSUES[:2]]
+        (fresh.agg(*counts, F.count_if(no_product).alias(ISSUES[2])).unpivot([], list(ISSUES), "issue", "n_messages")
+         .coalesce(1).write.mode("overwrite").parquet(f"{state_path}/issues/batch={batch_id}"))
+        clock_time = F.col("timestamp") if clock == "message" else _arrival(spark, f"{state_path}/arrivals/{batch_id}")
+        touched = sums.accumulate(_window_sums(_creates(fresh), clock_time), batch_id, SUMS)
+        use(_window_stats(touched, integer_avg).withColumn("window_date", F.to_date("window_start")), batch_id)
 
-    return run
+    return _each_message_once(spark, state_path, run)
+
+
+def _arrival(spark: SparkSession, path: str) -> Column:
+    """The time at which a batch arrived, kept so that a replay has the same one."""
+    known = fs.read_text(spark, path)
+    if known is None:
+        known = str(time.time_ns() // 1000)
+        fs.write_text(spark, path, known)
+    return F.timestamp_micros(F.lit(int(known)))
 
 
-def message_issues(spark: SparkSession, log_path: str) -> DataFrame:
+def message_issues(spark: SparkSession, state_path: str) -> DataFrame:
     """(batch, issue, n_messages): messages that the statistics could not use, each
-    counted in the first batch that delivered it."""
-    rows = spark.read.schema("partition int, offset bigint, issue string, batch bigint").parquet(f"{log_path}/issues")
-    return (rows.groupBy("partition", "offset", "issue").agg(F.min("batch").alias("batch"))
-            .groupBy("batch", "issue").agg(F.count("*").alias("n_messages")))
+    counted in the first batch that delivered it. Three rows for each batch."""
+    return spark.read.schema("issue string, n_messages bigint, batch bigint").parquet(f"{state_path}/issues")
 
 
 def run_product_stats(spark: SparkSession, source: topic.ChangeSource, stats_path: str,
                       checkpoint: str | None = None, trigger: dict | None = None, clock: str = "message",
                       watermark: str | None = None, integer_avg: bool = True,
-                      max_files_per_trigger: int | None = None, log_path: str | None = None) -> StreamRun:
+                      max_files_per_trigger: int | None = None, state_path: str | None = None,
+                      database: DatabaseTable | None = None) -> StreamRun:
     """Maintain per-product 10-second statistics from the change stream.
 
     ``clock='message'`` windows on the message timestamp; ``'processing'``
-    on the arrival time of each micro-batch, as the original job did. The creates
-    seen so far are kept in the table at ``log_path``, which must stay with the
-    checkpoint, and every late message updates its window.
+    on the arrival time of each micro-batch, as the original job did. The sums of all
+    windows are kept at ``state_path``, which must stay with the checkpoint, and every
+    late message updates its window. With ``database`` the statistics are written to
+    that table too, each batch once.
 
     With ``watermark`` (a delay such as ``'10 minutes'``) windows and seen
     positions live in the stream's state instead. Both are dropped once the
@@ -116,10 +148,62 @@ def run_product_stats(spark: SparkSession, source: topic.ChangeSource, stats_pat
 
         writer = partials.writeStream.outputMode("update").foreachBatch(upsert)
         return StreamRun(runner.start(writer, checkpoint, trigger), table)
-    log_path = log_path or f"{checkpoint}-log"
-    writer = raw.writeStream.foreachBatch(_statistics_from_log(
-        spark, log_path, clock, integer_avg, lambda stats, batch_id: table.merge(stats, check_unique=False)))
-    return StreamRun(runner.start(writer, checkpoint, trigger), table, path=log_path)
+    state_path = state_path or f"{checkpoint}-state"
+
+    def write(stats: DataFrame, batch_id: int) -> None:
+        table.merge(stats, check_unique=False)
+        if database is not None:
+            database.merge(stats.select(*STATS_COLUMNS), writer=checkpoint, batch_id=batch_id)
+
+    writer = raw.writeStream.foreachBatch(_statistics(spark, state_path, clock, integer_avg, write))
+    return StreamRun(runner.start(writer, checkpoint, trigger), table, path=state_path)
+
+
+def run_final_product_stats(spark: SparkSession, source: topic.ChangeSource, out_path: str, late_path: str,
+                            checkpoint: str | None = None, trigger: dict | None = None,
+                            lateness: dt.timedelta = dt.timedelta(minutes=10), partitions: tuple[int, ...] = (0, 1, 2),
+                            max_files_per_trigger: int | None = None) -> StreamRun:
+    """Write the statistics of each product and window once, when the window is final.
+
+    A message closes the windows of its topic partition that ended ``lateness`` or
+    more before its timestamp. Creates behind that point are late: they go to
+    ``late_path`` and count in no average. A window is final once all ``partitions`` have
+    closed it. Which creates are late follows from offsets and timestamps alone, so the
+    result does not depend on how the stream is cut into batches, as long as each
+    partition arrives in offset order. Each batch writes a folder of its own, which a
+    replay overwrites with the same rows.
+    """
+    checkpoint = runner.checkpoint_for(spark, "final_product_stats", checkpoint)
+    state_path = f"{checkpoint}-state"
+    newest = KeyedTable(spark, f"{state_path}/newest", ["partition"])
+    sums = KeyedTable(spark, f"{state_path}/windows", STATS_KEYS, partition_by=["window_date"])
+    closes_after = int((lateness + dt.timedelta(seconds=10)).total_seconds() * 1_000_000)
+    closing = F.unix_micros("window_start") + closes_after
+
+    def run(fresh: DataFrame, batch_id: int) -> None:
+        own = fresh.groupBy("partition").agg(F.max(F.unix_micros("timestamp")).alias("newest"))
+        newest.accumulate(own, batch_id, {"newest": "max"})
+        state = newest.read().select("partition", "newest", F.when(F.col("batch") == batch_id, F.col("before_newest"))
+                                     .otherwise(F.col("newest")).alias("before"))
+        times = {r.partition: (r.before, r.newest) for r in state.where(F.col("partition").isin(*partitions)).collect()}
+        creates = (_creates(cdc.with_newest_before(fresh)).join(F.broadcast(state.select("partition", "before")), "partition")
+                   .withColumn("window_start", F.window("timestamp", "10 seconds").start)
+                   .withColumn("late", F.coalesce(F.greatest("newest_before", "before") >= closing, F.lit(False))))
+        creates = cut_lineage(creates)
+        (creates.where("late").select("partition", "offset", "order_id", "product_id", "quantity", "timestamp", "window_start")
+         .write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}"))
+        sums.accumulate(_window_sums(creates.where("not late"), F.col("timestamp")), batch_id, SUMS)
+        known = [times.get(p, (None, None)) for p in partitions]
+        was, now = (None if None in side else min(side) for side in zip(*known))
+        final = closing <= F.lit(now).cast("long")
+        if was is not None:
+            final &= closing > F.lit(was)
+            final &= F.col("window_date") >= F.to_date(F.timestamp_micros(F.lit(was - closes_after)))
+        (_window_stats(sums.read().where(final)).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}"))
+
+    raw = topic.read_changes(spark, source, "earliest", max_files_per_trigger)
+    writer = raw.writeStream.foreachBatch(_each_message_once(spark, state_path, run))
+    return StreamRun(runner.start(writer, checkpoint, trigger), path=out_path)
 
 
 def run_change_dedup(spark: SparkSession, source: topic.ChangeSource, out_path: str,
@@ -136,22 +220,21 @@ def run_change_dedup(spark: SparkSession, source: topic.ChangeSource, out_path:
 def run_change_counts_per_minute(spark: SparkSession, source: topic.ChangeSource, table_path: str,
                                  checkpoint: str | None = None, trigger: dict | None = None,
                                  max_files_per_trigger: int | None = None) -> StreamRun:
-    """Message counts per minute of message time and label, upserted by
-    (window_start, label); late messages update their own minute."""
-    raw = cdc.distinct_positions(topic.read_changes(spark, source, "earliest", max_files_per_trigger))
-    decoded = cdc.decode_envelope(raw)
-    counts = (decoded.groupBy(F.window("timestamp", "1 minute").alias("window"),
-                              cdc.message_label(decoded).alias("label"))
-              .agg(F.count(F.lit(1)).alias("n_messages")))
+    """Message counts per minute of message time and label, added up by
+    (window_start, label); late messages update their own minute. The topic positions
+    seen so far are kept as bitmaps beside the checkpoint."""
+    checkpoint = runner.checkpoint_for(spark, "change_counts", checkpoint)
     table = KeyedTable(spark, table_path, ["window_start", "label"], partition_by=["window_date"])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("window.start").alias("window_start"), "label", "n_messages")
-        table.merge(rows.withColumn("window_date", F.to_date("window_start")), check_unique=False)
+    def count(fresh: DataFrame, batch_id: int) -> None:
+        minute = F.window("timestamp", "1 minute").start
+        counts = (fresh.groupBy(minute.alias("window_start"), cdc.message_label(fresh).alias("label"))
+                  .agg(F.count(F.lit(1)).alias("n_messages")).withColumn("window_date", F.to_date("window_start")))
+        table.accumulate(counts, batch_id, {"n_messages": "sum"})
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
-    query = runner.start(writer, runner.checkpoint_for(spark, "change_counts", checkpoint), trigger)
-    return StreamRun(query, table)
+    raw = topic.read_changes(spark, source, "earliest", max_files_per_trigger)
+    writer = raw.writeStream.foreachBatch(_each_message_once(spark, f"{checkpoint}-state", count))
+    return StreamRun(runner.start(writer, checkpoint, trigger), table)
 
 
 def order_state_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -203,7 +286,7 @@ def run_live_price_signals(spark: SparkSession, source: topic.ChangeSource, mode
             model, m.demand_features(rows.where(F.col("avg_quantity").isNotNull()))))
         signals.merge(scored.withColumn("window_date", F.to_date("window_start")), check_unique=False)
 
-    writer = raw.writeStream.foreachBatch(_statistics_from_log(spark, f"{checkpoint}-log", "message", True, upsert))
+    writer = raw.writeStream.foreachBatch(_statistics(spark, f"{checkpoint}-state", "message", True, upsert))
     query = runner.start(writer, checkpoint, trigger)
     return StreamRun(query, signals)
 

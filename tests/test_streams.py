@@ -136,3 +136,83 @@ def test_price_stream_equals_batch_scoring(spark, sf0001):
     got = spark.read.parquet(out).select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(rejects).count() == rejected.count()
+
+
+def _final_windows(rows, lateness_s=600):
+    """Final windows and late offsets of made-up (partition, offset, timestamp, product, quantity) rows, one by one."""
+    start = lambda t: t.replace(second=t.second // 10 * 10, microsecond=0)
+    closes = lambda t: start(t) + dt.timedelta(seconds=10 + lateness_s)
+    newest, sums, late = {}, {}, set()
+    for p, o, t, product, quantity in sorted(rows, key=lambda r: r[:2]):
+        if product is not None:
+            if p in newest and newest[p] >= closes(t):
+                late.add((p, o))
+            else:
+                sums.setdefault((product, start(t)), []).append(quantity)
+        newest[p] = max(t, newest.get(p, t))
+    done = min(newest.values()) if len(newest) == 3 else None
+    return {(*k, float(sum(q) // len(q))) for k, q in sums.items() if done and closes(k[1]) <= done}, late
+
+
+def test_final_statistics_are_written_once_however_the_stream_is_cut(spark):
+    import random
+
+    from tests.messages import T0, envelope, frame, key, row
+    chance = random.Random(6)
+    rows = []
+    for p in range(3):
+        for o in range(120):
+            late = chance.choice([0, 0, 0, 590, 610, 1500])
+            t = (T0 + dt.timedelta(seconds=o * 20 - late + chance.random())).replace(microsecond=0)
+            rows.append((p, o, t, chance.choice([1, 2, None]), chance.randrange(20)))
+    want, late = _final_windows(rows)
+    assert want and late
+    messages = [(p, o, t, key(o), envelope("c", row(o, product, q)) if product else None) for p, o, t, product, q in rows]
+    for cuts in ([0, 120], [0, 13, 14, 70, 120]):
+        landing, out, late_path, checkpoint = (session.scratch_path(spark, f"test_{n}") for n in ("landing", "final", "late", "checkpoint"))
+        written = {}
+        for a, b in zip(cuts, cuts[1:]):
+            part = [m for m in messages if a <= m[1] < b] + [m for m in messages if a <= m[1] + 5 < a + 5]
+            frame(spark, part).coalesce(1).write.mode("append").parquet(landing)
+            run = jobs.run_final_product_stats(spark, ChangeSource(kind="files", path=landing), out, late_path, checkpoint)
+            now = {(r.product_id, r.window_start): r.avg_quantity for r in spark.read.parquet(run.path).collect()}
+            assert written.items() <= now.items()
+            written = now
+        got = [(r.product_id, r.window_start.replace(tzinfo=dt.timezone.utc), r.avg_quantity)
+               for r in spark.read.parquet(out).collect()]
+        assert len(got) == len(want) and set(got) == want
+        assert {(r.partition, r.offset) for r in spark.read.parquet(late_path).collect()} == late
+
+
+def test_counts_per_minute_equal_the_batch_count_across_copies_and_a_restart(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/order_changes.parquet")
+    landing, table, checkpoint = (session.scratch_path(spark, f"test_{n}") for n in ("landing", "counts", "checkpoint"))
+    for part in (raw.where("offset % 3 <> 0"), raw.where("offset % 3 <> 1")):
+        _land(spark, part, landing, 2)
+        run = jobs.run_change_counts_per_minute(spark, ChangeSource(kind="files", path=landing), table, checkpoint,
+                                                max_files_per_trigger=1)
+    decoded = cdc.decode_envelope(cdc.distinct_positions(raw))
+    want = (decoded.groupBy(F.window("timestamp", "1 minute").start.alias("window_start"), cdc.message_label(decoded).alias("label"))
+            .agg(F.count("*").alias("n_messages")))
+    assert_same(run.table.read().select(*want.columns).toPandas(), want.toPandas(), ["window_start", "label"])
+
+
+def test_a_position_counts_in_one_arrival_window(spark):
+    from tests.messages import T0, envelope, frame, key, row
+    landing, table, checkpoint = (session.scratch_path(spark, f"test_{n}") for n in ("landing", "stats", "checkpoint"))
+    for _ in range(2):
+        frame(spark, [(0, 5, T0, key(1), envelope("c", row(1, 1, 4)))]).write.mode("append").parquet(landing)
+        run = jobs.run_product_stats(spark, ChangeSource(kind="files", path=landing), table, checkpoint, clock="processing")
+    assert [r.avg_quantity for r in run.table.read().collect()] == [4.0]
+    assert jobs.message_issues(spark, run.path).where("n_messages = 0").count() == 6
+
+
+def test_a_batch_applied_again_counts_once(spark):
+    from surgeline.sources.sinks import KeyedTable
+    table = KeyedTable(spark, session.scratch_path(spark, "test_sums"), ["k"])
+    add = lambda rows, batch: table.accumulate(spark.createDataFrame(rows, "k int, v long"), batch, {"v": "sum"})
+    add([(1, 5)], 0)
+    for _ in range(2):
+        assert sorted(map(tuple, add([(1, 2), (2, 1)], 1).collect())) == [(1, 7), (2, 1)]
+    add([(2, 4)], 2)
+    assert {r.k: r.v for r in table.read().collect()} == {1: 7, 2: 5}
