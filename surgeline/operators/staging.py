@@ -117,3 +117,22 @@ def constraint_violations(orders: DataFrame, products: DataFrame) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.distinct()
+
+
+def extract_summaries(extracts: DataFrame, log2_entries: int = 16) -> DataFrame:
+    """(loaded_at, orders): a theta sketch of the order ids of each extract. Up to
+    2 ** ``log2_entries`` ids are held exactly; beyond, numbers are off by about 0.4 %."""
+    return extracts.groupBy(F.col("_loaded_at").alias("loaded_at")).agg(
+        F.theta_sketch_agg("order_id", log2_entries).alias("orders"))
+
+
+def summary_overlap(summaries: DataFrame) -> DataFrame:
+    """Orders that each two extracts share, from their summaries alone. The result has a
+    row for every pair, so the small table of summaries is joined with itself."""
+    earlier = summaries.select(F.col("loaded_at").alias("earlier_load"), F.col("orders").alias("a"))
+    later = summaries.select(F.col("loaded_at").alias("later_load"), F.col("orders").alias("b"))
+    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    only = lambda x, y: F.theta_sketch_estimate(F.theta_difference(x, y))
+    return earlier.join(later, F.col("earlier_load") < F.col("later_load")).select(
+        "earlier_load", "later_load", both.alias("n_shared"), only("a", "b").alias("n_only_earlier"),
+        only("b", "a").alias("n_only_later"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline import session
-from surgeline.operators import cdc, windows
+from surgeline.operators import cdc, delivery, windows
 from surgeline.session import cut_lineage, job
 from surgeline.sources import changes as topic
 from surgeline.sources import tables
@@ -60,7 +60,7 @@ def change_topic_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-message status, op, order id and quantity; bad messages are reported,
     never fatal.  The replay reads from the earliest offset and commits
     nothing; the total message count is logged."""
-    inspected = cdc.per_position(topic_records(spark, tables_dir), cdc.inspect_changes)
+    inspected = cut_lineage(cdc.per_position(topic_records(spark, tables_dir), cdc.inspect_changes))
     report_message_count(inspected)
     return inspected
 
@@ -198,3 +198,16 @@ def order_version_history(spark: SparkSession, tables_dir: str, out_path: str |
     versions = cdc.order_versions(cdc.decode_envelope(topic_records(spark, tables_dir)))
     versions.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+@job
+def undelivered_change_ranges(spark: SparkSession, tables_dir: str, replay_path: str | None = None) -> DataFrame:
+    """Ranges of offsets that the consumer behind ``change_receipts`` never confirmed.
+    Messages of which no copy arrived either are written to ``replay_path`` as they were."""
+    raw = topic_records(spark, tables_dir)
+    missing = cut_lineage(delivery.missing_messages(
+        delivery.delivered_positions(raw, tables.read_table(spark, tables_dir, "change_receipts"))))
+    lost = missing.where("lost").select(*cdc.POSITION)
+    cdc.distinct_positions(raw.join(lost, cdc.POSITION, "left_semi")).write.mode("errorifexists").parquet(
+        replay_path or session.scratch_path(spark, "lost_changes"))
+    return delivery.missing_ranges(missing)

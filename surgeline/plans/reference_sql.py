@@ -13,7 +13,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 TABLES = (
-    "products", "shop_orders", "order_changes", "order_snapshots", "feature_requests",
+    "products", "shop_orders", "order_changes", "change_receipts", "order_snapshots", "feature_requests",
     "demand_requests", "drift_baseline", "model_runs", "run_params", "run_metrics",
 )
 

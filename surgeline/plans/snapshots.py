@@ -89,3 +89,12 @@ def product_window_stats_backfill(spark: SparkSession, tables_dir: str, start: d
     table = changes.stats_table(spark, stats_path or session.scratch_path(spark, "product_stats_backfill"))
     table.merge(changes.with_window_date(stats), check_unique=False)
     return table.read().select(*changes.STATS_COLUMNS)
+
+
+@job
+def extract_overlap(spark: SparkSession, tables_dir: str, summary_path: str | None = None) -> DataFrame:
+    """How many orders any two extracts share. The summary of each extract is saved, so a
+    new extract is compared with all earlier ones without reading them again."""
+    path = summary_path or session.scratch_path(spark, "extract_summaries")
+    staging.extract_summaries(tables.read_table(spark, tables_dir, "order_snapshots")).write.mode("errorifexists").parquet(path)
+    return staging.summary_overlap(spark.read.parquet(path))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surgeline import fs
 
 TABLES = (
-    "products", "shop_orders", "order_changes", "order_snapshots", "feature_requests",
+    "products", "shop_orders", "order_changes", "change_receipts", "order_snapshots", "feature_requests",
     "demand_requests", "drift_baseline", "model_runs", "run_params", "run_metrics",
 )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surgeline.functions import offsets
 from surgeline.sources.sinks import KeyedTable
 
 #: Blocks of 32,768 offsets in one folder of the table.
@@ -23,9 +24,8 @@ class SeenPositions:
 
     @staticmethod
     def _placed(messages: DataFrame) -> DataFrame:
-        number = F.col("offset") + 1  # bitmaps count from one
-        block = F.bitmap_bucket_number(number)
-        return messages.withColumns({"block": block, "bit": F.bitmap_bit_position(number),
+        block = offsets.block(F.col("offset"))
+        return messages.withColumns({"block": block, "bit": offsets.bit(F.col("offset")),
                                      "folder": F.floor(block / BLOCKS_PER_FOLDER)})
 
     def first_deliveries(self, messages: DataFrame, batch_id: int) -> DataFrame:
@@ -36,9 +36,7 @@ class SeenPositions:
             return messages
         seen = stored.select("partition", "block", F.when(F.col("batch") == batch_id, F.col("before_bits"))
                              .otherwise(F.col("bits")).alias("seen"))
-        byte = "cast(conv(hex(substring(seen, cast(bit div 8 + 1 as int), 1)), 16, 10) as int)"
-        known = F.expr(f"{byte} & shiftleft(1, cast(bit % 8 as int)) <> 0")
-        return (placed.join(seen, ["partition", "block"], "left").where(~F.coalesce(known, F.lit(False)))
+        return (placed.join(seen, ["partition", "block"], "left").where(~offsets.is_set("seen", "bit"))
                 .select(*messages.columns))
 
     def remember(self, messages: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from surgeline.operators import staging
 
 ORDERS = "order_id bigint, product_id bigint, quantity int, total_amount decimal(10,2), order_timestamp timestamp"
@@ -59,3 +61,15 @@ def test_bronze_snapshot_versions_and_view(spark, sf0001):
     assert spark.read.parquet(f"{path}/{first_version}").count() == n
     assert sinks.read_materialized(spark, path).count() == n == spark.table("bronze_orders_test").count()
     assert second.select("_loaded_at").first()[0] >= first.select("_loaded_at").first()[0]
+
+
+def test_extract_overlap_is_exact_for_small_extracts_and_close_for_large_ones(spark):
+    loads = [dt.datetime(2024, 5, day) for day in (2, 3, 4)]
+    rows = [(i, loads[0]) for i in range(50)] * 2 + [(i, loads[1]) for i in range(30, 70)] + [(i, loads[2]) for i in range(90, 95)]
+    got = staging.summary_overlap(staging.extract_summaries(spark.createDataFrame(rows, "order_id long, _loaded_at timestamp")))
+    assert {(r[0].day, r[1].day): tuple(r)[2:] for r in got.collect()} == {(2, 3): (20, 30, 20), (2, 4): (0, 50, 5), (3, 4): (0, 40, 5)}
+    ids = spark.range(400_000).withColumnRenamed("id", "order_id")
+    large = ids.where("order_id < 300000").withColumn("_loaded_at", F.lit(loads[0])).unionByName(
+        ids.where("order_id >= 200000").withColumn("_loaded_at", F.lit(loads[1])))
+    row = staging.summary_overlap(staging.extract_summaries(large)).first()
+    assert all(abs(got - want) <= 4000 for got, want in zip(tuple(row)[2:], (100_000, 200_000, 100_000)))
