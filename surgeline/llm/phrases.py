@@ -37,6 +37,8 @@ WORDS = word_rule(b" \t" + PIECE_ENDS)
 FILTER_BITS = 1 << 26
 #: Phrases that a task collects before it hands on their counts.
 HELD = 1 << 21
+#: One in so many texts is searched first for the words of the frequent phrases.
+FIRST_LOOK = 16
 #: Groups in which the candidates of a part are ranked first.
 RANKED_APART = 64
 
@@ -186,25 +188,38 @@ def _tally(phrases: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _described(texts: DataFrame, counts: DataFrame, frequent: bytes, longest: int) -> DataFrame:
-    """(phrase, part, part_id, text, a, cuts) of each frequent phrase of two or more words."""
-    found = texts.mapInArrow(_spelled(frequent, longest), "phrase long, part string, part_id long, text string, "
-                             "heads array<long>, tails array<long>")
-    once = found.groupBy("phrase").agg(F.first(F.struct("part", "part_id", "text", F.arrays_zip("heads", "tails").alias("cuts"))).alias("p"))
-    return cut_lineage(once.join(counts, "phrase").select("phrase", "p.*", F.col("n").alias("a")))
+    """(phrase, part, part_id, text, a, cuts) of each frequent phrase of two or more words.
+
+    A small part of the texts holds most frequent phrases. The others are then scanned
+    for the rest only, so that few phrases are handed on by more than one task.
+    """
+    few = F.pmod(F.xxhash64("text", F.lit(0)), F.lit(FIRST_LOOK)) == 0
+
+    def described(some: DataFrame, wanted: bytes) -> DataFrame:
+        found = some.mapInArrow(_spelled(frequent, wanted, longest), "phrase long, part string, part_id long, text string, "
+                                "heads array<long>, tails array<long>")
+        row = F.struct("part", "part_id", "text", F.arrays_zip("heads", "tails").alias("cuts"))
+        return found.groupBy("phrase").agg(F.first(row).alias("p")).join(counts, "phrase").select(
+            "phrase", "p.*", F.col("n").alias("a"))
+
+    first = cut_lineage(described(texts.where(few), frequent))
+    left = counts.join(first, "phrase", "left_anti")
+    rest = described(texts.where(~few), _with_bits(_NONE, left)).join(first, "phrase", "left_anti")
+    return cut_lineage(first.unionByName(rest))
 
 
-def _spelled(frequent: bytes, longest: int):
-    """Each phrase in the bit set once per task, with its words and the two phrases
-    that each cut leaves."""
+def _spelled(frequent: bytes, wanted: bytes, longest: int):
+    """Each wanted phrase once per task, with its words and the two phrases that each
+    cut leaves."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, reached = np.empty(0, np.uint64), _bits(frequent)
+        seen, reached, asked = np.empty(0, np.uint64), _bits(frequent), _bits(wanted)
         for batch in batches:
             parts = batch.column("part")
             for p in _phrases(batch, longest):
-                known = [_within(reached, h) for h in p.hashes]
+                known = [_within(reached, h) for h in p.hashes[:-1]]
                 rows, fresh = [], []
                 for k in range(1, longest):
-                    at = np.flatnonzero(known[k] & known[k - 1][:-1] & known[k - 1][1:] & p.whole[k])
+                    at = np.flatnonzero(_within(asked, p.hashes[k]) & known[k - 1][:-1] & known[k - 1][1:] & p.whole[k])
                     phrase, first = np.unique(p.hashes[k][at], return_index=True)
                     new = ~np.isin(phrase, seen)
                     fresh.append(phrase[new])
