@@ -111,12 +111,13 @@ def drift_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def drift_monitoring_report(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+def drift_monitoring_report(spark: SparkSession, tables_dir: str, report_path: str | None = None,
+                            stats: DataFrame | None = None) -> DataFrame:
     """Compare the live statistics with the baseline per column and for the
     dataset, and save per-column results and histograms as report tables.
     Stops without a report, returning no rows, when there are no statistics."""
     baseline = tables.read_table(spark, tables_dir, "drift_baseline")
-    current = cut_lineage(model.demand_features(spark, tables_dir).select("avg_quantity", "hour_of_day"))
+    current = cut_lineage(model.demand_features(spark, tables_dir, stats).select("avg_quantity", "hour_of_day"))
     if current.isEmpty():
         log.warning("no statistics rows yet; no drift report written")
         return spark.createDataFrame([], COLUMN_SCHEMA + ", dataset_drift boolean")

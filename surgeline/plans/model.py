@@ -27,19 +27,22 @@ STATS_KEY = ["product_id", "window_start"]
 
 
 @job
-def demand_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return m.demand_features(changes.window_stats(spark, tables_dir))
+def demand_features(spark: SparkSession, tables_dir: str, stats: DataFrame | None = None) -> DataFrame:
+    """Model features of the statistics. Without ``stats``, such as a table read from a
+    database, they are computed from the topic."""
+    return m.demand_features(changes.window_stats(spark, tables_dir) if stats is None else stats)
 
 
 @job
-def demand_labels(spark: SparkSession, tables_dir: str, threshold: float = 10.0) -> DataFrame:
-    return m.label_high_demand(demand_features(spark, tables_dir), threshold)
+def demand_labels(spark: SparkSession, tables_dir: str, threshold: float = 10.0,
+                  stats: DataFrame | None = None) -> DataFrame:
+    return m.label_high_demand(demand_features(spark, tables_dir, stats), threshold)
 
 
 @job
-def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_frame(spark: SparkSession, tables_dir: str, stats: DataFrame | None = None) -> DataFrame:
     """Labeled statistics; rows with NULL average are set aside."""
-    return demand_labels(spark, tables_dir).where(F.col("avg_quantity").isNotNull())
+    return demand_labels(spark, tables_dir, stats=stats).where(F.col("avg_quantity").isNotNull())
 
 
 @job
@@ -97,10 +100,11 @@ def run_store(spark: SparkSession, store_path: str | None, tables_dir: str | Non
 
 
 @job
-def demand_model_training(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+def demand_model_training(spark: SparkSession, tables_dir: str, store_path: str | None = None,
+                          stats: DataFrame | None = None) -> DataFrame:
     """Train on the labeled statistics and return the run's record as one row
     (no row when there was nothing to train on)."""
-    result = train_and_log(spark, training_frame(spark, tables_dir), run_store(spark, store_path, tables_dir))
+    result = train_and_log(spark, training_frame(spark, tables_dir, stats), run_store(spark, store_path, tables_dir))
     schema = ("experiment string, run_id string, n_train bigint, n_test bigint, accuracy double, "
               "n_estimators int, max_depth int")
     if result is None:

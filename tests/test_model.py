@@ -86,3 +86,16 @@ def test_run_summary(spark):
     got = {r.run_id: r for r in runs.run_summary(run_rows, params, metrics).collect()}
     assert got["r1"].n_estimators == 10 and got["r1"].max_depth is None and math.isnan(got["r1"].accuracy)
     assert got["r2"].accuracy is None
+
+
+def test_training_and_drift_take_statistics_from_a_table(spark, sf0001):
+    """Made-up statistics, as they might come from a database."""
+    import datetime as dt
+
+    from surgeline import session
+    from surgeline.plans import drift, model as jobs
+    stats = spark.createDataFrame([(1, dt.datetime(2024, 5, 1, h), dt.datetime(2024, 5, 1, h, 0, 10), float(h)) for h in range(20)],
+                                  "product_id long, window_start timestamp, window_end timestamp, avg_quantity double")
+    run = jobs.demand_model_training(spark, sf0001, session.scratch_path(spark, "test_runs"), stats).first()
+    assert run.n_train + run.n_test == 20
+    assert drift.drift_monitoring_report(spark, sf0001, stats=stats.limit(0)).count() == 0
