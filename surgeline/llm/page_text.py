@@ -138,18 +138,21 @@ def _keeps(tree: tuple | int, x: tuple) -> bool:
     return bool(tree)
 
 
-def _marked(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is marked as surroundings of the article."""
+def _marked(name: str, attributes: str, in_article: bool) -> int:
+    """Whether an element is marked as surroundings of the article: 2 if it surely is, 1 if
+    it may also be a wrapper of the whole page, such as a form or the class ``has-sidebar``."""
     if name in ASIDE or (name == "header" and not in_article):
-        return True
+        return 1 if name == "form" else 2
     if not attributes or name in ("html", "body", *ARTICLE):
-        return False
+        return 0
     if re.search(r"(?i)(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", attributes):
-        return True
+        return 2
     marks = " ".join(a or b or c for a, b, c in
                      re.findall(r"(?i)(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", attributes))
     words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", marks).lower()))
-    return bool(words & SURROUNDING or (words & MAYBE_SURROUNDING and not words & CONTENT))
+    if not (words & SURROUNDING or (words & MAYBE_SURROUNDING and not words & CONTENT)):
+        return 0
+    return 2 if set(marks.lower().split()) & (SURROUNDING | MAYBE_SURROUNDING) else 1
 
 
 def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
@@ -157,18 +160,20 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
     blocks, parts, linked = [], [], []
     open_tags: list[tuple[str, int, int]] = []  # name, inside an article, inside surroundings
     inside, around, links, at = 0, 0, 0, 0
+    last_end = page.rfind(">")  # what follows holds no tags
+    article_seen = False
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             n = len(text.split())
             in_links = len(html.unescape(" ".join(linked)).split())
-            blocks.append((text, n, min(1.0, in_links / n), inside, around))
+            blocks.append((text, n, min(1.0, in_links / n), inside, int(around > 0)))
         parts.clear()
         linked.clear()
 
     while at < len(page):
-        tag = TAG.search(page, at)
+        tag = TAG.search(page, at) if at <= last_end else None
         text = page[at:tag.start() if tag else len(page)]
         if text:
             parts.append(text)
@@ -201,7 +206,10 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
                     del open_tags[i:]
                     break
         elif name != "p" or marked:
-            open_tags.append((name, int(inside or name in ARTICLE), int(around or marked)))
+            if name in ARTICLE and not article_seen and around == 1:
+                around = 0  # the first article is no part of the surroundings that seem to hold it
+            article_seen |= name in ARTICLE
+            open_tags.append((name, int(inside or name in ARTICLE), max(around, marked)))
         inside, around = open_tags[-1][1:] if open_tags else (0, 0)
     close()
     return blocks
