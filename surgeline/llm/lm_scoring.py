@@ -1,8 +1,8 @@
 """How likely texts are under a language model learned from a corpus.
 
 The model predicts a text byte by byte by partial matching: a trie of byte contexts
-counts what followed the last bytes in the running training texts, and each context
-blends its counts with the prediction of the next shorter one. Words are lower-cased
+counts what followed the last bytes in the running training texts. A byte that a
+context has not seen is predicted by the next shorter one, without the bytes seen. Words are lower-cased
 and set apart by single spaces; contexts reach across them. Inside a text the model
 adapts: words that the text held before grow likelier.
 
@@ -32,6 +32,8 @@ ORDER = 4
 MOST_SHARED = 400_000
 #: Entries of the trie that a task gathers before it hands them on.
 MOST_HELD = 2_000_000
+#: What each byte seen after a context gives up of its count for the unseen ones.
+ESCAPE = 0.5
 #: How many tokens of the text itself weigh as much as the whole corpus.
 PRIOR = 300.0
 SLOT_BITS = 21
@@ -43,15 +45,16 @@ LOWER[65:91] += 32
 
 
 def most_frequent(df: DataFrame, count: str, most: int) -> int:
-    """The smallest count that at most ``most`` rows reach."""
-    scale = F.least(F.col(count), F.lit(1 << 20))
-    steps = df.groupBy(scale.alias("c")).agg(F.count("*").alias("n")).orderBy(F.desc("c")).toLocalIterator()
-    total, least = 0, (1 << 20) + 1
-    for row in steps:
+    """A count that at most ``most`` rows reach, the smallest among steps of a tenth."""
+    step = F.floor(F.log(F.col(count)) * 10)
+    steps = df.where(F.col(count) > 0).groupBy(step.alias("step")).agg(
+        F.count("*").alias("n"), F.min(count).alias("least"), F.max(count).alias("top")).orderBy(F.desc("step")).collect()
+    total, least = 0, steps[0].top + 1 if steps else 1
+    for row in steps:  # at most 437 for counts of 64 bits
         total += row.n
         if total > most:
             break
-        least = row.c
+        least = row.least
     return least
 
 
@@ -123,24 +126,30 @@ def byte_trie(docs: DataFrame, training: DataFrame) -> DataFrame:
 
 def blended(grams: DataFrame) -> DataFrame:
     """(gram, used, p) of each row of ``grams`` (gram, n, used): the probability of its
-    last byte, where ``n`` counts the grams of the training texts."""
+    last byte, where ``n`` counts the grams of the training texts.
+
+    A context gives up a part of each byte's count to escape to the next shorter one,
+    which then leaves out the bytes that the longer context has seen.
+    """
     shorter = None
     for k in range(ORDER + 1):
         level = (grams.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram"))
                  .agg(F.sum("n").alias("n"), F.sum("used").alias("used")))
-        alike = Window.partitionBy(F.shiftright("gram", 8))  # at most 256 rows
-        level = (level.withColumn("total", F.sum("n").over(alike))
-                 .withColumn("kinds", F.sum((F.col("n") > 0).cast("long")).over(alike)))
         if shorter is None:
             level = level.withColumn("less", F.lit(1 / 256))
         else:
             level = (level.withColumn("end", F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1)))
                      .join(shorter.select(F.col("gram").alias("end"), F.col("p").alias("less")), "end"))
+        alike, seen = Window.partitionBy(F.shiftright("gram", 8)), F.col("n") > 0  # at most 256 rows
+        level = (level.withColumn("total", F.sum("n").over(alike))
+                 .withColumn("kinds", F.sum(seen.cast("long")).over(alike))
+                 .withColumn("excluded", F.sum(F.when(seen, F.col("less")).otherwise(0.0)).over(alike)))
         unseen = F.col("total") == 0
         if k:  # the context would reach before the text
             unseen |= F.shiftright("gram", 8 * k) == EDGE
-        shorter = level.select("gram", "used", F.when(unseen, F.col("less")).otherwise(
-            (F.col("n") + F.col("kinds") * F.col("less")) / (F.col("total") + F.col("kinds"))).alias("p"))
+        escape = ESCAPE * F.col("kinds") / F.col("total")
+        shorter = level.select("gram", "used", F.when(unseen, F.col("less")).when(seen, (F.col("n") - ESCAPE) / F.col("total"))
+                               .otherwise(escape * F.col("less") / F.greatest(1 - F.col("excluded"), F.lit(1e-12))).alias("p"))
     return shorter
 
 
