@@ -16,7 +16,8 @@ link when ``100 * intersection >= percent * union`` of their sets of word runs.
    narrow band of partner sizes, and combinations count between the same two bands only.
 4. Nodes that share a signature are compared with the most typical node among
    them. Only those still unconnected afterwards are compared with each other,
-   so a group of n copies needs about n comparisons. Each comparison is exact.
+   so a group of n copies needs about n comparisons. Small sketches rule out most
+   pairs that differ in too many elements; each comparison of the rest is exact.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgeline.llm.components import connected_components
@@ -44,6 +45,8 @@ RARE = 8
 LARGE = 10
 #: Prefix elements for each class of frequent elements.
 CLASS_SIZE = 3
+#: Longs of 64 bits in a set's parity sketch.
+SKETCH = 8
 #: The smallest size in each band of set sizes; a band is a tenth wide.
 BANDS = [1]
 while BANDS[-1] < 1 << 40:
@@ -139,7 +142,7 @@ def _near_links(docs: DataFrame, near: DataFrame, words: int, percent: int) -> D
     near = near.withColumnRenamed("node", "doc_id")
     texts = with_probable(docs, near, "likely").where("likely").drop("likely").join(near, "doc_id")
     sets = cut_lineage(texts.mapInArrow(
-        _element_sets(words, percent), "node long, n long, elements array<long>, joined long, part long"))
+        _element_sets(words, percent), "node long, n long, elements array<long>, joined long, part long, sketch array<long>"))
     # Elements are in unsigned order, so those to join on stand first.
     held = sets.select("node", F.explode(F.slice("elements", F.lit(1), F.col("joined").cast("int"))).alias("element"))
     common = held.groupBy("element").agg(F.count("*").alias("nodes")).where("nodes > 1")
@@ -164,12 +167,13 @@ def _near_links(docs: DataFrame, near: DataFrame, words: int, percent: int) -> D
                  .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("n").alias("least_n"),
                       F.max("common").alias("most_common")).where("lo < hi"))
     rest = cut_lineage(signed.join(unsettled, "signature").where(_can_link("n", "common", "least_n", "most_common", percent))
-                       .select("signature", "side", "node", "n", "common", "component"))
+                       .join(sets.select("node", "sketch"), "node")
+                       .select("signature", "side", "node", "n", "common", "component", "sketch"))
     other = rest.where("side > 0").select(
-        F.col("signature").alias("same"), *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "common", "component")))
+        F.col("signature").alias("same"), *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "common", "component", "sketch")))
     once = F.expr("component < component_b or side = 0 and component > component_b")
     pairs = (rest.where("side <> 1").join(other, (F.col("signature") == F.col("same")) & once
-                                          & _can_link("n", "common", "n_b", "common_b", percent))
+                                          & _can_link("n", "common", "n_b", "common_b", percent) & _few_differ(percent))
              .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
     return first.unionByName(_verified(pairs, sets, percent))
 
@@ -180,6 +184,13 @@ def _can_link(n: str, common: str, n_b: str, common_b: str, percent: int):
     return F.least(F.col(common), F.col(common_b)) * (100 + percent) >= (F.col(n) + F.col(n_b)) * percent
 
 
+def _few_differ(percent: int) -> Column:
+    """Whether the sketches allow a link. Each element that only one of the sets has
+    flips one bit, so at least as many elements differ as bits do."""
+    bits = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH))
+    return bits * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("elements").alias("x"))
@@ -250,11 +261,18 @@ def _element_sets(words: int, percent: int):
                         [batch.column("doc_id").slice(row, 1), pa.array([len(s)], pa.int64()),
                          pa.ListArray.from_arrays(pa.array([0, len(s)], pa.int32()), pa.array(s.view(np.int64))),
                          pa.array([joined], pa.int64()),
-                         pa.array([np.count_nonzero(_within(s, LARGE, percent))], pa.int64())],
-                        ["node", "n", "elements", "joined", "part"])
+                         pa.array([np.count_nonzero(_within(s, LARGE, percent))], pa.int64()),
+                         pa.ListArray.from_arrays(pa.array([0, SKETCH], pa.int32()), pa.array(parity_sketch(s)))],
+                        ["node", "n", "elements", "joined", "part", "sketch"])
     return run
 
 
+def parity_sketch(elements: np.ndarray) -> np.ndarray:
+    """One bit for each bucket of elements: whether their number is odd."""
+    odd = np.bincount((mix(elements) % np.uint64(64 * SKETCH)).view(np.int64), minlength=64 * SKETCH) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _signatures(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

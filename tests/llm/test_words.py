@@ -1,3 +1,4 @@
+import itertools
 import re
 
 import numpy as np
@@ -80,3 +81,16 @@ def test_bytes_after_each_context_have_probability_one(spark):
     p = {r.gram: r.p for r in blended(table).collect()}
     for context, code in contexts.items():
         assert abs(sum(p[code << 8 | b] for b in range(256)) - 1) < 1e-6, context
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_do_in_elements():
+    from surgeline.llm.ngram_join import parity_sketch
+
+    rng = np.random.default_rng(7)
+    for size, change in itertools.product((1, 50, 3000), (0, 1, 20, 1000)):
+        one = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        two = np.unique(np.concatenate([one[change // 2:], rng.integers(0, 1 << 63, change).astype(np.uint64)]))
+        bits = sum(int(x).bit_count() for x in (parity_sketch(one) ^ parity_sketch(two)).view(np.uint64))
+        differ = len(np.setxor1d(one, two))
+        assert bits <= differ and (bits - differ) % 2 == 0
+        assert differ > 25 or bits >= differ - 8
