@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline import session
-from surgeline.operators import drift
+from surgeline.operators import drift, drift_sketches
 from surgeline.plans import model
 from surgeline.session import cut_lineage, job
 from surgeline.sources import tables
+from surgeline.sources.sinks import KeyedTable
 
 log = logging.getLogger(__name__)
 UTC = dt.timezone.utc
@@ -145,3 +146,29 @@ def drift_by_period(spark: SparkSession, tables_dir: str,
                            & (F.col("window_start") < F.lit(hi).cast("timestamp")))
 
     return _column_frame(spark, column_results(period(baseline_range), period(current_range)))
+
+
+def _sketch_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["day", "column_name"], partition_by=["month"])
+
+
+@job
+def save_daily_sketches(spark: SparkSession, tables_dir: str, sketch_path: str, stats: DataFrame | None = None) -> DataFrame:
+    """Summarize the statistics of each day in the table at ``sketch_path``; days that are
+    summarized again are replaced, and other days stay."""
+    table = _sketch_table(spark, sketch_path)
+    table.merge(drift_sketches.daily_sketches(model.demand_features(spark, tables_dir, stats)), check_unique=False)
+    return table.read()
+
+
+@job
+def drift_from_sketches(spark: SparkSession, tables_dir: str, sketch_path: str | None = None,
+                        baseline: tuple[dt.date, dt.date] = (dt.date(2024, 5, 1), dt.date(2024, 5, 15)),
+                        current: tuple[dt.date, dt.date] = (dt.date(2024, 5, 15), dt.date(2024, 5, 29))) -> DataFrame:
+    """One period of statistics against another from saved daily sketches, which are
+    made first where there are none."""
+    path = sketch_path or session.scratch_path(spark, "drift_sketches")
+    saved = _sketch_table(spark, path).read()
+    if saved is None:
+        saved = save_daily_sketches(spark, tables_dir, path)
+    return drift_sketches.drift_between(saved, baseline, current)
