@@ -72,7 +72,7 @@ def _compared(merged: DataFrame, column: str, b: Row | None, c: Row | None) -> t
         "period", F.kll_sketch_get_rank_double("sketch", F.lit(grid)).alias("ranks")).collect()}
     gaps = [abs(x - y) for x, y in zip(ranks[0], ranks[1])]
     statistic = max(gaps)
-    distance = sum(gap * (after - at) for gap, at, after in zip(gaps, grid, grid[1:]))
+    distance = sum((gap * (after - at) for gap, at, after in zip(gaps, grid, grid[1:])), 0.0)
     std = math.sqrt(max(b.squares / b.n - (b.total / b.n) ** 2, 0.0))
     p, normalized = st.ks_pvalue(b.n, c.n, statistic), distance / max(std, 0.001)
     drifted = p <= KS_THRESHOLD if b.n <= SMALL_BASELINE else normalized >= DISTANCE_THRESHOLD
