@@ -106,7 +106,7 @@ class Strings:
             np.add.at(table, ((p * CLASSES + q) * CLASSES + r)[full], weight * DECAY ** (y + 1) / self.norm[i])
 
 
-def _train(texts: pa.Array, labels: np.ndarray, rounds: int, seed: int) -> tuple[np.ndarray, float, float]:
+def _train(texts: pa.Array, labels: np.ndarray, rounds: int, seed: int) -> tuple[np.ndarray, float, float] | None:
     rng = np.random.default_rng(seed)
     data, docs = [], []
     for block in word_blocks(texts):
@@ -114,6 +114,8 @@ def _train(texts: pa.Array, labels: np.ndarray, rounds: int, seed: int) -> tuple
         for s, e, r in zip(start.tolist(), stop.tolist(), row.tolist()):
             data.append(block.data[s:e].tobytes().lower())
             docs.append(block.first + r)
+    if not data:
+        return None
     words, word = np.unique(np.array(data, object), return_inverse=True)
     pairs = np.unique(np.stack([np.array(docs, np.int64), word]), axis=1)
     doc, word = pairs
@@ -206,7 +208,7 @@ def _cut(top: np.ndarray, labels: np.ndarray) -> float:
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, rounds: int = 3,
                    seed: int = 11) -> tuple[np.ndarray, float, float] | None:
     """Fit the machine on at most ``2 * per_class`` labelled documents; None if
-    they are not of both classes."""
+    they are not of both classes or hold no words."""
     rows = labelled_sample(docs, labels, "toxic", per_class).orderBy("doc_id").toArrow()
     y = rows.column("label").to_numpy()
     if len(set(y.tolist())) < 2:
