@@ -12,6 +12,7 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,10 +94,12 @@ def train_demand_model(train: DataFrame, n_estimators: int = 10, max_depth: int
     return demand_pipeline(n_estimators, max_depth, seed, max_bins=max_bins).fit(rows)
 
 
-def predict_demand(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Score rows holding the two features; adds ``prediction`` as 0/1 int."""
+def predict_demand(model: PipelineModel, df: DataFrame, with_score: bool = False) -> DataFrame:
+    """Score rows holding the two features; adds ``prediction`` as 0/1 int and, if
+    asked for, the model's ``score`` for high demand, from 0 to 1."""
     scored = model.transform(df)
-    return scored.select(*df.columns, F.col("prediction").cast("int").alias("prediction"))
+    score = [vector_to_array("probability")[1].alias("score")] if with_score else []
+    return scored.select(*df.columns, F.col("prediction").cast("int").alias("prediction"), *score)
 
 
 def accuracy(predictions: DataFrame, label: str = LABEL) -> float:

@@ -31,6 +31,10 @@ class RunStore:
     def model_path(self, run_id: str) -> str:
         return f"{self.path}/models/{run_id}"
 
+    def confidence_path(self, run_id: str) -> str:
+        """Where the measured confidence of a run's model is kept."""
+        return f"{self.path}/confidence/{run_id}"
+
     def _append(self, record: dict) -> None:
         record = {**record, "recorded_at": dt.datetime.now(dt.timezone.utc)}
         self.spark.createDataFrame([record], schemas.RUNS).coalesce(1).write.mode("append").parquet(

@@ -13,7 +13,7 @@ from surgeline.operators.asof import newest_before
 from surgeline.plans import changes
 from surgeline.session import job
 from surgeline.sources import tables
-from surgeline.sources.sinks import KeyedTable
+from surgeline.sources.sinks import KeyedTable, publish_bucketed, read_bucketed
 
 VIEW = features.ORDER_FEATURES
 ONLINE_START = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
@@ -92,3 +92,25 @@ def online_feature_lookup(spark: SparkSession, tables_dir: str, path: str | None
     table = materialize_online(spark, tables_dir, path or session.scratch_path(spark, "online_features"))
     requests = tables.read_table(spark, tables_dir, "feature_requests")
     return features.lookup_features(VIEW, requests, table.read())
+
+
+@job
+def publish_online(spark: SparkSession, table: KeyedTable, path: str, buckets: int = 200) -> None:
+    """Copy the online table to ``path`` in buckets by order, for lookups that do not move it.
+
+    Choose ``buckets`` so that one holds at most a few hundred MB, and no fewer than
+    the shuffle partitions of the lookups, which else move the table after all.
+    """
+    publish_bucketed(table.read().select(*ONLINE_COLUMNS), path, VIEW.entity, buckets)
+
+
+@job
+def online_feature_lookup_bucketed(spark: SparkSession, tables_dir: str, path: str | None = None,
+                                   buckets: int = 200) -> DataFrame:
+    """The lookup of ``online_feature_lookup`` on a bucketed copy of the online table: only
+    the requests are shuffled. ``path`` names a published copy; without it one is made."""
+    if path is None:
+        path = session.scratch_path(spark, "online_buckets")
+        publish_online(spark, materialize_online(spark, tables_dir, session.scratch_path(spark, "online_features")), path, buckets)
+    requests = tables.read_table(spark, tables_dir, "feature_requests")
+    return features.lookup_features(VIEW, requests, read_bucketed(spark, path))

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline import session
+from surgeline.operators import confidence, runs
 from surgeline.operators import model as m
-from surgeline.operators import runs
 from surgeline.plans import changes
 from surgeline.session import cut_lineage, job
 from surgeline.sources import tables
+from surgeline.sources.sinks import read_materialized
 
 EXPERIMENT = "demand_pricing_model"
 STATS_KEY = ["product_id", "window_start"]
@@ -114,9 +115,9 @@ def demand_model_training(spark: SparkSession, tables_dir: str, store_path: str
 
 
 @job
-def serving_model(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> PipelineModel:
-    """The model of the latest finished run, training one first when the store
-    holds none."""
+def serving_run(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> tuple[runs.RunStore, str]:
+    """The run store and the id of its latest finished run, training a model first
+    when the store holds none."""
     store = run_store(spark, store_path, tables_dir)
     try:
         chosen = runs.latest_run(store.runs(), EXPERIMENT, finished_only=True).first()
@@ -124,7 +125,14 @@ def serving_model(spark: SparkSession, tables_dir: str, store_path: str | None =
         if train_and_log(spark, training_frame(spark, tables_dir), store) is None:
             raise
         chosen = runs.latest_run(store.runs(), EXPERIMENT, finished_only=True).first()
-    return store.load_model(chosen["run_id"])
+    return store, chosen["run_id"]
+
+
+@job
+def serving_model(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> PipelineModel:
+    """The model of the latest finished run."""
+    store, run_id = serving_run(spark, tables_dir, store_path)
+    return store.load_model(run_id)
 
 
 @job
@@ -137,15 +145,25 @@ def demand_model_scoring(spark: SparkSession, tables_dir: str, store_path: str |
 
 @job
 def price_recommendation_batch(spark: SparkSession, tables_dir: str, store_path: str | None = None,
-                               rejects_path: str | None = None) -> DataFrame:
+                               rejects_path: str | None = None, measured: bool = False) -> DataFrame:
     """Score one row per distinct request id and turn predictions into price
-    multipliers; unscorable requests go to a reject table with a reason."""
-    model = serving_model(spark, tables_dir, store_path)
+    multipliers; unscorable requests go to a reject table with a reason.
+
+    With ``measured``, ``measured_confidence`` tells how often predictions of such a
+    score were right, as ``pricing.measured_prediction_confidence`` saved it for the
+    serving model; the constant ``confidence`` stays.
+    """
+    store, run_id = serving_run(spark, tables_dir, store_path)
+    model = store.load_model(run_id)
     requests = (tables.read_table(spark, tables_dir, "demand_requests")
                 .dropDuplicates(["request_id"]).select("request_id", "avg_quantity", "hour_of_day"))
     valid, rejected = m.split_requests(requests)
     rejected.write.mode("errorifexists").parquet(rejects_path or session.scratch_path(spark, "rejected_requests"))
-    return m.recommend_price(m.predict_demand(model, valid))
+    if not measured:
+        return m.recommend_price(m.predict_demand(model, valid))
+    curve = read_materialized(spark, store.confidence_path(run_id))
+    share = confidence.confidence_at(curve, "measured_confidence", F.col("score"))
+    return m.recommend_price(m.predict_demand(model, valid, with_score=True).withColumn("measured_confidence", share).drop("score"))
 
 
 @job

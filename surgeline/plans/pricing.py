@@ -1,5 +1,5 @@
 """Jobs that look back at the demand model: which prices it recommended, what past
-orders would have earned at them, and how well it foresees demand."""
+orders would have earned at them, how often it was right and how well it foresees demand."""
 
 from __future__ import annotations
 
@@ -9,13 +9,14 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeline.operators import demand
+from surgeline.operators import confidence, demand
 from surgeline.operators import model as m
 from surgeline.operators.asof import newest_before
 from surgeline.plans import changes
-from surgeline.plans.model import run_store, serving_model
+from surgeline.plans.model import STATS_KEY, run_store, serving_model, serving_run
 from surgeline.session import cut_lineage, job
 from surgeline.sources import tables
+from surgeline.sources.sinks import materialize
 
 BACKTEST = "demand_forecast_backtest"
 BACKTEST_START = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
@@ -119,3 +120,33 @@ def _record_week(store, week: dt.datetime, train: DataFrame, test: DataFrame) ->
         store.fail_run(run)
         raise
     return auc
+
+
+CONFIDENCE_SCHEMA = ("high_demand boolean, confidence double, n_test bigint, n_right bigint, measured_confidence double, "
+                     "n_right_next bigint, next_confidence double")
+
+
+@job
+def measured_prediction_confidence(spark: SparkSession, tables_dir: str, store_path: str | None = None,
+                                   stats: DataFrame | None = None) -> DataFrame:
+    """How often each predicted class is right on held-out windows, beside the constant
+    confidence of the pricing rule: for the window itself and for the product's next one.
+
+    Also saves a table from model score to measured confidence with the serving
+    model's run, which ``model.price_recommendation_batch`` can read. Without
+    statistics there are no rows and nothing is saved.
+    """
+    windows = cut_lineage(known_windows(changes.window_stats(spark, tables_dir) if stats is None else stats))
+    if windows.isEmpty():
+        return spark.createDataFrame([], CONFIDENCE_SCHEMA)
+    store, run_id = serving_run(spark, tables_dir, store_path)
+    held_out = m.split_flags(next_window_labels(windows).withColumnRenamed(m.LABEL, "next_high"), STATS_KEY).where("is_test")
+    predictions = m.predict_demand(store.load_model(run_id), m.label_high_demand(held_out), with_score=True)
+    by_score = cut_lineage(confidence.outcomes_by_score(predictions, {"n_right": m.LABEL, "n_right_next": "next_high"}))
+    curve = confidence.confidence_by_score(by_score, {"measured_confidence": "n_right", "next_confidence": "n_right_next"})
+    materialize(curve, store.confidence_path(run_id))
+    high = F.col("prediction") == 1
+    return (by_score.groupBy(high.alias("high_demand"), F.when(high, m.HIGH[1]).otherwise(m.LOW[1]).alias("confidence"))
+            .agg(F.sum("n").alias("n_test"), F.sum("n_right").alias("n_right"), F.sum("n_right_next").alias("n_right_next"))
+            .select("high_demand", "confidence", "n_test", "n_right", (F.col("n_right") / F.col("n_test")).alias("measured_confidence"),
+                    "n_right_next", (F.col("n_right_next") / F.col("n_test")).alias("next_confidence")))

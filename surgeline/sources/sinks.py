@@ -4,7 +4,8 @@
 touches only the partitions that the incoming rows fall in, stages the merged
 rows first and then swaps those partitions in with dynamic partition
 overwrite, so the job never overwrites a path it is reading.  ``materialize``
-writes a whole snapshot as a new version and switches a pointer to it.
+writes a whole snapshot as a new version and switches a pointer to it, and
+``publish_bucketed`` does so in buckets by key, which joins read without a shuffle.
 """
 
 from __future__ import annotations
@@ -178,3 +179,41 @@ def read_materialized(spark: SparkSession, path: str) -> DataFrame:
     if not version:
         raise FileNotFoundError(f"no snapshot at {path}")
     return spark.read.parquet(f"{path.rstrip('/')}/{version.strip()}")
+
+
+def publish_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write ``df`` as a new version at ``path``, in ``buckets`` buckets by ``key``, and
+    switch to it once it is complete.
+
+    Rows are dealt to their bucket first, so that each bucket is one sorted file.
+    """
+    spark = df.sparkSession
+    version = uuid.uuid4().hex
+    rows = df.repartition(buckets, key)
+    (rows.write.bucketBy(buckets, key).sortBy(key).option("path", f"{path.rstrip('/')}/{version}")
+     .saveAsTable(_bucketed_name(version)))
+    layout = {"version": version, "key": key, "buckets": buckets, "schema": df.schema.jsonValue()}
+    fs.write_text(spark, f"{path.rstrip('/')}/_LATEST", json.dumps(layout))
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written by ``publish_bucketed``, in any session.
+
+    Buckets are known to the catalog only, so a session that lacks the table declares
+    it over the files.
+    """
+    text = fs.read_text(spark, f"{path.rstrip('/')}/_LATEST")
+    if not text:
+        raise FileNotFoundError(f"no bucketed table at {path}")
+    layout = json.loads(text)
+    name = _bucketed_name(layout["version"])
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in StructType.fromJson(layout["schema"]))
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY (`{layout['key']}`) "
+                  f"SORTED BY (`{layout['key']}`) INTO {int(layout['buckets'])} BUCKETS LOCATION :location",
+                  args={"location": f"{path.rstrip('/')}/{layout['version']}"})
+    return spark.table(name)
+
+
+def _bucketed_name(version: str) -> str:
+    return f"bucketed_{version}"

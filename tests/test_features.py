@@ -76,3 +76,25 @@ def test_materialization_is_repeatable_and_only_moves_forward(spark, sf0001):
     after = {r.order_id: r.event_timestamp for r in jobs.online_table(spark, path).read().collect()}
     assert set(first) <= set(after)
     assert all(after[k] >= v for k, v in first.items())
+
+
+def test_bucketed_lookup_moves_only_the_requests(spark, sf001):
+    from surgeline import session
+    from surgeline.plans import features as jobs
+    path = session.scratch_path(spark, "test_buckets")
+    table = jobs.materialize_online(spark, sf001, session.scratch_path(spark, "test_online"))
+    jobs.publish_online(spark, table, path, buckets=16)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for _ in range(2):
+            found = jobs.online_feature_lookup_bucketed(spark, sf001, path)
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            join = plan[plan.index("SortMergeJoin"):plan.index("SelectedBucketsCount")]
+            assert join.count("Exchange hashpartitioning") == 1 and "SelectedBucketsCount: 16 out of 16" in plan
+            want = jobs.online_feature_lookup(spark, sf001).collect()
+            assert sorted(map(str, found.collect())) == sorted(map(str, want))
+            for name in [t.name for t in spark.catalog.listTables() if t.name.startswith("bucketed_")]:
+                spark.sql(f"DROP TABLE {name}")  # as in a new session: the files stay
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from surgeline import session
-from surgeline.operators import cdc, demand
+from surgeline.operators import cdc, confidence, demand
 from surgeline.operators.asof import newest_before
-from surgeline.plans import changes, pricing
+from surgeline.plans import changes, model, pricing
 from surgeline.sources.tables import read_table
 
 
@@ -78,6 +78,39 @@ def test_forecast_backtest_by_week(spark, sf001, store):
     assert all(r.auc is None or 0 <= r.auc <= 1 for r in got)
 
 
+def test_measured_confidence(spark, sf001, store, scored):
+    got = {r.high_demand: r for r in pricing.measured_prediction_confidence(spark, sf001, store).collect()}
+    held_out = {(r.product_id, r.window_start) for r in model.demand_split(spark, sf001).where("is_test").collect()}
+    high = {(r.product_id, r.window_start) for r in scored if r.avg_quantity > 10}
+    for predicted, constant in ((True, 0.95), (False, 0.80)):
+        rows = [r for r in scored if (r.product_id, r.window_start) in held_out and r.prediction == predicted]
+        right = sum(((r.product_id, r.window_start) in high) == predicted for r in rows)
+        right_next = sum(((r.product_id, r.window_end) in high) == predicted for r in rows)
+        assert tuple(got[predicted]) == (predicted, constant, len(rows), right, right / len(rows), right_next, right_next / len(rows))
+    plain = model.price_recommendation_batch(spark, sf001, store)
+    measured = model.price_recommendation_batch(spark, sf001, store, measured=True)
+    rows = measured.collect()
+    assert sorted(map(tuple, plain.collect())) == sorted(tuple(r[c] for c in plain.columns) for r in rows)
+    assert rows and all(0.9 <= r.measured_confidence <= 1 for r in rows)
+
+
+def test_measured_confidence_without_statistics(spark, sf001):
+    none = changes.window_stats(spark, sf001).limit(0)
+    assert pricing.measured_prediction_confidence(spark, "/no/such/tables", stats=none).count() == 0
+
+
+def test_confidence_rises_with_the_distance_from_the_limit(spark):
+    """Made-up counts: score 0.7 did worse than 0.6, so both share one value."""
+    rows = [(0.1, 0, 10, 10), (0.4, 0, 10, 6), (0.6, 1, 10, 8), (0.7, 1, 30, 20), (0.9, 1, 10, 10)]
+    by_score = spark.createDataFrame(rows, "score double, prediction int, n long, n_right long")
+    curve = confidence.confidence_by_score(by_score, {"share": "n_right"})
+    assert {r.score: round(r.share, 6) for r in curve.collect()} == {0.1: 1.0, 0.4: 0.6, 0.6: 0.7, 0.7: 0.7, 0.9: 1.0}
+    asked = spark.createDataFrame([(s,) for s in (0.0, 0.39, 0.4, 0.65, 0.95)], "score double")
+    found = asked.select(confidence.confidence_at(curve, "share", F.col("score"))).collect()
+    assert [round(r[0], 6) for r in found] == [1.0, 1.0, 0.6, 0.7, 1.0]
+    assert asked.select(confidence.confidence_at(curve.limit(0), "share", F.col("score"))).first()[0] is None
+
+
 def test_envelopes_decode_back_to_the_events(spark, sf001):
     messages = changes.snapshot_change_envelopes(spark, sf001).select(
         F.lit(0).alias("partition"), F.col("order_id").alias("offset"), F.current_timestamp().alias("timestamp"),
