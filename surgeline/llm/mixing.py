@@ -21,6 +21,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 MOST_REPEATS = 3
 #: Offsets tried for each source.
 OFFSETS = 32
+#: Rows of a source that may meet in one task of a join, as a power of two.
+BLOCK_BITS = 12
 
 
 def word_count(text: str) -> Column:
@@ -79,10 +81,16 @@ def keyed(docs: DataFrame) -> DataFrame:
 def with_copies(rows: DataFrame, seed: int = 17) -> DataFrame:
     """``rows`` (source_key, size, row_key and others) with the size and target of
     their source and how many ``copies`` the mix takes. The same rows give the
-    same mix on every run."""
-    places = ranked(rows, F.col("source_key"), F.col("row_key"))
+    same mix on every run.
+
+    Targets are joined by source and block of ranks, so that a large source is
+    spread over many tasks.
+    """
+    places = ranked(rows, F.col("source_key"), F.col("row_key")).withColumn("block", F.shiftright("rank", BLOCK_BITS))
+    blocks = F.sequence(F.shiftright("start", BLOCK_BITS), F.shiftright("stop", BLOCK_BITS))
     targets = cut_lineage(source_targets(places.groupBy("source_key").agg(
-        F.sum("size").alias("source_size"), F.min("rank").alias("start"))))
+        F.sum("size").alias("source_size"), F.min("rank").alias("start"), F.max("rank").alias("stop"))))
+    per_block = targets.withColumn("block", F.explode(blocks)).drop("stop")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     random = F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     place = F.col("rank") - F.col("start")
@@ -91,12 +99,12 @@ def with_copies(rows: DataFrame, seed: int = 17) -> DataFrame:
         return F.floor((place + 1) * rate + offset) - F.floor(place * rate + offset)
 
     offsets = F.transform(F.sequence(F.lit(0), F.lit(OFFSETS - 1)), lambda i: (random + i / OFFSETS) % 1.0)
-    taken = (places.join(targets, "source_key").select("source_key", "size", "target", F.posexplode(F.transform(offsets, copies)))
+    taken = (places.join(per_block, ["source_key", "block"]).select("source_key", "size", "target", F.posexplode(F.transform(offsets, copies)))
              .groupBy("source_key", "pos").agg(F.sum(F.col("col") * F.col("size")).alias("words"), F.first("target").alias("target")))
     best = taken.groupBy("source_key").agg(
         F.min(F.struct(F.abs(F.col("words") - F.col("target")), "pos"))["pos"].alias("pos"))
-    return (places.join(targets.join(best, "source_key"), "source_key")
-            .withColumn("copies", copies(F.get(offsets, F.col("pos")))).drop("rank", "start", "pos"))
+    return (places.join(per_block.join(best, "source_key"), ["source_key", "block"])
+            .withColumn("copies", copies(F.get(offsets, F.col("pos")))).drop("rank", "start", "pos", "block"))
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
