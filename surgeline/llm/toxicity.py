@@ -3,7 +3,7 @@
 The kernel compares two words by the three-letter subsequences they share. Letters
 need not be adjacent: a wider stretch counts less, so insults with dropped, gapped
 or inserted characters stay close to the plain word. A document is as toxic as its
-most toxic word or run of single letters.
+most toxic word or word spelled out in single letters.
 
 Labels hold for documents, not words, so training alternates: pick the most toxic
 word of each toxic document, fit the machine on these against words of other
@@ -31,7 +31,8 @@ START = 63
 DECAY = 0.5
 REACH = 5
 STEPS = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
-LONGEST = 32
+#: Bytes of a piece of a long word, and how many of them the next piece repeats.
+LONGEST, OVERLAP = 32, 16
 LANDMARKS = 600
 
 
@@ -45,26 +46,57 @@ def _classes() -> np.ndarray:
 
 
 CLASS = _classes()
+#: The bytes that begin a letter or digit; 0xC2 and 0xE2 begin signs and punctuation.
+LETTER = np.isin(np.arange(256), [*b"0123456789", *range(65, 91), *range(97, 123), *range(0xC3, 0xF5)]) & (np.arange(256) != 0xE2)
 
 
-def spans_of(block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, stop, row) of what is scored: each distinct word of a row block,
-    long words in overlapping pieces, and runs of one-character words."""
+def spans_of(block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(data, start, stop, row) of what is scored: the words of a block, long ones in
+    overlapping pieces, and insults that are spelled out letter by letter.
+
+    Those are runs of at least three words of one letter each, whatever other
+    characters stand in or between them. Their letters follow the text in ``data``,
+    without the gaps. Words of two bytes hold no three-letter subsequence.
+    """
     rows = np.repeat(np.arange(len(block.offset) - 1), np.diff(block.offset))
     size = block.end - block.start
-    lone = np.flatnonzero(size == 1)
-    runs = np.split(lone, np.flatnonzero((np.diff(lone) > 1) | (np.diff(rows[lone]) > 0)) + 1) if len(lone) else []
-    runs = [r for r in runs if len(r) >= 3]
-    pieces = [(int(s), int(e), int(r)) for s, e, r in
-              [(block.start[i], block.end[i], rows[i]) for i in np.flatnonzero(size > LONGEST)]
-              + [(block.start[r[0]], block.end[r[-1]], rows[r[0]]) for r in runs]]
-    cut = [(a, min(a + LONGEST, e), r) for s, e, r in pieces for a in range(s, max(s + 1, e - REACH), LONGEST - REACH)]
+    data, runs = _spelled_out(block, rows)
     short = (size > 2) & (size <= LONGEST)
-    more = np.array(cut, np.int64).reshape(-1, 3)
-    return (np.concatenate([block.start[short], more[:, 0]]), np.concatenate([block.end[short], more[:, 1]]),
+    whole = runs[:, 1] - runs[:, 0] <= LONGEST
+    long = np.concatenate([np.column_stack([block.start, block.end, rows])[size > LONGEST], runs[~whole]])
+    cut = [(a, min(a + LONGEST, e), r) for s, e, r in long.tolist() for a in range(s, e - OVERLAP, LONGEST - OVERLAP)]
+    more = np.concatenate([runs[whole], np.array(cut, np.int64).reshape(-1, 3)])
+    return (data, np.concatenate([block.start[short], more[:, 0]]), np.concatenate([block.end[short], more[:, 1]]),
             np.concatenate([rows[short], more[:, 2]]))
 
 
+def _spelled_out(block: WordBlock, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The block's bytes followed by the letters of its spelled-out words, and the
+    (start, stop, row) of each of these."""
+    letter = LETTER[block.data]
+    total = np.concatenate([[0], np.cumsum(letter)])
+    letters = total[block.end] - total[block.start]
+    spoken = np.flatnonzero(letters)
+    at = np.flatnonzero(letters[spoken] == 1)
+    lone = spoken[at]
+    edges = np.flatnonzero((np.diff(at) > 1) | (np.diff(rows[lone]) > 0)) + 1
+    first, last = np.append(0, edges), np.append(edges, len(lone))
+    runs = last - first >= 3
+    first, last = first[runs], last[runs]
+    if not len(first):
+        return block.data, np.empty((0, 3), np.int64)
+    inside = np.zeros(len(block.data) + 1, np.int8)
+    words = lone[np.repeat(first - np.cumsum(last - first) + last - first, last - first) + np.arange((last - first).sum())]
+    inside[block.start[words]] += 1
+    inside[block.end[words]] -= 1
+    follows = (block.data & 0xC0) == 0x80
+    lead = np.maximum.accumulate(np.where(follows, 0, np.arange(len(follows))))
+    kept = (np.cumsum(inside[:-1]) > 0) & letter[lead]
+    place = np.concatenate([[0], np.cumsum(kept)]) + len(block.data)
+    return (np.concatenate([block.data, block.data[kept]]),
+            np.column_stack([place[block.start[lone[first]]], place[block.end[lone[last - 1]]], rows[lone[first]]]))
+
+
 class Strings:
     """Short byte strings laid out one after another for kernel sums."""
 
@@ -110,9 +142,9 @@ def _train(texts: pa.Array, labels: np.ndarray, rounds: int, seed: int) -> tuple
     rng = np.random.default_rng(seed)
     data, docs = [], []
     for block in word_blocks(texts):
-        start, stop, row = spans_of(block)
+        text, start, stop, row = spans_of(block)
         for s, e, r in zip(start.tolist(), stop.tolist(), row.tolist()):
-            data.append(block.data[s:e].tobytes().lower())
+            data.append(text[s:e].tobytes().lower())
             docs.append(block.first + r)
     if not data:
         return None
@@ -231,12 +263,12 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float, float] | Non
             if shared.value is not None:
                 table, bias, cut = shared.value
                 for block in word_blocks(batch.column("text")):
-                    start, stop, row = spans_of(block)
+                    text, start, stop, row = spans_of(block)
                     if len(start):
-                        known = np.searchsorted(block.start, start)
+                        known = np.minimum(np.searchsorted(block.start, start), len(block.start) - 1)
                         _, one, every = np.unique(np.where(block.end[known] == stop, block.hash[known], start.view(np.uint64)),
                                                   return_index=True, return_inverse=True)
-                        value = Strings(block.data, start[one], stop[one]).values(table)[every] + bias
+                        value = Strings(text, start[one], stop[one]).values(table)[every] + bias
                         np.maximum.at(top, block.first + row, value)
                 top -= cut
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-6 * top)))],
