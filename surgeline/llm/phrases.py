@@ -35,8 +35,12 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORDS = word_rule(b" \t" + PIECE_ENDS)
 #: Bits of a set of frequent phrases (8 MB).
 FILTER_BITS = 1 << 26
+#: Bytes of text that a task hashes at once; their arrays take about 50 times as much.
+SCANNED = 1 << 18
 #: Phrases that a task collects before it hands on their counts.
-HELD = 1 << 21
+HELD = 1 << 20
+#: Counts that are handed on at once.
+HANDED_ON = 1 << 16
 #: One in so many texts is searched first for the words of the frequent phrases.
 FIRST_LOOK = 16
 #: Groups in which the candidates of a part are ranked first.
@@ -109,7 +113,7 @@ def _with_bits(known: bytes, phrases: DataFrame) -> bytes:
 
 
 def _bits(known: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(known), np.uint8)
+    return np.frombuffer(zlib.decompress(known, bufsize=FILTER_BITS // 8), np.uint8)
 
 
 def _within(bits: np.ndarray, phrases: np.ndarray) -> np.ndarray:
@@ -139,9 +143,9 @@ def _part_hashes(parts: pa.Array) -> np.ndarray:
 
 
 def _phrases(batch: pa.RecordBatch, longest: int) -> Iterator[_Phrases]:
-    texts, rows = cut_long_rows(batch.column("text"), _ENDS)
+    texts, rows = cut_long_rows(batch.column("text"), _ENDS, SCANNED)
     parts = _part_hashes(batch.column("part"))
-    for block in word_blocks(texts, WORDS):
+    for block in word_blocks(texts, WORDS, SCANNED):
         if not len(block.hash):
             continue
         text = np.repeat(np.arange(len(block.offset) - 1), np.diff(block.offset))
@@ -163,6 +167,7 @@ def _active_phrases(now: bytes, before: bytes, first_circle: bool, longest: int)
         reached, done = _bits(now), _bits(before)
         for batch in batches:
             for p in _phrases(batch, longest):
+                earlier = len(held)
                 if first_circle:
                     held += [p.part, p.hashes[0]]
                 for k in range(1, longest):
@@ -173,18 +178,26 @@ def _active_phrases(now: bytes, before: bytes, first_circle: bool, longest: int)
                     gone = _within(done, shorter)
                     active = ready[:-1] & ready[1:] & ~(gone[:-1] & gone[1:]) & p.whole[k]
                     held.append(p.hashes[k][active])
-                size += sum(map(len, held[-longest - 1:]))
+                size += sum(map(len, held[earlier:]))
                 if size > HELD:
-                    yield _tally(held)
-                    held, size = [], 0
-        if held:
-            yield _tally(held)
+                    yield from _tally(held)
+                    size = 0
+        if size:
+            yield from _tally(held)
     return run
 
 
-def _tally(phrases: list[np.ndarray]) -> pa.RecordBatch:
-    phrase, n = np.unique(np.concatenate(phrases), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(n.astype(np.int64))], ["phrase", "n"])
+def _tally(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The counts of the phrases in ``held``, which is emptied."""
+    phrases = np.concatenate(held)
+    held.clear()
+    phrases.sort()
+    new = np.ones(len(phrases), bool)
+    new[1:] = phrases[1:] != phrases[:-1]
+    bounds = np.append(np.flatnonzero(new), len(phrases))
+    for i in range(0, len(bounds) - 1, HANDED_ON):
+        some = bounds[i:i + HANDED_ON + 1]
+        yield pa.RecordBatch.from_arrays([pa.array(phrases[some[:-1]].view(np.int64)), pa.array(np.diff(some))], ["phrase", "n"])
 
 
 def _described(texts: DataFrame, counts: DataFrame, frequent: bytes, longest: int) -> DataFrame:
@@ -229,8 +242,8 @@ def _spelled(frequent: bytes, wanted: bytes, longest: int):
                         rows.append((int(signed[k][i]), parts[int(p.row[i])].as_py(), int(p.part[i].view(np.int64)),
                                      b" ".join(words).decode(), [int(signed[c][i]) for c in range(k)],
                                      [int(signed[k - 1 - c][i + c + 1]) for c in range(k)]))
-                seen = np.union1d(seen, np.concatenate(fresh))
                 if rows:
+                    seen = np.union1d(seen, np.concatenate(fresh))
                     types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                                      ["phrase", "part", "part_id", "text", "heads", "tails"])

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from surgeline.llm import phrases, words
@@ -66,3 +68,18 @@ def test_long_texts_are_cut_between_pieces():
     assert "".join(parts) == text + "short. text" and len(parts) > 20
     assert all(p.endswith(".") for p, r, after in zip(parts, rows, rows[1:]) if p and r == after == 1)
     assert [p for p, r in zip(parts, rows) if r == 2 and p] == ["short. text"]
+
+
+def test_counting_takes_little_memory():
+    texts = [" ".join(f"w{i}" for i in range(a, a + 1000)) for a in range(0, 1_500_000, 1000)]
+    batch = pa.RecordBatch.from_pydict({"part": ["en"] * len(texts), "text": texts})
+    counted = phrases._active_phrases(phrases._NONE, phrases._NONE, True, 5)
+    list(counted(iter([batch.slice(0, 1)])))
+    tracemalloc.start()
+    try:
+        sizes = [(b.num_rows, sum(b.column("n").to_pylist())) for b in counted(iter([batch]))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(n for _, n in sizes) == 2 * 1_500_000  # each word, and the part once a word
+    assert max(rows for rows, _ in sizes) <= phrases.HANDED_ON and peak < 64 << 20
